@@ -31,6 +31,23 @@ def cell_congestion(clean: DataFrame, cover: str = "sampled") -> DataFrame:
     return agg.select(key_to_code("cell_key").alias("cell"), "avg_block_time", "n_trips")
 
 
+def flow_vs_congestion(congestion: DataFrame, flow_index: DataFrame) -> DataFrame:
+    """Historical congestion beside the mean live flow index, for cells present in both.
+
+    ``congestion`` comes from :func:`congestion_by_key` and ``flow_index``
+    holds one row per batch and ``cell_key``. Each side is reduced to one row
+    per cell before the join, so the join carries at most one row per cell
+    from each side.
+    """
+    flow = flow_index.groupBy("cell_key").agg(
+        F.avg("flow_index").alias("mean_flow_index"), F.count(F.lit(1)).alias("n_batches")
+    )
+    both = congestion.join(flow, "cell_key")
+    return both.select(
+        key_to_code("cell_key").alias("cell"), "avg_block_time", "n_trips", "mean_flow_index", "n_batches"
+    )
+
+
 def cell_congestion_by_calendar(clean: DataFrame, unit: str, cover: str = "sampled") -> DataFrame:
     """Congestion per calendar slot (UTC pickup month, day, weekday or hour) and cell."""
     slotted = clean.withColumn("slot", slot_of("pickup_time", unit))

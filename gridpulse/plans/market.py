@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.functions.time import bucket_start, ms_bucket_start
+from gridpulse.operators import congestion as cg
 from gridpulse.operators import market as mk
+from gridpulse.operators.routes import trip_cell_keys
 from gridpulse.operators.messages import floor_div, ping_message_parse, request_message_parse
 from gridpulse.functions.geohash import grid_key
 from gridpulse.plans import duck as d
+from gridpulse.plans import trips as tq
 from gridpulse.sources.tables import read_table
 
 BATCH = ["batch_start"]
@@ -177,6 +180,12 @@ def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return ratio.unionByName(flow)
 
 
+def flow_vs_congestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Live flow index per cell, averaged over its batches, beside its 2015 trip congestion."""
+    congestion = cg.congestion_by_key(trip_cell_keys(tq.clean_trips(spark, folder), "sampled"))
+    return cg.flow_vs_congestion(congestion, _flow_index(spark, folder))
+
+
 def window_heat_layers(spark: SparkSession, folder: str) -> DataFrame:
     m = mk.spell(batch_metrics(spark, folder))
     return mk.with_bounds(m.withColumn("opacity", mk.live_opacity(F.col("value"))))
@@ -345,3 +354,9 @@ WITH {BATCH_METRICS_CTE}
 SELECT batch_start, kind, cell, value,
        CASE WHEN value > 1 THEN 0.01 WHEN value = 0 THEN 0.99 ELSE 1.0 - value END AS opacity, {d.bounds('cell')}
 FROM metrics"""
+
+FLOW_VS_CONGESTION_SQL = f"""
+WITH cc AS ({tq.CELL_CONGESTION_SQL}),
+fi AS ({CELL_FLOW_INDEX_SQL}),
+f AS (SELECT cell, avg(flow_index) AS mean_flow_index, count(*) AS n_batches FROM fi GROUP BY cell)
+SELECT cc.cell, cc.avg_block_time, cc.n_trips, f.mean_flow_index, f.n_batches FROM cc JOIN f USING (cell)"""

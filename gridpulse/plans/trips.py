@@ -124,7 +124,7 @@ normalized AS (
   FROM taxi_trip_rows)"""
 
 
-def _clean_cte(t0: int = _T0, t1: int = _T1, name: str = "clean") -> str:
+def clean_cte(t0: int = _T0, t1: int = _T1, name: str = "clean") -> str:
     b = _BOX
     return f"""
 {name} AS MATERIALIZED (
@@ -136,7 +136,7 @@ def _clean_cte(t0: int = _T0, t1: int = _T1, name: str = "clean") -> str:
     AND do_lon > {b.west} AND do_lon < {b.east} AND do_lat > {b.south} AND do_lat < {b.north})"""
 
 
-def _sampled_cte(src: str = "clean", name: str = "sampled") -> str:
+def sampled_cte(src: str = "clean", name: str = "sampled") -> str:
     """Distinct sampled-route keys per trip, with the route size."""
     return f"""
 {name}_params AS (
@@ -163,7 +163,7 @@ def _sampled_cte(src: str = "clean", name: str = "sampled") -> str:
   SELECT p.trip_id, p.k, count(*) OVER (PARTITION BY p.trip_id) AS n_cells FROM {name}_pts p)"""
 
 
-def _exact_cte(src: str = "clean", name: str = "exact") -> str:
+def exact_cte(src: str = "clean", name: str = "exact") -> str:
     """Exact-route keys per trip, with the route size."""
     return f"""
 {name}_ends AS (
@@ -195,7 +195,7 @@ SELECT pickup_time, dropoff_time, pu_lon, pu_lat, do_lon, do_lat, payment_type,
 FROM normalized"""
 
 TRIP_CLEAN_SQL = f"""
-WITH {NORMALIZED_CTE}, {_clean_cte()}
+WITH {NORMALIZED_CTE}, {clean_cte()}
 SELECT pickup_time, dropoff_time, duration, pu_lon, pu_lat, do_lon, do_lat, payment_type, trip_distance, source_file
 FROM clean"""
 
@@ -245,24 +245,24 @@ SELECT p.source_file, p.n_rows, p.n_clean, p.n_unparsable, p.n_too_short, p.n_ou
 FROM per_file p JOIN distinct_rows q USING (source_file)"""
 
 TRIP_CALENDAR_SLICE_SQL = f"""
-WITH {NORMALIZED_CTE}, {_clean_cte()}
+WITH {NORMALIZED_CTE}, {clean_cte()}
 SELECT pickup_time, dropoff_time, duration, pu_lon, pu_lat, do_lon, do_lat, payment_type, trip_distance, source_file
 FROM clean WHERE isodow(make_timestamp(pickup_time * 1000000)) = 1"""
 
 TRIP_CELLS_SAMPLED_SQL = f"""
-WITH {NORMALIZED_CTE}, {_clean_cte()}, {_sampled_cte()}
+WITH {NORMALIZED_CTE}, {clean_cte()}, {sampled_cte()}
 SELECT c.pickup_time, c.dropoff_time, c.pu_lon, c.pu_lat, c.do_lon, c.do_lat, {d.key_code('s.k')} AS cell,
        CAST(s.n_cells AS INTEGER) AS n_cells
 FROM clean c JOIN sampled s USING (trip_id)"""
 
 TRIP_CELLS_EXACT_SQL = f"""
-WITH {NORMALIZED_CTE}, {_clean_cte()}, {_exact_cte()}
+WITH {NORMALIZED_CTE}, {clean_cte()}, {exact_cte()}
 SELECT c.pickup_time, c.dropoff_time, c.pu_lon, c.pu_lat, c.do_lon, c.do_lat, {d.key_code('e.k')} AS cell,
        CAST(e.n_cells AS INTEGER) AS n_cells
 FROM clean c JOIN exact e USING (trip_id)"""
 
 TRIP_CELL_TIME_SQL = f"""
-WITH {NORMALIZED_CTE}, {_clean_cte()}, {_sampled_cte()}
+WITH {NORMALIZED_CTE}, {clean_cte()}, {sampled_cte()}
 SELECT c.pickup_time, c.dropoff_time, c.duration, {d.key_code('s.k')} AS cell, CAST(s.n_cells AS INTEGER) AS n_cells,
        c.duration / s.n_cells AS block_time
 FROM clean c JOIN sampled s USING (trip_id)"""
@@ -270,16 +270,16 @@ FROM clean c JOIN sampled s USING (trip_id)"""
 
 def _congestion_sql(route_cte: str, route: str, t0: int = _T0, t1: int = _T1) -> str:
     return f"""
-WITH {NORMALIZED_CTE}, {_clean_cte(t0, t1)}, {route_cte}
+WITH {NORMALIZED_CTE}, {clean_cte(t0, t1)}, {route_cte}
 SELECT {d.key_code('k')} AS cell, avg(c.duration / r.n_cells) AS avg_block_time, count(*) AS n_trips
 FROM clean c JOIN {route} r USING (trip_id) GROUP BY k"""
 
 
-CELL_CONGESTION_SQL = _congestion_sql(_sampled_cte(), "sampled")
-CELL_CONGESTION_EXACT_SQL = _congestion_sql(_exact_cte(), "exact")
+CELL_CONGESTION_SQL = _congestion_sql(sampled_cte(), "sampled")
+CELL_CONGESTION_EXACT_SQL = _congestion_sql(exact_cte(), "exact")
 
 CELL_CONGESTION_BY_CALENDAR_SQL = f"""
-WITH {NORMALIZED_CTE}, {_clean_cte()}, {_sampled_cte()}
+WITH {NORMALIZED_CTE}, {clean_cte()}, {sampled_cte()}
 SELECT CAST(hour(make_timestamp(c.pickup_time * 1000000)) AS INTEGER) AS slot, {d.key_code('s.k')} AS cell,
        avg(c.duration / s.n_cells) AS avg_block_time, count(*) AS n_trips
 FROM clean c JOIN sampled s USING (trip_id) GROUP BY 1, s.k"""
@@ -290,8 +290,8 @@ SELECT CAST(row_number() OVER (ORDER BY avg_block_time DESC, cell ASC) AS INTEGE
 FROM cc ORDER BY rank LIMIT 20"""
 
 CONGESTION_PERIOD_CHANGE_SQL = f"""
-WITH a AS ({_congestion_sql(_sampled_cte(), 'sampled', _T0, 1435708800)}),
-     b AS ({_congestion_sql(_sampled_cte(), 'sampled', 1435708800, _T1)})
+WITH a AS ({_congestion_sql(sampled_cte(), 'sampled', _T0, 1435708800)}),
+     b AS ({_congestion_sql(sampled_cte(), 'sampled', 1435708800, _T1)})
 SELECT coalesce(a.cell, b.cell) AS cell, a.avg_block_time AS avg_a, a.n_trips AS n_a,
        b.avg_block_time AS avg_b, b.n_trips AS n_b, b.avg_block_time - a.avg_block_time AS change
 FROM a FULL OUTER JOIN b ON a.cell = b.cell"""
@@ -303,16 +303,16 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY cell ORDER BY avg_block_tim
 SELECT cell, slot AS peak_hour, avg_block_time, n_trips, n_hours FROM ranked WHERE rn = 1"""
 
 TRIP_ENDPOINT_CELL_COUNTS_SQL = f"""
-WITH {NORMALIZED_CTE}, {_clean_cte()},
+WITH {NORMALIZED_CTE}, {clean_cte()},
 ends AS (SELECT {d.key('pu_lon', 'pu_lat')} AS k, 1 AS p, 0 AS q FROM clean
          UNION ALL SELECT {d.key('do_lon', 'do_lat')}, 0, 1 FROM clean),
 agg AS (SELECT k, CAST(sum(p) AS BIGINT) AS n_pickups, CAST(sum(q) AS BIGINT) AS n_dropoffs FROM ends GROUP BY k)
 SELECT {d.key_code('k')} AS cell, n_pickups, n_dropoffs FROM agg"""
 
 ROUTE_COVER_GAP_SQL = f"""
-WITH {NORMALIZED_CTE}, {_clean_cte()},
+WITH {NORMALIZED_CTE}, {clean_cte()},
 moving AS (SELECT * FROM clean WHERE do_lon <> pu_lon OR do_lat <> pu_lat),
-{_sampled_cte('moving')}, {_exact_cte('moving')}
+{sampled_cte('moving')}, {exact_cte('moving')}
 SELECT (SELECT count(*) FROM moving) AS n_moving_trips,
        (SELECT count(*) FROM exact) AS pairs_exact,
        (SELECT count(*) FROM sampled) AS pairs_sampled,
