@@ -9,6 +9,10 @@ snapshot directory overwrites it, so a retried micro-batch replaces its
 snapshots instead of duplicating them, and a commit row per snapshot is
 appended to ``<out>/_commits`` for consumers that react to completions.
 Malformed messages are counted per batch in ``<out>/_malformed``.
+
+Heartbeat rows are removed only by filters on aggregated counts, never on a
+grouping key: Catalyst pushes grouping-key filters below the watermark,
+which would hide the heartbeats from it and leave the last batches open.
 """
 
 from __future__ import annotations
@@ -89,21 +93,20 @@ def ratio_batches(driver_messages, request_messages, clock=None, delay: str = "1
     agg = rows.groupBy("batch_start", "cell_key").agg(
         F.count(F.when(F.col("side") == 0, 1)).alias("supply"), F.count(F.when(F.col("side") == 1, 1)).alias("demand")
     )
-    agg = agg.filter(F.col("cell_key").isNotNull())
+    agg = agg.filter((F.col("supply") + F.col("demand")) > 0)
     return agg.select("batch_start", "cell_key", ratio_value(F.col("supply"), F.col("demand")).alias("value"))
 
 
 def flow_batches(driver_messages, request_messages, clock=None, delay: str = "10 minutes") -> DataFrame:
     rows = _with_clock(_arrival_rows(driver_messages, request_messages), clock, delay)
     rows = rows.filter(F.col("beat") | F.col("for_flow"))
-    minutes = rows.groupBy("batch_start", "cell_key", "driver_id", "minute").agg(F.count(F.lit(1)).alias("n"))
-    drivers = minutes.groupBy("batch_start", "cell_key", "driver_id").agg(
+    minutes = rows.groupBy("batch_start", "cell_key", "driver_id", "minute").agg(F.count(F.when(~F.col("beat"), 1)).alias("n"))
+    drivers = minutes.filter(F.col("n") > 0).groupBy("batch_start", "cell_key", "driver_id").agg(
         F.count(F.lit(1)).alias("n_minutes"), F.sum("n").alias("n_pings")
     )
     cells = drivers.groupBy("batch_start", "cell_key").agg(
         F.count(F.lit(1)).alias("n_drivers"), F.sum(F.col("n_pings") / F.col("n_minutes")).alias("sum_rate")
     )
-    cells = cells.filter(F.col("cell_key").isNotNull())
     return cells.select("batch_start", "cell_key", (F.col("n_drivers") / F.col("sum_rate")).alias("value"))
 
 
@@ -118,11 +121,11 @@ def malformed_batches(driver_messages, request_messages, clock=None, delay: str
         )
     rows = rows.withWatermark("batch_start", delay)
     agg = rows.groupBy("topic", "batch_start").agg(
-        F.count(F.lit(1)).alias("n_messages"),
+        F.count(F.when(F.col("status") != "beat", 1)).alias("n_messages"),
         F.count(F.when(F.col("status") == "malformed", 1)).alias("n_malformed"),
         F.count(F.when(F.col("status") == "coords_only", 1)).alias("n_supply_only"),
     )
-    return agg.filter(F.col("topic").isNotNull())
+    return agg.filter(F.col("n_messages") > 0)
 
 
 def snapshot_dir(out: str, kind: str, launch_ms: int, batch_ms: int) -> str:

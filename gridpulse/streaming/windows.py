@@ -7,7 +7,9 @@ into micro-batches. The watermark only decides when a window's state can be
 emitted and dropped: it runs on the window deadline (window end plus
 lateness), delayed by ``max_device_lead``, the most a device clock may run
 ahead of arrival. Heartbeat rows advance it on a quiet stream and close the
-last windows at the end of a replay; they never count.
+last windows at the end of a replay; they never count. Heartbeats are
+dropped only by filters on aggregated counts: Catalyst pushes a filter on a
+grouping key below the watermark, where it would hide the heartbeat from it.
 
 The flow index is three chained stateful aggregations (per minute, per
 driver, per cell), so no group ever collects a list of values.
@@ -83,8 +85,8 @@ def flow_index_windows(
     """Streaming flow index per 10-minute device-time window and cell, in append mode."""
     rows = _counted(_flow_rows(messages, lateness_ms), clock, max_device_lead)
     keys = ["deadline", "window_start", "cell_key"]
-    minutes = rows.groupBy(*keys, "driver_id", "minute").agg(F.count(F.lit(1)).alias("n"))
-    drivers = minutes.groupBy(*keys, "driver_id").agg(
+    minutes = rows.groupBy(*keys, "driver_id", "minute").agg(F.count(F.when(~F.col("beat"), 1)).alias("n"))
+    drivers = minutes.filter(F.col("n") > 0).groupBy(*keys, "driver_id").agg(
         F.count(F.lit(1)).alias("n_minutes"), F.sum("n").alias("n_pings")
     )
     cells = drivers.groupBy(*keys).agg(
@@ -92,7 +94,7 @@ def flow_index_windows(
         F.sum("n_pings").cast("long").alias("n_pings"),
         F.sum(F.col("n_pings") / F.col("n_minutes")).alias("sum_rate"),
     )
-    out = cells.filter(F.col("cell_key").isNotNull()).withColumn("flow_index", F.col("n_drivers") / F.col("sum_rate"))
+    out = cells.withColumn("flow_index", F.col("n_drivers") / F.col("sum_rate"))
     return spell(out.select("window_start", "cell_key", "n_drivers", "n_pings", "flow_index"))
 
 
@@ -114,7 +116,7 @@ def supply_demand_windows(
         F.count(F.when(F.col("side") == 0, 1)).alias("supply"),
         F.count(F.when(F.col("side") == 1, 1)).alias("demand"),
     )
-    out = agg.filter(F.col("cell_key").isNotNull()).withColumn("ratio", ratio_value(F.col("supply"), F.col("demand")))
+    out = agg.filter((F.col("supply") + F.col("demand")) > 0).withColumn("ratio", ratio_value(F.col("supply"), F.col("demand")))
     return spell(out.select("window_start", "cell_key", "supply", "demand", "ratio"))
 
 
