@@ -51,3 +51,34 @@ def read_string(spark: SparkSession, path: str) -> str | None:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def publish_partitions(spark: SparkSession, staging: str, column: str, target_of) -> list[str]:
+    """Move each ``<staging>/<column>=<v>`` folder of a partitioned write to ``target_of(v)``.
+
+    One partitioned write plus one rename per folder replaces a separate
+    write job per folder. A target that already exists is an earlier attempt
+    of the same output, which the move replaces. ``staging`` must be a folder
+    the caller wrote in this run; it is removed once emptied. Returns the
+    targets in the order moved.
+    """
+    fs, root = _fs_path(spark, staging)
+    jvm = spark.sparkContext._jvm
+    moved = []
+    if not fs.exists(root):
+        return moved
+    prefix = f"{column}="
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(prefix)):
+            continue
+        target = target_of(name[len(prefix):])
+        dst = jvm.org.apache.hadoop.fs.Path(target)
+        if fs.exists(dst):
+            fs.delete(dst, True)
+        fs.mkdirs(dst.getParent())
+        if not fs.rename(status.getPath(), dst):
+            raise OSError(f"could not move {status.getPath()} to {target}")
+        moved.append(target)
+    fs.delete(root, True)
+    return moved

@@ -20,7 +20,6 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ from gridpulse.operators.market import ping_cells, ratio_value, spell
 from gridpulse.operators.messages import floor_div, parsed_pings, parsed_requests, ping_message_parse, request_message_parse
 from gridpulse.functions.geohash import grid_key
 from gridpulse.operators.snapshots import classify_lines
-from gridpulse.sources.files import read_string, write_string
+from gridpulse.sources.files import publish_partitions, read_string, write_string
 
 BATCH_MS = 600_000
 KINDS = ("ratio", "congestion")
@@ -132,33 +131,28 @@ def snapshot_dir(out: str, kind: str, launch_ms: int, batch_ms: int) -> str:
     return f"{out.rstrip('/')}/{kind}/{launch_ms}-{batch_ms}"
 
 
-def snapshot_writer(out: str, kind: str, launch_ms: int, threads: int = 8) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing each finished batch as one snapshot directory."""
+def snapshot_writer(out: str, kind: str, launch_ms: int) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function writing each finished batch as one snapshot directory.
+
+    All batches a micro-batch closes are written by one partitioned write
+    (one file per batch, as a snapshot holds at most one line per grid cell),
+    then each batch folder is moved to its snapshot directory.
+    """
+    root = out.rstrip("/")
 
     def write(batch: DataFrame, epoch: int) -> None:
         spelled = spell(batch).select(
             (F.unix_millis("batch_start") + F.lit(BATCH_MS)).alias("batch_ms"),
             F.concat(F.lit("("), "cell", F.lit(","), F.col("value").cast("string"), F.lit(")")).alias("line"),
         )
-        spelled = spelled.persist()
-        try:
-            # Only the batch ends emitted by this micro-batch reach the driver: one per closed batch.
-            ends = [r.batch_ms for r in spelled.select("batch_ms").distinct().collect()]
-
-            def one(batch_ms: int) -> str:
-                d = snapshot_dir(out, kind, launch_ms, batch_ms)
-                spelled.filter(F.col("batch_ms") == F.lit(batch_ms)).select("line").write.mode("overwrite").text(d)
-                return d
-
-            with ThreadPoolExecutor(max_workers=threads) as pool:
-                written = list(pool.map(one, ends))
-            if written:
-                now = dt.datetime.now(dt.timezone.utc)
-                spark = batch.sparkSession
-                commits = spark.createDataFrame([(d, now) for d in written], "snapshot_dir string, committed_at timestamp")
-                commits.write.mode("overwrite").parquet(f"{out.rstrip('/')}/_commits/kind={kind}/epoch={epoch}")
-        finally:
-            spelled.unpersist()
+        staging = f"{root}/_staging/{kind}/epoch={epoch}"
+        spelled.repartition("batch_ms").write.mode("overwrite").partitionBy("batch_ms").text(staging)
+        spark = batch.sparkSession
+        written = publish_partitions(spark, staging, "batch_ms", lambda v: snapshot_dir(out, kind, launch_ms, int(v)))
+        if written:
+            now = dt.datetime.now(dt.timezone.utc)
+            commits = spark.createDataFrame([(d, now) for d in written], "snapshot_dir string, committed_at timestamp")
+            commits.coalesce(1).write.mode("overwrite").parquet(f"{root}/_commits/kind={kind}/epoch={epoch}")
 
     return write
 
