@@ -78,12 +78,22 @@ def _compact(v: Column) -> Column:
     return v
 
 
+def key_bits(key: Column | str) -> Column:
+    """The 30 interleaved bits of a grid key, longitude first: they order cells as their codes sort."""
+    k = _col(key)
+    return F.shiftleft(_spread(key_ix(k)), 1).bitwiseOR(_spread(key_iy(k)))
+
+
+def bits_to_code(bits: Column | str) -> Column:
+    """Spell 30 interleaved cell bits as the 6-character geohash."""
+    b = _col(bits)
+    text = F.lpad(F.conv(b.cast("string"), 10, 32), 6, "0")
+    return F.when(b.isNotNull(), F.translate(text, CONV_DIGITS, ALPHABET[10:]))
+
+
 def key_to_code(key: Column | str) -> Column:
     """Spell a grid key as its 6-character geohash."""
-    k = _col(key)
-    bits = F.shiftleft(_spread(key_ix(k)), 1).bitwiseOR(_spread(key_iy(k)))
-    text = F.lpad(F.conv(bits.cast("string"), 10, 32), 6, "0")
-    return F.when(k.isNotNull(), F.translate(text, CONV_DIGITS, ALPHABET[10:]))
+    return bits_to_code(key_bits(key))
 
 
 def cell_code(lon: Column | str, lat: Column | str) -> Column:

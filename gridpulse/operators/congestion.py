@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpulse.functions.geohash import SIDE, code_to_key, key_ix, key_iy, key_to_code, true_bounds
+from gridpulse.functions.geohash import SIDE, bits_to_code, code_to_key, key_bits, key_ix, key_iy, key_to_code, true_bounds
 from gridpulse.functions.time import slot_of
 from gridpulse.operators.routes import trip_cell_keys
 
@@ -145,56 +145,85 @@ def route_cover_gap(clean: DataFrame) -> DataFrame:
     )
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node of its neighbourhood.
+
+    Edges are canonical pairs ``(v, p)`` with ``v > p``. The neighbourhood
+    minimum is a partial-plus-final min per node, so no node ever collects
+    its neighbours.
+    """
+    both = edges.select(F.col("v").alias("u"), F.col("p").alias("nb")).unionByName(
+        edges.select(F.col("p").alias("u"), F.col("v").alias("nb"))
+    )
+    low = both.groupBy("u").agg(F.least(F.min("nb"), F.col("u")).alias("m"))
+    return edges.join(low, edges.p == low.u).select("v", F.col("m").alias("p")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    low = edges.groupBy("v").agg(F.min("p").alias("m"))
+    moved = edges.join(low, "v").select(F.col("p").alias("v"), F.col("m").alias("p")).filter(F.col("v") != F.col("p"))
+    return moved.unionByName(low.select("v", F.col("m").alias("p"))).distinct()
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge points from a node to its component's smallest node."""
+    if edges.join(edges.select(F.col("v").alias("p")), "p", "left_semi").limit(1).count():
+        return False
+    return edges.groupBy("v").count().filter(F.col("count") > 1).limit(1).count() == 0
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Smallest node of each node's component, for long node ids ``k`` and pairs ``(k, nk)``.
+
+    Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
+    the graph into one star per component around its smallest node, in
+    about O(log n) rounds rather than the diameter that plain label
+    propagation needs. Every step is a join or a keyed min, so a component
+    of any size is spread over many tasks. The loop runs until the star
+    form is reached, with no cap on rounds; each round is checkpointed to
+    the shared work folder so lineage and plans stay flat.
+    """
+    from gridpulse.session import checkpoint
+
+    e = edges.select(F.greatest("k", "nk").alias("v"), F.least("k", "nk").alias("p")).filter(
+        F.col("v") != F.col("p")
+    ).distinct()
+    e = checkpoint(e)
+    while not _is_star_forest(e):
+        e = checkpoint(_small_star(_large_star(e)))
+    return nodes.join(e, nodes.k == e.v, "left").select(nodes.k, F.coalesce(e.p, nodes.k).alias("root"))
+
+
 def congested_cell_zones(congestion: DataFrame, threshold: float = 300.0) -> DataFrame:
     """Zones of edge-adjacent congested cells, labelled by their smallest cell code.
 
-    Connected components by label propagation, all in DataFrame joins: each
-    round every cell takes the smallest label among itself and its four grid
-    neighbours (an equi-join on the neighbour's key, so a cell meets at most
-    four partners). The labels converge after as many rounds as the widest
-    zone's diameter; the loop runs until a round changes nothing, with no
-    cap on rounds, since labels only ever decrease. Lineage is
-    cut every round by a checkpoint so the plan does not grow with the
-    number of rounds. Geohash codes sort like their bits, so the smallest
-    code of a zone is also its smallest code key; labels are carried as codes.
+    Each congested cell meets its at most four grid neighbours through an
+    equi-join on the neighbour's key; zones are the connected components of
+    that graph. Components run on the cells' interleaved bits, which sort
+    like the codes, so each zone's smallest node is its smallest code.
     """
     from gridpulse.session import checkpoint
 
-    cells = congestion.filter(F.col("avg_block_time") > F.lit(threshold)).select(
-        "cell", code_to_key("cell").alias("k")
-    )
+    cells = congestion.filter(F.col("avg_block_time") > F.lit(threshold)).select(code_to_key("cell").alias("k"))
     cells = checkpoint(cells)
     ix, iy = key_ix("k"), key_iy("k")
     neighbours = cells.select(
         "k",
         F.explode(
             F.array(
-                F.when(ix > 0, F.col("k") - F.lit(SIDE)),
                 F.when(ix < SIDE - 1, F.col("k") + F.lit(SIDE)),
-                F.when(iy > 0, F.col("k") - F.lit(1)),
                 F.when(iy < SIDE - 1, F.col("k") + F.lit(1)),
             )
         ).alias("nk"),
     ).filter(F.col("nk").isNotNull())
-    edges = neighbours.join(cells.select(F.col("k").alias("nk")), "nk").select("k", "nk")
-    edges = checkpoint(edges)
-    labels = cells.select("k", F.col("cell").alias("label"))
-    while True:
-        offered = edges.join(labels.withColumnRenamed("k", "nk"), "nk").select("k", F.col("label").alias("offer"))
-        new = (
-            labels.join(offered, "k", "left")
-            .groupBy("k")
-            .agg(F.least(F.min("label"), F.min("offer")).alias("label"))
-        )
-        new = checkpoint(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "k").filter(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("zone_size"))
-    return (
-        labels.join(sizes, "label")
-        .select(key_to_code("k").alias("cell"), F.col("label").alias("zone_id"), "zone_size")
+    edges = neighbours.join(cells.select(F.col("k").alias("nk")), "nk").select(
+        key_bits("k").alias("k"), key_bits("nk").alias("nk")
+    )
+    roots = connected_components(cells.select(key_bits("k").alias("k")), edges)
+    sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("zone_size"))
+    return roots.join(sizes, "root").select(
+        bits_to_code("k").alias("cell"), bits_to_code("root").alias("zone_id"), "zone_size"
     )
 
 
