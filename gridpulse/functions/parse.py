@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 # optional exponent. NaN, infinities and hexadecimal text do not match.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# The characters those patterns allow, and the white space that ``\s`` matches.
+DECIMAL_CHARS = "0123456789+-.eE"
+INTEGER_CHARS = "0123456789+-"
+WHITE_SPACE = " \t\n\x0b\f\r"
 # Exactly yyyy-MM-dd HH:mm:ss: two-digit fields and a single space.
 DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -24,26 +28,37 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(text: Column | str) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    return F.btrim(_col(text), F.lit(WHITE_SPACE))
+
+
+def _only(t: Column, chars: str) -> Column:
+    """True when ``t`` holds nothing but ``chars``: a character scan, no regular expression."""
+    return F.translate(t, chars, "") == F.lit("")
 
 
 def plain_double(text: Column | str) -> Column:
-    """A finite double from plain decimal text, after trimming; else null."""
+    """A finite double from plain decimal text (``DECIMAL_PATTERN``), after trimming; else null.
+
+    Text made only of digits, signs, points and exponent letters parses as
+    a double exactly when it matches the pattern, so the character check
+    plus ``try_cast`` stands in for the regular expression at a fraction of
+    its cost; numbers too large for a double are rejected as infinite.
+    """
     t = strip_space(text)
     value = t.try_cast("double")
-    return F.when(t.rlike(DECIMAL_PATTERN) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    return F.when(_only(t, DECIMAL_CHARS) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def int32(text: Column | str) -> Column:
-    """A signed 32-bit integer from decimal text, after trimming; else null."""
+    """A signed 32-bit integer from decimal text (``INTEGER_PATTERN``), after trimming; else null."""
     t = strip_space(text)
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
+    return F.when(_only(t, INTEGER_CHARS), t.try_cast("int"))
 
 
 def int64(text: Column | str) -> Column:
-    """A signed 64-bit integer from decimal text, after trimming; else null."""
+    """A signed 64-bit integer from decimal text (``INTEGER_PATTERN``), after trimming; else null."""
     t = strip_space(text)
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("long"))
+    return F.when(_only(t, INTEGER_CHARS), t.try_cast("long"))
 
 
 def utc_epoch_seconds(text: Column | str) -> Column:

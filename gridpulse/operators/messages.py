@@ -50,7 +50,9 @@ def parsed_pings(messages: DataFrame) -> DataFrame:
 
 def ping_message_parse(messages: DataFrame) -> DataFrame:
     """Driver messages valid for supply; id and device time only when valid for flow."""
-    p = parsed_pings(messages).filter(F.col("status") != "malformed")
+    # Not malformed means a valid position; testing that directly keeps the
+    # filter Catalyst pushes below the parse down to two fields.
+    p = parsed_pings(messages).filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     for_flow = F.col("status") == "ok"
     return p.select(
         *KAFKA_COLUMNS,
@@ -79,5 +81,5 @@ def parsed_requests(messages: DataFrame) -> DataFrame:
 
 def request_message_parse(messages: DataFrame) -> DataFrame:
     """Valid ride requests: id, position and arrival time."""
-    p = parsed_requests(messages).filter(F.col("status") == "ok")
+    p = parsed_requests(messages).filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     return p.select(*KAFKA_COLUMNS, "request_id", "lon", "lat")
