@@ -44,17 +44,16 @@ def _await(queries: list[StreamingQuery]) -> None:
 def replay_to_end(start: Callable[[], list[StreamingQuery]], clock_dir: str | None = None) -> None:
     """Run streams over all available input; with a clock, close the remaining windows too.
 
-    The first end-of-input heartbeat raises the watermark once its batch
-    completes; a run over all available input does not add an empty batch
-    after it, so a second heartbeat gives the batch in which the raised
-    watermark emits and evicts every remaining window.
+    Two end-of-input heartbeats are queued before the run. The heartbeat
+    source reads one file per micro-batch, so the batch after the one that
+    raises the watermark exists (a run over available input adds no empty
+    batch) and emits and evicts every remaining window, all in one run.
     """
-    _await(start())
     if clock_dir is not None:
         spark = SparkSession.getActiveSession()
         for _ in range(2):
             send_heartbeat(spark, clock_dir, END_OF_INPUT)
-            _await(start())
+    _await(start())
 
 
 def _drivers(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,8 +80,10 @@ def heartbeats(spark: SparkSession, folder: str) -> DataFrame:
 
     Structured Streaming advances a watermark only when rows arrive, so the
     last windows of a quiet or finished stream would never close; a
-    heartbeat row moves the watermark without adding to any metric.
+    heartbeat row moves the watermark without adding to any metric. One
+    heartbeat file is read per micro-batch, so two queued beats give two
+    batches: the first raises the watermark, the second emits what it closed.
     """
     if not path_exists(spark, folder):
         send_heartbeat(spark, folder, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
-    return spark.readStream.schema(HEARTBEAT_SCHEMA).parquet(folder)
+    return spark.readStream.schema(HEARTBEAT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
