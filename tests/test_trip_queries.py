@@ -32,3 +32,30 @@ CHECKED = [
 def test_matches_sql(spark, sf_small, duck_small, name):
     n = assert_same_rows(getattr(trips, name)(spark, sf_small), duck_small, getattr(trips, name.upper() + "_SQL"))
     assert n > 0
+
+
+def test_block_time_quantiles_within_rank_error(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    times = trips.trip_cell_time(spark, sf_small).select("cell", "block_time")
+    qs = trips.cell_block_time_quantiles(spark, sf_small)
+    counts = times.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
+    assert qs.join(counts, "cell").filter(F.col("n") != F.col("n_trips")).count() == 0
+    assert qs.count() == counts.count()
+    for q, col in ((0.5, "p50"), (0.9, "p90")):
+        ranks = (
+            times.join(qs.select("cell", "n_trips", F.col(col).alias("v")), "cell")
+            .groupBy("cell", "n_trips", "v")
+            .agg(
+                F.sum(F.when(F.col("block_time") < F.col("v"), 1).otherwise(0)).alias("lo"),
+                F.sum(F.when(F.col("block_time") <= F.col("v"), 1).otherwise(0)).alias("hi"),
+            )
+        )
+        target = F.ceil(F.lit(q) * F.col("n_trips"))
+        tol = F.lit(0.01) * F.col("n_trips") + 1
+        bad = ranks.filter(
+            (F.col("hi") == F.col("lo"))
+            | (F.col("lo") + 1 > target + tol)
+            | (F.col("hi") < target - tol)
+        )
+        assert bad.count() == 0, bad.limit(5).collect()
