@@ -47,3 +47,45 @@ def test_processing_time_batches_count_every_message_once(spark, sf_small):
     assert out.filter("kind = 'ratio'").count() > 0
     assert out.filter("kind = 'congestion'").count() > 0
     assert out.select("batch_ms").distinct().count() == 1
+
+
+def test_snapshot_job_resumes_without_loss_or_double_counting(spark, sf_small, duck_small):
+    from pyspark.sql import functions as F
+
+    from gridpulse.streaming import snapshots
+    from gridpulse.streaming.sources import END_OF_INPUT, heartbeats, send_heartbeat
+
+    root = fresh_dir(spark, "snapshot-resume")
+    drivers = spark.read.parquet(table_path(sf_small, "driver_ping_messages"))
+    requests = spark.read.parquet(table_path(sf_small, "ride_request_messages"))
+    lo, hi = drivers.agg(F.min("kafka_ts"), F.max("kafka_ts")).first()
+    cut = lo + (hi - lo) / 2
+
+    def land(before: bool) -> None:
+        for df, name in ((drivers, "d"), (requests, "r")):
+            part = df.filter(F.col("kafka_ts") < F.lit(cut)) if before else df.filter(F.col("kafka_ts") >= F.lit(cut))
+            part.write.mode("append").parquet(f"{root}/{name}")
+
+    def run() -> None:
+        qs = snapshots.start_snapshot_job(
+            spark,
+            replay_messages(spark, f"{root}/d"),
+            replay_messages(spark, f"{root}/r"),
+            f"{root}/out",
+            f"{root}/checkpoint",
+            heartbeats(spark, f"{root}/clock"),
+            streams.REPLAY,
+        )
+        for q in qs:
+            q.awaitTermination()
+
+    land(True)
+    run()
+    first = snapshots.read_snapshot_metrics(spark, f"{root}/out").count()
+    assert first > 0
+    land(False)
+    for _ in range(2):
+        send_heartbeat(spark, f"{root}/clock", END_OF_INPUT)
+    run()
+    got = snapshots.read_snapshot_metrics(spark, f"{root}/out")
+    assert assert_same_rows(got, duck_small, streams.STREAM_BATCH_SNAPSHOTS_JOB_SQL) > first
