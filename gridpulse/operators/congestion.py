@@ -69,12 +69,35 @@ def slowest_cells_top_k(congestion: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "cell", "avg_block_time", "n_trips")
 
 
-def congestion_period_change(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Per cell, the congestion of two periods side by side and their difference."""
-    left = a.select("cell", F.col("avg_block_time").alias("avg_a"), F.col("n_trips").alias("n_a"))
-    right = b.select("cell", F.col("avg_block_time").alias("avg_b"), F.col("n_trips").alias("n_b"))
-    joined = left.join(right, "cell", "full_outer")
-    return joined.select("cell", "avg_a", "n_a", "avg_b", "n_b", (F.col("avg_b") - F.col("avg_a")).alias("change"))
+def congestion_period_change(clean: DataFrame, boundary_s: int, cover: str = "sampled") -> DataFrame:
+    """Per cell, the congestion before and after a boundary side by side, and their difference.
+
+    ``clean`` holds the clean trips of the whole span; a trip belongs to
+    period a when it ends before the boundary and to period b when it starts
+    after it, so a trip spanning the boundary counts in neither, exactly as
+    two separate period filters would have it. Both periods come from one
+    scan, one route explode and one keyed aggregation with conditional
+    averages, instead of two aggregations and a full outer join.
+    """
+    t = F.lit(boundary_s)
+    period = F.when(F.col("dropoff_time") < t, F.lit("a")).when(F.col("pickup_time") > t, F.lit("b"))
+    tagged = clean.withColumn("period", period).filter(F.col("period").isNotNull())
+    rows = trip_cell_keys(tagged, cover, extra=["period"])
+    in_a, in_b = F.col("period") == "a", F.col("period") == "b"
+    agg = rows.groupBy("cell_key").agg(
+        F.avg(F.when(in_a, F.col("block_time"))).alias("avg_a"),
+        F.count(F.when(in_a, 1)).alias("n_a"),
+        F.avg(F.when(in_b, F.col("block_time"))).alias("avg_b"),
+        F.count(F.when(in_b, 1)).alias("n_b"),
+    )
+    return agg.select(
+        key_to_code("cell_key").alias("cell"),
+        "avg_a",
+        F.when(F.col("n_a") > 0, F.col("n_a")).alias("n_a"),
+        "avg_b",
+        F.when(F.col("n_b") > 0, F.col("n_b")).alias("n_b"),
+        (F.col("avg_b") - F.col("avg_a")).alias("change"),
+    )
 
 
 def peak_hour_per_cell(by_hour: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridpulse.functions.time import midnight_utc
 from gridpulse.operators import congestion as cg
 from gridpulse.operators import routes as rt
 from gridpulse.operators import trips as tp
@@ -78,9 +79,7 @@ def slowest_cells_top_k(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def congestion_period_change(spark: SparkSession, folder: str) -> DataFrame:
-    a = cg.cell_congestion(clean_trips(spark, folder, "2015-01-01", "2015-07-01"))
-    b = cg.cell_congestion(clean_trips(spark, folder, "2015-07-01", "2016-01-01"))
-    return cg.congestion_period_change(a, b)
+    return cg.congestion_period_change(clean_trips(spark, folder, "2015-01-01", "2016-01-01"), midnight_utc("2015-07-01"))
 
 
 def peak_hour_per_cell(spark: SparkSession, folder: str) -> DataFrame:
