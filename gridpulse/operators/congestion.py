@@ -250,8 +250,12 @@ def congested_cell_zones(congestion: DataFrame, threshold: float = 300.0) -> Dat
     )
 
 
-def trip_heat_layer(congestion: DataFrame, threshold: float = 300.0) -> DataFrame:
-    """Heat rectangles of per-cell congestion; opacity saturates at the threshold."""
+def trip_heat_layer(congestion: DataFrame, threshold: float = 300.0, carry: list[str] | None = None) -> DataFrame:
+    """Heat rectangles of per-cell congestion; opacity saturates at the threshold.
+
+    ``carry`` names further congestion columns to keep beside the layer, so
+    callers never need to join the layer back to its own input.
+    """
     if not threshold > 0:
         raise ValueError("threshold must be positive")
     t = F.lit(float(threshold))
@@ -259,6 +263,7 @@ def trip_heat_layer(congestion: DataFrame, threshold: float = 300.0) -> DataFram
     k = code_to_key("cell")
     return congestion.select(
         "cell",
+        *(carry or []),
         v.alias("value"),
         F.when(v > t, F.lit(1.0)).otherwise(v / t).alias("opacity"),
         *true_bounds(k),

@@ -28,8 +28,7 @@ LAYER_COLUMNS = ["cell", "avg_block_time", "n_trips", "opacity", "north", "south
 
 
 def _layer(congestion: DataFrame, threshold: float, template: str) -> DataFrame:
-    heat = cg.trip_heat_layer(congestion, threshold).drop("value")
-    layer = congestion.join(heat, "cell")
+    layer = cg.trip_heat_layer(congestion, threshold, carry=["avg_block_time", "n_trips"]).drop("value")
     return with_fragment(layer, template).select(*LAYER_COLUMNS)
 
 
