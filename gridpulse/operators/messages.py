@@ -53,7 +53,9 @@ def ping_message_parse(messages: DataFrame) -> DataFrame:
     # Not malformed means a valid position; testing that directly keeps the
     # filter Catalyst pushes below the parse down to two fields.
     p = parsed_pings(messages).filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    for_flow = F.col("status") == "ok"
+    # Among pings with a position, "ok" means a valid id and device time;
+    # null checks keep the pushed-down filter of flow queries small.
+    for_flow = F.col("driver_id").isNotNull() & F.col("ts_ms").isNotNull()
     return p.select(
         *KAFKA_COLUMNS,
         F.when(for_flow, F.col("driver_id")).alias("driver_id"),
