@@ -20,6 +20,7 @@ INTEGER_CHARS = "0123456789+-"
 WHITE_SPACE = " \t\n\x0b\f\r"
 # Exactly yyyy-MM-dd HH:mm:ss: two-digit fields and a single space.
 DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATETIME_LAYOUT = "dddd-dd-dd dd:dd:dd"
 
 
 def _col(c: Column | str) -> Column:
@@ -70,7 +71,9 @@ def utc_epoch_seconds(text: Column | str) -> Column:
     """
     t = _col(text)
     ts = F.try_to_timestamp(F.concat(t, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
-    return F.when(t.rlike(DATETIME_PATTERN), F.unix_seconds(ts))
+    # The layout of DATETIME_PATTERN, checked by mapping every digit to "d".
+    layout = F.translate(t, "0123456789", "dddddddddd") == F.lit(DATETIME_LAYOUT)
+    return F.when(layout, F.unix_seconds(ts))
 
 
 def field(parts: Column, i: int) -> Column:
