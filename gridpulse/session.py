@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app: str = "gridpulse", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE, no web UI."""
+    """A session with the settings the jobs assume: UTC, AQE, no web UI.
+
+    Streaming state lives in RocksDB with changelog checkpointing, so the
+    state of many cells and windows is held off the JVM heap and each
+    micro-batch uploads only its changes to the checkpoint folder.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
@@ -25,6 +30,10 @@ def build_session(app: str = "gridpulse", master: str | None = None, **conf: str
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     defaults.update(conf)
     for k, v in defaults.items():
