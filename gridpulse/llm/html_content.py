@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -26,20 +27,28 @@ from gridpulse.llm.labelled_pages import labelled_pages
 #: Places of the hashed weight table; place 0 always weighs nothing.
 WEIGHTS = 1 << 14
 #: Clues kept per element; further ones are words of very long class lists.
-CLUES = 16
+CLUES = 20
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements that begin a part of their own: their tie to the parent has other potentials.
 PARTS = frozenset("article aside body div footer form header main nav ol section table ul".split())
 
 
-def _clues(node: Node, total: int, linked: int, inside: int) -> list[str]:
+@lru_cache(1 << 16)
+def _place(clue: str) -> int:
+    return crc32(clue.encode()) % (WEIGHTS - 1) + 1
+
+
+def _named(node: Node) -> list[str]:
+    return [w.lower() for key in ("class", "id", "role", "itemprop") if key in node.names for w in _WORDS.findall(node.names[key])]
+
+
+def _clues(node: Node, parent: Node, total: int, linked: int) -> list[str]:
     """Words that describe an element; ``total`` and ``linked`` count the characters below it too."""
-    named = [w.lower() for key in ("class", "id", "role", "itemprop") for w in _WORDS.findall(node.names.get(key, ""))]
-    size, own = min(int(total).bit_length() // 2, 6), min(int(node.chars).bit_length() // 2, 6)
-    links = 4 * linked // max(total, 1)
-    return [
-        "any", f"tag {node.tag}", f"links {min(links, 4)}", f"size {size}", f"own {own}", f"in {inside}", *(f"name {w}" for w in named)
-    ][:CLUES]
+    size, own = min(int(total).bit_length() // 2, 5), min(int(node.chars).bit_length() // 2, 5)
+    links = min(4 * linked // max(total, 1), 4)
+    kind = f"{node.tag} in {parent.tag}"
+    plain = ["any", f"tag {node.tag}", f"links {links}", f"size {size}", f"own {own}", kind, f"{node.tag} {own > 0}", f"{kind} {links} {own > 0}"]
+    return [*plain, *(f"name {w}" for w in _named(node)), *(f"below {w}" for w in _named(parent))][:CLUES]
 
 
 class Forest:
@@ -59,7 +68,7 @@ class Forest:
                 parents.append(base + n.parent)
                 depths.append(n.depth)
                 ties.append(int(n.tag in PARTS))
-                places = [crc32(c.encode()) % (WEIGHTS - 1) + 1 for c in _clues(n, total[i], linked[i], int(n.chars > 0))]
+                places = [_place(c) for c in _clues(n, page.nodes[n.parent], total[i], linked[i])]
                 clues.append(places + [0] * (CLUES - len(places)))
         self.parent, depth, self.tie = np.array(parents), np.array(depths), np.array(ties)
         self.clues = np.array(clues).reshape(-1, CLUES)
@@ -70,23 +79,25 @@ class Forest:
         """Each element's probability of being content, and the joint ones with its parent's label.
 
         ``pair[t, a, b]`` is the potential of a child of kind ``t`` with label
-        ``b`` below a parent with label ``a``. All messages are logarithms.
+        ``b`` below a parent with label ``a``. A message is how much the log-odds
+        of content change by what lies on its sender's side.
         """
-        belief = np.zeros((len(self.parent), 2))
-        belief[:, 1] = weights[self.clues].sum(axis=1)
-        up = np.zeros_like(belief)
+        below = weights[self.clues].sum(axis=1)
+        p = pair[self.tie]
+        up = np.zeros_like(below)
         for level in reversed(self.levels):
-            message = np.logaddexp.reduce(pair[self.tie[level]] + belief[level][:, None, :], axis=2)
-            up[level] = message
-            np.add.at(belief, self.parent[level], message)
-        joint = np.zeros((len(belief), 2, 2))
+            own, u = p[level], below[level]
+            up[level] = np.logaddexp(own[:, 1, 0], own[:, 1, 1] + u) - np.logaddexp(own[:, 0, 0], own[:, 0, 1] + u)
+            np.add.at(below, self.parent[level], up[level])
+        odds, above = below.copy(), np.zeros_like(below)
         for level in self.levels:
-            parent = self.parent[level]
-            both = (belief[parent] - up[level])[:, :, None] + pair[self.tie[level]] + belief[level][:, None, :]
-            # belief[level] has heard from below only; now it also hears from its parent.
-            belief[level] = np.logaddexp.reduce(both, axis=1)
-            joint[level] = np.exp(both - np.logaddexp.reduce(both.reshape(len(level), 4), axis=1)[:, None, None])
-        return 1 / (1 + np.exp(np.clip(belief[:, 0] - belief[:, 1], -50, 50))), joint
+            own, c = p[level], odds[self.parent[level]] - up[level]
+            above[level] = c
+            odds[level] += np.logaddexp(own[:, 0, 1], own[:, 1, 1] + c) - np.logaddexp(own[:, 0, 0], own[:, 1, 0] + c)
+        label = np.arange(2)
+        joint = p + above[:, None, None] * label[:, None] + below[:, None, None] * label
+        joint = np.exp(joint - joint.max(axis=(1, 2), keepdims=True))
+        return 1 / (1 + np.exp(-np.clip(odds, -50, 50))), joint / joint.sum(axis=(1, 2), keepdims=True)
 
 
 class ContentModel:
@@ -96,34 +107,36 @@ class ContentModel:
         self.weights = np.zeros(WEIGHTS)
         self.pair = np.zeros((2, 2, 2))
 
-    def train(self, pages: Iterable[str], steps: int = 200, rate: float = 0.3, decay: float = 1e-3) -> ContentModel:
+    def train(self, pages: Iterable[str], steps: int = 200, rate: float = 0.1, decay: float = 1e-4) -> ContentModel:
         """Fit pages whose elements carry ``data-main="1"`` or ``"0"``; an element without it is like its parent.
+        A page without any such mark is all content.
 
-        Climbs the likelihood of all labels, with steps that shrink where the
-        slope has been steep. The slope is the difference between what the
+        Climbs the likelihood of all labels by Adam. The slope is the difference between what the
         labels have and what the marginals expect.
         """
         parsed = [parse(p) for p in pages]
         forest, labels = Forest(parsed), []
         for page in parsed:
-            own: list[int] = []
-            for n in page.nodes:
-                own.append(int(n.names["data-main"]) if "data-main" in n.names else own[n.parent] if own else 0)
+            own = [int(not any("data-main" in n.names for n in page.nodes))]
+            for n in page.nodes[1:]:
+                own.append(int(n.names.get("data-main", own[n.parent])))
             labels += own
         y, children = np.array(labels), np.concatenate(forest.levels)
         seen = np.zeros((len(y), 2, 2))
         seen[children, y[forest.parent[children]], y[children]] = 1
-        steep, steep_pair = np.full(WEIGHTS, 1e-6), np.full((2, 2, 2), 1e-6)
-        for _ in range(steps):
-            p, joint = forest.marginals(self.weights, self.pair)
-            slope = np.bincount(forest.clues.ravel(), np.repeat(y - p, CLUES), WEIGHTS) - decay * len(parsed) * self.weights
+        fitted = np.concatenate([self.weights, self.pair.ravel()])
+        mean, square = np.zeros_like(fitted), np.zeros_like(fitted)
+        for t in range(1, steps + 1):
+            p, joint = forest.marginals(fitted[:WEIGHTS], fitted[WEIGHTS:].reshape(2, 2, 2))
+            ties = np.zeros((2, 2, 2))
+            np.add.at(ties, forest.tie[children], (seen - joint)[children])
+            slope = np.concatenate([np.bincount(forest.clues.ravel(), np.repeat(y - p, CLUES), WEIGHTS), ties.ravel()]) / len(parsed)
+            slope -= decay * fitted
             slope[0] = 0
-            slope_pair = np.zeros((2, 2, 2))
-            np.add.at(slope_pair, forest.tie[children], (seen - joint)[children])
-            steep += slope**2
-            steep_pair += slope_pair**2
-            self.weights += rate * slope / np.sqrt(steep)
-            self.pair += rate * slope_pair / np.sqrt(steep_pair)
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope**2 - square)
+            fitted += rate * (1 - t / (steps + 1)) * mean / (1 - 0.9**t) / (np.sqrt(square / (1 - 0.99**t)) + 1e-8)
+        self.weights, self.pair = fitted[:WEIGHTS], fitted[WEIGHTS:].reshape(2, 2, 2)
         return self
 
     def texts(self, pages: list[str]) -> list[str]:

@@ -23,7 +23,6 @@ _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>", re.S
 )
 _NAMES = re.compile(r"\b(class|id|role|itemprop|data-main)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_SPACE = re.compile(r"\s+")
 
 
 @dataclass(slots=True)
@@ -58,7 +57,7 @@ def parse(html: str) -> Page:
 
     def close_run() -> None:
         if run:
-            text = _SPACE.sub(" ", unescape("".join(run))).strip()
+            text = " ".join(unescape("".join(run)).split())
             run.clear()
             if text:
                 node = page.nodes[stack[-1]]

@@ -34,7 +34,7 @@ SENTENCES = {
 COMMENTS = "comments comment-list discussion replies responses disqus reader-comments commentlist".split()
 
 
-def labelled_pages(n: int = 500, seed: int = 0) -> Iterator[str]:
+def labelled_pages(n: int = 400, seed: int = 0) -> Iterator[str]:
     """Pages with labels, the same for the same seed."""
     for i in range(n):
         yield _page(Random(seed * 1_000_003 + i))
@@ -77,7 +77,7 @@ def _page(r: Random) -> str:
         return f'<section class="{r.choice(COMMENTS)}" data-main="0">{inside}</section>'
 
     def paragraph() -> str:
-        text = _words(r, 1, r.choice([2, 12, 60, 150]))
+        text, level = _words(r, 1, r.choice([2, 12, 60, 200])), r.randint(2, 4)
         if r.random() < 0.2:
             text = f'{text} <a href="#">{_words(r, 1, 4)}</a> {_words(r, 1, 20)}'
         kinds: list[Callable[[], str]] = [
@@ -85,7 +85,7 @@ def _page(r: Random) -> str:
             lambda: f"<p>{text}</p>",
             lambda: f"<p>{text}",
             lambda: f"<p><b>{text}<br>",
-            lambda: f"<h{r.randint(2, 4)}>{_words(r, 1, 8)}</h{r.randint(2, 4)}>",
+            lambda: f"<h{level}>{_words(r, 1, 8)}</h{level}>",
             lambda: f"<blockquote><p>{text}</p></blockquote>",
             lambda: "<ul>" + "".join(f"<li>{_words(r, 1, 15)}</li>" for _ in range(r.randint(2, 6))) + "</ul>",
             lambda: f"<pre>{text}</pre>",
@@ -101,13 +101,16 @@ def _page(r: Random) -> str:
     title = f"<h1>{_words(r, 2, 12)}</h1>" if r.random() < 0.8 else ""
     tag = r.choice(["article", "article", "article", "main", "div", "section", "td"])
     names = ARTICLE if tag in ("div", "section", "td") or r.random() < 0.3 else []
-    article = element(tag, names, title + "".join(body), 1)
-    if tag == "td":
+    bare = r.random() < 0.2
+    article = title + "".join(body) if bare else element(tag, names, title + "".join(body), 1)
+    if bare and r.random() < 0.5:
+        return article if r.random() < 0.6 else _words(r, 1, 80)
+    if tag == "td" and not bare:
         article = f"<table><tr>{element('td', 'left menu sidebar', links(), 0)}{article}</tr></table>"
     after = [r.choice(around)() for _ in range(r.randint(0, 3))]
     if r.random() < 0.4:
         after.insert(0, comments())
     parts = "".join([*(r.choice(around)() for _ in range(r.randint(0, 4))), article, *after])
-    for _ in range(r.randint(0, 2)):
+    for _ in range(0 if bare else r.randint(0, 2)):
         parts = element("div", "container wrapper page row col layout site inner", parts)
-    return f"<html><head><title>x</title></head><body>{parts}</body></html>"
+    return f'<html><head><title>x</title></head><body data-main="{int(bare)}">{parts}</body></html>'

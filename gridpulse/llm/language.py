@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 #: Bytes of a window.
 WINDOW = 256
 WIDTHS = (2, 3, 4)
-FILTERS = 16
+FILTERS = 8
 EMBEDDING = 8
 #: Windows scored at a time, few enough for their responses to stay in the processor's cache.
 TOGETHER = 64
@@ -46,6 +46,7 @@ class ByteNetwork:
         for w in WIDTHS:
             self.weights[f"filter{w}"] = r.normal(0, (w * EMBEDDING) ** -0.5, (w * EMBEDDING, FILTERS))
         self.weights["out"] = r.normal(0, 0.1, (len(WIDTHS) * FILTERS + 1, len(labels)))
+        self.weights = {k: v.astype(np.float32) for k, v in self.weights.items()}
         self.tables: dict[int, list[np.ndarray]] = {}
 
     def _forward(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict]:
@@ -65,7 +66,7 @@ class ByteNetwork:
 
     def _gradients(self, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         p, h, peaks = self._forward(x)
-        error = (p - np.eye(len(self.labels))[y]) / len(x)
+        error = (p - np.eye(len(self.labels), dtype=np.float32)[y]) / np.float32(len(x))
         to_h = (error @ self.weights["out"][:-1].T) * (h > 0)
         grads = {"out": np.vstack([h.T @ error, error.sum(axis=0)]), "bytes": np.zeros_like(self.weights["bytes"])}
         for i, w in enumerate(WIDTHS):
@@ -75,7 +76,7 @@ class ByteNetwork:
             np.add.at(grads["bytes"], x[np.arange(len(x))[:, None, None], at[:, :, None] + np.arange(w)].ravel(), to_codes)
         return grads
 
-    def train(self, x: np.ndarray, y: np.ndarray, steps: int = 800, batch: int = 64, rate: float = 0.01, seed: int = 0) -> None:
+    def train(self, x: np.ndarray, y: np.ndarray, steps: int = 500, batch: int = 64, rate: float = 0.01, seed: int = 0) -> None:
         """Adam on random batches, with the rate falling to zero."""
         r = np.random.default_rng(seed)
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
@@ -96,15 +97,16 @@ class ByteNetwork:
         """Class probabilities of each window, from the tables."""
         out = np.empty((len(x), len(WIDTHS) * FILTERS), np.float32)
         for i in range(0, len(x), TOGETHER):
-            one = x[i : i + TOGETHER].astype(np.intp)
-            two = (one[:, :-1] << 8) + one[:, 1:]
+            # Places first, then windows: sums and maxima then run over long stretches of memory.
+            one = np.ascontiguousarray(x[i : i + TOGETHER].T, np.intp)
+            two = (one[:-1] << 8) + one[1:]
             for j, w in enumerate(WIDTHS):
                 n = WINDOW - w + 1
-                at = [two[:, 2 * k : 2 * k + n] for k in range(w // 2)] + [one[:, w - 1 : w - 1 + n]] * (w % 2)
-                total = self.tables[w][0].take(at[0], axis=0)
+                at = [two[2 * k : 2 * k + n] for k in range(w // 2)] + [one[w - 1 : w - 1 + n]] * (w % 2)
+                total = self.tables[w][0].take(at[0], axis=0, mode="clip")
                 for table, places in zip(self.tables[w][1:], at[1:], strict=True):
-                    total += table.take(places, axis=0)
-                out[i : i + TOGETHER, j * FILTERS : (j + 1) * FILTERS] = total.max(axis=1)
+                    total += table.take(places, axis=0, mode="clip")
+                out[i : i + TOGETHER, j * FILTERS : (j + 1) * FILTERS] = total.max(axis=0)
         return softmax(self._out(np.maximum(out, 0)))
 
 
@@ -174,6 +176,19 @@ def with_language(docs: DataFrame, network: ByteNetwork | None, text_col: str =
     return own.mapInArrow(run, schema)
 
 
+def in_some_language(docs: DataFrame, network: ByteNetwork | None, least: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows whose text has a language with a score of at least ``least``, with their own columns."""
+    place = docs.columns.index(text_col)
+    shared = docs.sparkSession.sparkContext.broadcast(network)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found = [predict(shared.value, t.as_py()) for t in b.column(place)]
+            yield b.filter(pa.array([label != "und" and score >= least for label, score in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def languages(docs: DataFrame, held_out: int = 2, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> DataFrame:
     """Per document the language of its text, by a network that never saw fold ``held_out`` of the ids.
 

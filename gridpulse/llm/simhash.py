@@ -47,14 +47,14 @@ def fingerprint(text: bytes | None, width: int) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each row's id and its fingerprint's 64 bits as a signed long; a null text counts as empty."""
-    own = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    schema = T.StructType([own.schema["id"], T.StructField("bits", T.LongType())])
+    """Each row's id, a hash of its text, and its fingerprint's 64 bits as a signed long; a null text counts as empty."""
+    own = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).cast("binary").alias("text"))
+    schema = T.StructType([*own.schema.fields[:2], T.StructField("bits", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            bits = np.array([fingerprint(t.as_py(), width) for t in b.column(1)], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(bits, pa.int64())], ["id", "bits"])
+            bits = np.array([fingerprint(t.as_py(), width) for t in b.column(2)], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(bits, pa.int64())], ["id", "text_hash", "bits"])
 
     return own.mapInArrow(run, schema)
 
@@ -114,9 +114,9 @@ def near_duplicates(
 ) -> DataFrame:
     """One row per document with its fingerprint and its group of near duplicates.
 
-    Returns the id column, ``fingerprint`` (16 hex digits) and
-    ``component_id``: the smallest id reachable over links of at most
-    ``radius`` differing bits, the document's own included. Null, empty and
+    Returns the id column, ``fingerprint`` (16 hex digits), ``component_id``:
+    the smallest id reachable over links of at most ``radius`` differing bits,
+    the document's own included, and ``text_hash``, the text's ``xxhash64``. Null, empty and
     wordless texts have fingerprint zero and are linked like any other. Rows
     that repeat an id each get a row; a null id gets one too but never names a
     group unless all ids of the group are null.
@@ -136,5 +136,12 @@ def near_duplicates(
         "groups",
     )
     return rows.join(of, F.col("bits") == F.col("k")).select(
-        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
+        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id", "text_hash"
     )
+
+
+def without_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that give their group of near duplicates its id, with their own columns; the others go."""
+    groups = near_duplicates(docs, width, radius, id_col, text_col).where(~F.col(id_col).eqNullSafe(F.col("component_id")))
+    gone = written(groups.select(F.col(id_col).alias("k"), "text_hash").distinct(), "near-duplicates")
+    return docs.join(gone, docs[id_col].eqNullSafe(gone["k"]) & (F.xxhash64(docs[text_col]) == gone["text_hash"]), "left_anti")
