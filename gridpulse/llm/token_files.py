@@ -14,6 +14,7 @@ Footer: the two tables' offsets (uint64 each). All numbers are little-endian.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from uuid import uuid4
@@ -34,7 +35,9 @@ FITTING = 0.9
 #: Ids that are packed at a time.
 CHUNK = BLOCK * 2048
 #: Words whose ids a worker remembers, in each of two generations.
-REMEMBERED = 200_000
+REMEMBERED = 150_000
+#: Where a word ends and a single full stop or comma follows.
+_STOP = re.compile(r"(?<=[a-z\u00df-\u00f6\u00f8-\u00ff])(?=[.,](?: |$))")
 
 
 def pack_blocks(ids: np.ndarray) -> list[bytes]:
@@ -44,28 +47,41 @@ def pack_blocks(ids: np.ndarray) -> list[bytes]:
     far = rows - least[:, None]
     typical = np.partition(far, int(BLOCK * FITTING), axis=1)[:, int(BLOCK * FITTING)]
     widths = np.ceil(np.log2(typical.astype(np.float64) + 1)).astype(np.uint8)
-    blocks: list[bytes] = [b""] * len(rows)
+    packed: list[bytes] = [b""] * len(rows)
+    high = far >> widths[:, None].astype(np.uint32)
     for width in np.unique(widths):
         own = np.flatnonzero(widths == width)
-        low = (far[own, :, None] >> np.arange(width, dtype=np.uint32)) & 1
-        packed = np.packbits(low.astype(np.uint8).reshape(len(own), -1), axis=1, bitorder="little")
-        high = far[own] >> np.uint32(width) if width < 32 else np.zeros_like(far[own])
-        for i, row, rest in zip(own, packed, high, strict=True):
-            at = np.flatnonzero(rest)
-            head = least[i].astype("<u4").tobytes() + bytes([width, len(at)])
-            blocks[i] = head + row.tobytes() + at.astype(np.uint8).tobytes() + rest[at].astype("<u4").tobytes()
-    return blocks
-
-
-def unpack_block(data: bytes) -> np.ndarray:
-    """The ids of one block."""
-    least, width, n = int.from_bytes(data[:4], "little"), data[4], data[5]
-    end = 6 + BLOCK * width // 8
-    bits = np.unpackbits(np.frombuffer(data[6:end], np.uint8), bitorder="little").reshape(BLOCK, width)
-    ids = bits @ (np.uint64(1) << np.arange(width, dtype=np.uint64)) if width else np.zeros(BLOCK, np.uint64)
-    places = np.frombuffer(data, np.uint8, n, end)
-    ids[places] += np.frombuffer(data, "<u4", n, end + n).astype(np.uint64) << np.uint64(width)
-    return (ids + np.uint64(least)).astype(np.uint32)
+        bits = np.unpackbits(far[own].astype("<u4").view(np.uint8), bitorder="little").reshape(-1, 32)[:, :width]
+        low = np.packbits(bits.reshape(len(own), -1), axis=1, bitorder="little")
+        for i, row in zip(own.tolist(), low, strict=True):
+            packed[i] = row.tobytes()
+    of, at = np.nonzero(high)
+    n = np.bincount(of, minlength=len(rows))
+    ends = np.cumsum(n).tolist()
+    places, values, mins = at.astype(np.uint8).tobytes(), high[of, at].astype("<u4").tobytes(), least.astype("<u4").tobytes()
+    return [
+        mins[4 * i : 4 * i + 4] + bytes((w, k)) + row + places[e - k : e] + values[4 * (e - k) : 4 * e]
+        for i, (w, k, e, row) in enumerate(zip(widths.tolist(), n.tolist(), ends, packed, strict=True))
+    ]
+
+
+def unpack_blocks(blocks: list[bytes]) -> np.ndarray:
+    """The ids of blocks, one after the other."""
+    ids = np.empty((len(blocks), BLOCK), np.uint32)
+    widths = np.array([b[4] for b in blocks], np.int64)
+    for width in np.unique(widths).tolist():
+        own = np.flatnonzero(widths == width)
+        low = np.frombuffer(b"".join([blocks[i][6 : 6 + BLOCK * width // 8] for i in own.tolist()]), np.uint8)
+        bits = np.zeros((len(own) * BLOCK, 32), np.uint8)
+        bits[:, :width] = np.unpackbits(low, bitorder="little").reshape(-1, width) if width else 0
+        ids[own] = np.packbits(bits, axis=1, bitorder="little").view("<u4").reshape(-1, BLOCK)
+    n = np.array([b[5] for b in blocks], np.int64)
+    tails = [b[6 + BLOCK * b[4] // 8 :] for b in blocks]
+    at = np.frombuffer(b"".join([t[: b[5]] for t, b in zip(tails, blocks, strict=True)]), np.uint8)
+    high = np.frombuffer(b"".join([t[b[5] :] for t, b in zip(tails, blocks, strict=True)]), "<u4")
+    of = np.repeat(np.arange(len(blocks)), n)
+    ids[of, at] += high << widths[of].astype(np.uint32)
+    return (ids + np.frombuffer(b"".join([b[:4] for b in blocks]), "<u4")[:, None]).ravel()
 
 
 def write_file(path: str, docs: Iterator[tuple[int | None, np.ndarray]]) -> int:
@@ -118,9 +134,10 @@ def read_file(path: str) -> Iterator[tuple[int | None, np.ndarray]]:
         ends, part, have, k = np.append(starts[1:], at), [], 0, 0
         for name, n in zip(docs["doc"].to_pylist(), docs["n"].to_pylist(), strict=True):
             while have < n:
-                upto = min(k + 256, len(starts))
+                upto = min(k + 1024, len(starts))
                 data = f.read_at(int(ends[upto - 1] - starts[k]), int(starts[k]))
-                part += [unpack_block(data[starts[i] - starts[k] : ends[i] - starts[k]]) for i in range(k, upto)]
+                cuts = (np.append(starts[k:upto], ends[upto - 1]) - starts[k]).tolist()
+                part.append(unpack_blocks([data[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]))
                 have, k = have + BLOCK * (upto - k), upto
             joined = np.concatenate(part) if part else np.zeros(0, np.uint32)
             yield name, joined[:n]
@@ -128,10 +145,13 @@ def read_file(path: str) -> Iterator[tuple[int | None, np.ndarray]]:
 
 
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer that never joins text across white space.
+    """Encodes texts word by word, for tokenizers that lower-case and never join letters with white space or stops.
 
     Most words of a text came up before, and a dictionary is faster than the
-    tokenizer. It keeps two generations of words, so its size is bounded.
+    tokenizer. It keeps two generations of words, so its size is bounded. To meet
+    more words again, texts are lower-cased and stops cut off first, unless that
+    could matter: a capital sigma's small form depends on what follows, and
+    special tokens are spelled in lower case only.
     """
 
     def __init__(self, path: str, end: int) -> None:
@@ -145,7 +165,10 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, with the end id."""
         for text in texts:
-            words = text.replace("\n", " ").split(" ")
+            text = text.replace("\n", " ")
+            if "\u03a3" not in text and "<|" not in text:
+                text = _STOP.sub(" ", text.lower())
+            words = text.split(" ")
             young, old = self.young, self.old
             fresh = [w for w in set(words) if w not in young]
             new = [w for w in fresh if w not in old]
@@ -164,7 +187,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = 1
     """Encode whole texts and write them in ascending order of ids, null first, one file for each range of ids.
 
     ``tokenizer`` is the path of a ``tokenizers`` file, the same on all
-    executors, whose splitter separates words at spaces and line feeds. Null
+    executors, see ``WordEncoder`` for which it suits. Null
     texts are empty; ``end`` closes each document. Returns a row per file:
     ``path``, ``part`` (its place in the order) and ``n_ids``. Only files that the
     result names count: a repeated or lost task leaves others behind.
