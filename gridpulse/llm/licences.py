@@ -26,7 +26,9 @@ EQUIVALENT = {
 }
 
 #: Lines that name who holds the copyright: they start with the word or sign, then a year, a sign or a blank to fill in.
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*+(copyright[^\p{L}\p{N}\n]*+((c\)|©)[^\n]*+|[\d<\[{][^\n]*+)|\(c\)[^\n]*+|©[^\n]*+|all rights reserved\W*+)$"
+COPYRIGHT_LINE = (
+    r"(?md)^[^\p{L}\p{N}\n]*(copyright[:,]? ?(\(c\)|©|\d|<|\[|\{)[^\n]*|\(c\)[^\n]*|©[^\n]*|all rights reserved[^\p{L}\p{N}\n]*)$"
+)
 
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",

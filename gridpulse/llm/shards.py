@@ -88,7 +88,7 @@ def pack_evenly(sizes: list[int], shards: int) -> list[int]:
     tail, n = sizes[own:], shards - own
     low = max([-(-rest // n), *tail[:1]])
     high, best = 2 * low + 1, None
-    while best is None or high - low > max(1, low // 20_000):
+    while best is None or high - low > low // 20_000:
         capacity = high if best is None else (low + high) // 2
         found = pack(tail, capacity)
         if max(found, default=0) < n:
