@@ -101,12 +101,21 @@ def cell_code(lon: Column | str, lat: Column | str) -> Column:
     return key_to_code(grid_key(lon, lat))
 
 
+def code_to_bits(code: Column | str) -> Column:
+    """The 30 interleaved bits of a geohash; null unless the code is 6 valid lower-case characters."""
+    c = _col(code)
+    return F.when(c.rlike(CODE_PATTERN), F.conv(F.translate(c, ALPHABET[10:], CONV_DIGITS), 32, 10).cast("long"))
+
+
+def bits_to_key(bits: Column | str) -> Column:
+    """Grid key of 30 interleaved cell bits. Mentions them many times: pass a column, not a long expression."""
+    b = _col(bits)
+    return _compact(F.shiftright(b, 1)) * F.lit(SIDE) + _compact(b)
+
+
 def code_to_key(code: Column | str) -> Column:
     """Grid key of a geohash; null unless the code is 6 valid lower-case characters."""
-    c = _col(code)
-    bits = F.conv(F.translate(c, ALPHABET[10:], CONV_DIGITS), 32, 10).cast("long")
-    key = _compact(F.shiftright(bits, 1)) * F.lit(SIDE) + _compact(bits)
-    return F.when(c.rlike(CODE_PATTERN), key)
+    return bits_to_key(code_to_bits(code))
 
 
 def west_of(key: Column | str) -> Column:

@@ -24,11 +24,20 @@ def bucket_start(ts: Column | str, seconds: int = TEN_MINUTES) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, step))
 
 
+#: Epoch milliseconds beyond this, either way, are too far off for a timestamp.
+MAX_TIMESTAMP_MS = 9_000_000_000_000_000
+
+
+def has_window(ms: Column | str) -> Column:
+    """Whether a device time fits a timestamp. One that doesn't is valid but belongs to no time window."""
+    return _col(ms).between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS)
+
+
 def ms_bucket_start(ms: Column | str, seconds: int = TEN_MINUTES) -> Column:
-    """Floor epoch milliseconds to an epoch-aligned bucket, as a timestamp."""
+    """Floor epoch milliseconds to an epoch-aligned bucket, as a timestamp; null if they don't fit one."""
     m = _col(ms)
     step = F.lit(seconds * 1000)
-    return F.timestamp_millis(m - F.pmod(m, step))
+    return F.when(has_window(m), F.timestamp_millis(m - F.pmod(m, step)))
 
 
 def epoch_ms(ts: Column | str) -> Column:

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpulse.functions.geohash import code_to_key, grid_key, key_to_code, legacy_bounds, true_bounds
-from gridpulse.functions.time import MINUTE_MS, bucket_start, ms_bucket_start
+from gridpulse.functions.geohash import bits_to_key, code_to_bits, grid_key, key_to_code, legacy_bounds, true_bounds
+from gridpulse.functions.time import MINUTE_MS, bucket_start, has_window, ms_bucket_start
 from gridpulse.operators.messages import KAFKA_COLUMNS, floor_div, parsed_pings, parsed_requests
 
 ALLOWED_LATENESS_MS = 120_000  # a windowed metric still counts a message until 2 minutes after the window
@@ -106,7 +106,9 @@ def cell_rectangles(cells: DataFrame, legacy: bool = False) -> DataFrame:
 
 
 def with_bounds(df: DataFrame, cell: str = "cell") -> DataFrame:
-    return df.select("*", *true_bounds(code_to_key(cell)))
+    """The rows with the true bounds of their cell; each code is decoded once, into columns of its own."""
+    keyed = df.withColumn("_bits", code_to_bits(cell)).withColumn("_key", bits_to_key("_bits"))
+    return keyed.select(*df.columns, *true_bounds("_key"))
 
 
 def message_status_counts(driver_messages: DataFrame, request_messages: DataFrame) -> DataFrame:
@@ -130,7 +132,7 @@ def duplicate_messages(driver_messages: DataFrame, request_messages: DataFrame)
         F.count(F.lit(1)).alias("n_copies"),
         F.min("kafka_ts").alias("first_kafka_ts"),
         F.max("kafka_ts").alias("last_kafka_ts"),
-        F.countDistinct("kafka_partition").alias("n_partitions"),
+        F.size(F.collect_set("kafka_partition")).cast("long").alias("n_partitions"),
     )
     return agg.filter(F.col("n_copies") > 1)
 
@@ -141,7 +143,7 @@ def late_ping_report(flow_pings: DataFrame, lateness_ms: int = ALLOWED_LATENESS_
     start_ms = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(window_ms))
     deadline_us = (start_ms + F.lit(window_ms + lateness_ms)) * F.lit(1000)
     miss_us = F.unix_micros("kafka_ts") - deadline_us
-    staged = flow_pings.select(ms_bucket_start("ts_ms").alias("window_start"), miss_us.alias("miss_us"))
+    staged = flow_pings.filter(has_window("ts_ms")).select(ms_bucket_start("ts_ms").alias("window_start"), miss_us.alias("miss_us"))
     late = F.col("miss_us") >= 0
     return staged.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("n_pings"),

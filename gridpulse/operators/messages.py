@@ -23,8 +23,8 @@ KAFKA_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "kafka_ts"]
 
 
 def floor_div(x: Column, n: int) -> Column:
-    """Floor of ``x / n`` as a long; exact for epoch milliseconds (below 2^53)."""
-    return F.floor(x / F.lit(n)).cast("long")
+    """Floor of the long ``x`` over ``n``, exact over its whole range."""
+    return F.call_function("div", x, F.lit(n)) - F.when(x % F.lit(n) < 0, 1).otherwise(0)
 
 
 def parsed_pings(messages: DataFrame) -> DataFrame:

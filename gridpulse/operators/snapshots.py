@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpulse.functions.geohash import CODE_PATTERN, H, HALF, W, code_to_key, key_ix, key_iy, true_bounds
+from gridpulse.functions.geohash import CODE_PATTERN, H, HALF, W, code_to_key, key_ix, key_iy
 from gridpulse.functions.parse import plain_double, strip_space
-from gridpulse.operators.market import live_opacity
+from gridpulse.operators.market import live_opacity, with_bounds
 
 DIR_PATTERN = r"^(.*)/([^/]+)/([0-9]+)-([0-9]+)$"
 SNAPSHOT_KEY = ["root", "kind", "launch_ms", "batch_ms"]
@@ -185,13 +185,7 @@ def snapshot_cell_history(lines: DataFrame, commits: DataFrame) -> DataFrame:
 
 def live_heat_layer(lines: DataFrame, commits: DataFrame) -> DataFrame:
     cells = complete_cells(lines, commits)
-    return cells.select(
-        *SNAPSHOT_KEY,
-        "cell",
-        "value",
-        live_opacity(F.col("value")).alias("opacity"),
-        *true_bounds(code_to_key("cell")),
-    )
+    return with_bounds(cells.select(*SNAPSHOT_KEY, "cell", "value", live_opacity(F.col("value")).alias("opacity")))
 
 
 def merge_order() -> Column:

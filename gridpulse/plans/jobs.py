@@ -8,6 +8,7 @@ and return what it wrote.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,11 +111,12 @@ def trip_csv_ingest(
     """Load trip exports into a typed table partitioned by pickup month; returns per-file counts.
 
     Rows whose times or coordinates do not parse go to the quarantine table
-    with their raw fields. Both tables are partitioned by source file below
-    the month, and written with dynamic partition overwrite, so loading a
-    file again replaces exactly that file's partitions and leaves others
-    untouched.
+    with their raw fields. Every load adds partitions of its own and then,
+    in the ``_loads`` table beside the trips, names itself as the current one
+    of its files. Readers keep to current loads, so loading a file again
+    replaces all its rows at once, and a load that failed is never seen.
     """
+    load = time.time_ns()
     raw = read_trip_rows(spark, input_path, fmt)
     typed = raw.select(
         *tp.RAW_PASS_THROUGH,
@@ -134,36 +136,45 @@ def trip_csv_ingest(
     good = typed.filter(parsed).select(*tp.NORMALIZED, month.alias("pickup_month"))
     bad = typed.filter(~parsed).select(*tp.RAW_PASS_THROUGH, "payment_type", "trip_distance")
     (
-        good.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("pickup_month", "source_file")
+        good.withColumn("load", F.lit(load))
+        .write.mode("append")
+        .partitionBy("pickup_month", "source_file", "load")
         .parquet(paths.table)
     )
     (
-        bad.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
+        bad.withColumn("load", F.lit(load))
+        .write.mode("append")
+        .partitionBy("source_file", "load")
         .parquet(paths.quarantine)
     )
-    return ingest_counts(spark, paths, raw.select("source_file").distinct())
+    files = raw.select("source_file").distinct()
+    files.withColumn("load", F.lit(load)).coalesce(1).write.mode("append").parquet(f"{paths.table}_loads")
+    return ingest_counts(spark, paths, files)
 
 
 INGEST_SCHEMA = (
     "pickup_time bigint, dropoff_time bigint, pu_lon double, pu_lat double, do_lon double, do_lat double, "
-    "payment_type string, trip_distance string, pickup_month date, source_file string"
+    "payment_type string, trip_distance string, pickup_month date, source_file string, load bigint"
 )
 QUARANTINE_SCHEMA = (
     "tpep_pickup_datetime string, tpep_dropoff_datetime string, pickup_longitude string, pickup_latitude string, "
-    "dropoff_longitude string, dropoff_latitude string, payment_type string, trip_distance string, source_file string"
+    "dropoff_longitude string, dropoff_latitude string, payment_type string, trip_distance string, source_file string, load bigint"
 )
 
 
+def _current(spark: SparkSession, table: str, schema: str, trips: str) -> DataFrame:
+    """The rows of each file's newest finished load."""
+    loads = spark.read.schema("source_file string, load bigint").parquet(f"{trips}_loads")
+    newest = loads.groupBy("source_file").agg(F.max("load").alias("load"))
+    return spark.read.schema(schema).parquet(table).join(newest, ["source_file", "load"], "left_semi")
+
+
 def ingest_counts(spark: SparkSession, paths: IngestPaths, files: DataFrame) -> DataFrame:
     """Loaded and quarantined rows per source file, counted from the written tables."""
-    loaded = spark.read.schema(INGEST_SCHEMA).parquet(paths.table).groupBy("source_file").agg(
+    loaded = _current(spark, paths.table, INGEST_SCHEMA, paths.table).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_loaded")
     )
-    held = spark.read.schema(QUARANTINE_SCHEMA).parquet(paths.quarantine).groupBy("source_file").agg(
+    held = _current(spark, paths.quarantine, QUARANTINE_SCHEMA, paths.table).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_quarantined")
     )
     counts = files.join(loaded, "source_file", "left").join(held, "source_file", "left")
@@ -175,7 +186,7 @@ def ingest_counts(spark: SparkSession, paths: IngestPaths, files: DataFrame) ->
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(INGEST_SCHEMA).parquet(table).select(*INGEST_COLUMNS)
+    return _current(spark, table, INGEST_SCHEMA, table).select(*INGEST_COLUMNS)
 
 
 # ----------------------------------------------------------------- queries

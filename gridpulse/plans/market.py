@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.functions.time import bucket_start, ms_bucket_start
+from gridpulse.functions.time import bucket_start, has_window, ms_bucket_start
 from gridpulse.operators import congestion as cg
 from gridpulse.operators import market as mk
 from gridpulse.operators.routes import trip_cell_keys
@@ -119,19 +119,22 @@ def shortage_window_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def driver_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     p = _flow_pings(spark, folder).withColumn("minute", floor_div(F.col("ts_ms"), 60_000))
-    agg = p.groupBy("driver_id").agg(
-        F.count(F.lit(1)).alias("n_pings"),
+    seen = p.groupBy("driver_id", "minute", "cell_key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts_ms").alias("first"), F.max("ts_ms").alias("last")
+    )
+    agg = seen.groupBy("driver_id").agg(
+        F.sum("n").alias("n_pings"),
         F.countDistinct("minute").alias("n_minutes"),
         F.countDistinct("cell_key").alias("n_cells"),
-        F.min("ts_ms").alias("first_ts_ms"),
-        F.max("ts_ms").alias("last_ts_ms"),
+        F.min("first").alias("first_ts_ms"),
+        F.max("last").alias("last_ts_ms"),
     )
     return agg.withColumn("pings_per_minute", F.col("n_pings") / F.col("n_minutes"))
 
 
 def distinct_drivers_approx(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog++ per window and cell: a mergeable sketch, so hot cells never gather their ids."""
-    p = _flow_pings(spark, folder).withColumn("window_start", ms_bucket_start("ts_ms"))
+    p = _flow_pings(spark, folder).filter(has_window("ts_ms")).withColumn("window_start", ms_bucket_start("ts_ms"))
     agg = p.groupBy("window_start", "cell_key").agg(
         F.count(F.lit(1)).alias("n_pings"),
         F.approx_count_distinct("driver_id", rsd=0.02).cast("long").alias("n_drivers_est"),
@@ -154,7 +157,7 @@ def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_vs_event_supply_drift(spark: SparkSession, folder: str) -> DataFrame:
     p = _pings(spark, folder)
     arrival = p.select(bucket_start("kafka_ts").alias("bucket_start"), "cell_key", F.lit(1).alias("a"), F.lit(0).alias("e"))
-    event = p.filter(F.col("for_flow")).select(
+    event = p.filter(F.col("for_flow") & has_window("ts_ms")).select(
         ms_bucket_start("ts_ms").alias("bucket_start"), "cell_key", F.lit(0).alias("a"), F.lit(1).alias("e")
     )
     agg = arrival.unionByName(event).groupBy("bucket_start", "cell_key").agg(

@@ -20,6 +20,7 @@ from gridpulse.plans import duck as d
 from gridpulse.plans import market as mq
 from gridpulse.plans import snapshots as sq
 from gridpulse.session import fresh_dir, work_root
+from gridpulse.sources.files import ensure_folder
 from gridpulse.sources.tables import read_table, table_path
 from gridpulse.streaming import landing, refresh, snapshots, windows
 from gridpulse.streaming.sources import (
@@ -193,6 +194,13 @@ def run_processing_time_batches(spark: SparkSession, brokers: str, driver_topics
 COMMITS_SCHEMA = "snapshot_dir string, committed_at timestamp"
 
 
+def _live_commits(spark: SparkSession, snapshot_root: str) -> DataFrame:
+    """Completions as they come; the consumers may start before the first snapshot."""
+    folder = f"{snapshot_root.rstrip('/')}/_commits"
+    ensure_folder(spark, folder)
+    return spark.readStream.schema(COMMITS_SCHEMA).parquet(folder)
+
+
 def live_heat_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "live_heat_refresh_job")
     lines = read_table(spark, folder, "snapshot_lines")
@@ -204,7 +212,7 @@ def live_heat_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_live_heat_refresh(spark: SparkSession, snapshot_root: str, layer_out: str) -> StreamingQuery:
     """Rebuild the current layer of a snapshot root and kind whenever one of its snapshots completes."""
-    commits = spark.readStream.schema(COMMITS_SCHEMA).parquet(f"{snapshot_root.rstrip('/')}/_commits")
+    commits = _live_commits(spark, snapshot_root)
     fn = refresh.heat_refresh_writer(spark, refresh.snapshot_text_lines(spark), f"{layer_out}/layers", f"{layer_out}/_state")
     return refresh.start_commit_stream(commits, fn, f"{layer_out}/_checkpoint", {"processingTime": "30 seconds"})
 
@@ -219,7 +227,7 @@ def live_cell_state_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_live_cell_state_merge(spark: SparkSession, snapshot_root: str, state: str) -> StreamingQuery:
-    commits = spark.readStream.schema(COMMITS_SCHEMA).parquet(f"{snapshot_root.rstrip('/')}/_commits")
+    commits = _live_commits(spark, snapshot_root)
     fn = refresh.cell_state_merger(spark, refresh.snapshot_text_lines(spark), f"{state}/state")
     return refresh.start_commit_stream(commits, fn, f"{state}/_checkpoint", {"processingTime": "30 seconds"})
 

@@ -19,6 +19,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail before any work when an output folder already exists."""
     if path_exists(spark, path):

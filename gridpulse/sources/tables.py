@@ -7,6 +7,7 @@ so Catalyst prunes columns and pushes filters into them.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,16 +38,21 @@ def read_trip_rows(spark: SparkSession, path: str, fmt: str = "csv") -> DataFram
     """Raw trip rows with every field as text.
 
     ``fmt="csv"`` reads exports with a header, by column name and without
-    schema inference; ``source_file`` becomes the file name when the files do
+    schema inference; each file may order them its own way; ``source_file`` becomes the file name when the files do
     not carry it. ``fmt="parquet"`` reads rows already landed as text columns.
     """
     if fmt == "csv":
-        raw = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-        )
+        reader = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
+        # Spark takes the first file's header for all, so files are read in groups of equal headers.
+        by_header: dict[str, list[str]] = {}
+        for row in spark.read.format("binaryFile").load(path).select("path").collect():
+            first = spark.read.text(row["path"]).first()
+            if first:
+                by_header.setdefault(first["value"], []).append(row["path"])
+        if not by_header:
+            raise ValueError(f"no trip rows under {path}")
+        groups = [reader.csv(files) for files in by_header.values()]
+        raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), groups)
         if "source_file" not in raw.columns:
             raw = raw.withColumn("source_file", F.regexp_extract(F.input_file_name(), r"[^/]+$", 0))
     elif fmt == "parquet":

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridpulse.functions.geohash import code_to_key, true_bounds
-from gridpulse.operators.market import live_opacity
+from gridpulse.operators.market import live_opacity, with_bounds
 from gridpulse.operators.snapshots import SNAPSHOT_KEY, cell_state, classify_lines, parse_dir
 
 COMMIT_SCHEMA = "snapshot_dir string, committed_at timestamp"
@@ -81,9 +80,9 @@ CURRENT_SCHEMA = COMPLETION_SCHEMA
 def heat_refresh_writer(spark: SparkSession, lines_of: LinesOf, layer_out: str, state: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function replacing the layer of every root and kind whose current snapshot changed.
 
-    The layer table is partitioned by root and kind and written with dynamic
-    partition overwrite, so each changed layer is swapped whole and the
-    others stay untouched. Every layer holds a header row (null cell) with
+    All current layers, at most one row per root, kind and grid cell, are
+    written together as a new version. Readers take the newest finished one, so
+    they see either the old layers or the new ones. Every layer holds a header row (null cell) with
     the snapshot's batch time, so an empty snapshot still replaces the old
     layer and a stale layer shows its age.
     """
@@ -99,30 +98,12 @@ def heat_refresh_writer(spark: SparkSession, lines_of: LinesOf, layer_out: str,
         try:
             if not changed.isEmpty():
                 cells = latest_cells(lines_of(changed.select("snapshot_dir")))
-                layer = cells.join(changed.select("snapshot_dir", "root", "kind", "batch_ms"), "snapshot_dir")
-                layer = layer.select(
-                    "batch_ms",
-                    "cell",
-                    "value",
-                    live_opacity(F.col("value")).alias("opacity"),
-                    *true_bounds(code_to_key("cell")),
-                    "root",
-                    "kind",
-                )
-                header = changed.select(
-                    "batch_ms",
-                    F.lit(None).cast("string").alias("cell"),
-                    *[F.lit(None).cast("double").alias(c) for c in ("value", "opacity", "north", "south", "east", "west")],
-                    "root",
-                    "kind",
-                )
-                (
-                    layer.unionByName(header)
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("root", "kind")
-                    .parquet(layer_out)
-                )
+                of = changed.select("snapshot_dir", "root", "kind", "batch_ms")
+                layer = cells.join(of, "snapshot_dir").withColumn("opacity", live_opacity(F.col("value")))
+                header = of.select("root", "kind", "batch_ms")
+                others = read_version(spark, layer_out, LAYER_SCHEMA, before=epoch).join(header, ["root", "kind"], "left_anti")
+                new = with_bounds(layer).drop("snapshot_dir").unionByName(header, allowMissingColumns=True)
+                write_version(others.unionByName(new), layer_out, epoch)
             write_version(best, f"{state}/current", epoch)
         finally:
             changed.unpersist()
@@ -132,7 +113,7 @@ def heat_refresh_writer(spark: SparkSession, lines_of: LinesOf, layer_out: str,
 
 def read_layers(spark: SparkSession, layer_out: str) -> DataFrame:
     """Current heat layers: one row per root, kind and cell, with the snapshot's batch time."""
-    layers = spark.read.schema(LAYER_SCHEMA).parquet(layer_out).filter(F.col("cell").isNotNull())
+    layers = read_version(spark, layer_out, LAYER_SCHEMA).filter(F.col("cell").isNotNull())
     return layers.select("root", "kind", "batch_ms", "cell", "value", "opacity", "north", "south", "east", "west")
 
 

@@ -34,6 +34,9 @@ from gridpulse.sources.files import publish_partitions, read_string, write_strin
 
 BATCH_MS = 600_000
 KINDS = ("ratio", "congestion")
+#: How far the newest batch seen must be ahead before a batch closes. A topic or partition that lags behind
+#: the others by up to ten minutes less than this loses no message.
+GRACE = "30 minutes"
 
 
 def launch_time(spark: SparkSession, checkpoint: str) -> int:
@@ -87,7 +90,7 @@ def _with_clock(rows: DataFrame, clock: DataFrame | None, delay: str) -> DataFra
     return rows.withWatermark("batch_start", delay)
 
 
-def ratio_batches(driver_messages, request_messages, clock=None, delay: str = "10 minutes") -> DataFrame:
+def ratio_batches(driver_messages, request_messages, clock=None, delay: str = GRACE) -> DataFrame:
     rows = _with_clock(_arrival_rows(driver_messages, request_messages), clock, delay)
     agg = rows.groupBy("batch_start", "cell_key").agg(
         F.count(F.when(F.col("side") == 0, 1)).alias("supply"), F.count(F.when(F.col("side") == 1, 1)).alias("demand")
@@ -96,7 +99,7 @@ def ratio_batches(driver_messages, request_messages, clock=None, delay: str = "1
     return agg.select("batch_start", "cell_key", ratio_value(F.col("supply"), F.col("demand")).alias("value"))
 
 
-def flow_batches(driver_messages, request_messages, clock=None, delay: str = "10 minutes") -> DataFrame:
+def flow_batches(driver_messages, request_messages, clock=None, delay: str = GRACE) -> DataFrame:
     rows = _with_clock(_arrival_rows(driver_messages, request_messages), clock, delay)
     rows = rows.filter(F.col("beat") | F.col("for_flow"))
     minutes = rows.groupBy("batch_start", "cell_key", "driver_id", "minute").agg(F.count(F.when(~F.col("beat"), 1)).alias("n"))
@@ -109,7 +112,7 @@ def flow_batches(driver_messages, request_messages, clock=None, delay: str = "10
     return cells.select("batch_start", "cell_key", (F.col("n_drivers") / F.col("sum_rate")).alias("value"))
 
 
-def malformed_batches(driver_messages, request_messages, clock=None, delay: str = "10 minutes") -> DataFrame:
+def malformed_batches(driver_messages, request_messages, clock=None, delay: str = GRACE) -> DataFrame:
     d = parsed_pings(driver_messages).select("topic", "kafka_ts", "status")
     r = parsed_requests(request_messages).select("topic", "kafka_ts", "status")
     rows = d.unionByName(r).withColumn("batch_start", bucket_start("kafka_ts"))
@@ -165,7 +168,7 @@ def start_snapshot_job(
     checkpoint: str,
     clock: DataFrame | None = None,
     trigger: dict | None = None,
-    delay: str = "10 minutes",
+    delay: str = GRACE,
 ) -> list[StreamingQuery]:
     """Start the ratio, flow-index and malformed-count streams; returns their queries."""
     trigger = trigger or {"processingTime": "1 minute"}

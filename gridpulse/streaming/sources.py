@@ -34,7 +34,7 @@ def kafka_messages(
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", topics)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", "true")
     )
     for k, v in options.items():
         reader = reader.option(k, v)

@@ -4,10 +4,12 @@ A message counts for its window only if it arrives (``kafka_ts``) before the
 window's end plus the allowed lateness (2 minutes by default). That rule is
 applied row by row, so the counts do not depend on how the stream is cut
 into micro-batches. The watermark only decides when a window's state can be
-emitted and dropped: it runs on the window deadline (window end plus
-lateness), delayed by ``max_device_lead``, the most a device clock may run
-ahead of arrival. Heartbeat rows advance it on a quiet stream and close the
-last windows at the end of a replay; they never count. Heartbeats are
+emitted and dropped. Only arrival times move it: each message also gives a
+clock row, and these alone carry the watermark, so a phone whose clock runs
+hours ahead drops nobody's pings. It is delayed by ``arrival_skew``, the most
+that one partition may lag behind another. Heartbeats advance it on a quiet
+stream and close the last windows at the end of a replay; clock rows never
+count. Heartbeats are
 dropped only by filters on aggregated counts: Catalyst pushes a filter on a
 grouping key below the watermark, where it would hide the heartbeat from it.
 
@@ -17,11 +19,13 @@ driver, per cell), so no group ever collects a list of values.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridpulse.functions.time import MINUTE_MS
+from gridpulse.functions.time import MINUTE_MS, bucket_start, has_window
 from gridpulse.operators.market import ALLOWED_LATENESS_MS, ping_cells, ratio_value, spell
 from gridpulse.operators.messages import floor_div, ping_message_parse, request_message_parse
 from gridpulse.functions.geohash import grid_key
@@ -38,7 +42,7 @@ def _windowed(df: DataFrame, time_ms, lateness_ms: int) -> DataFrame:
 
 
 def _flow_rows(messages: DataFrame, lateness_ms: int) -> DataFrame:
-    p = ping_cells(ping_message_parse(messages)).filter(F.col("for_flow"))
+    p = ping_cells(ping_message_parse(messages)).filter(F.col("for_flow") & has_window("ts_ms"))
     p = p.withColumn("minute", floor_div(F.col("ts_ms"), MINUTE_MS)).withColumn("side", F.lit(0))
     return _windowed(p, F.col("ts_ms"), lateness_ms).withColumn("beat", F.lit(False)).select(*WINDOW_COLUMNS)
 
@@ -69,10 +73,14 @@ def _beat_rows(clock: DataFrame) -> DataFrame:
     )
 
 
-def _counted(rows: DataFrame, clock: DataFrame | None, max_device_lead: str) -> DataFrame:
+def _counted(rows: DataFrame, messages: list[DataFrame], clock: DataFrame | None, arrival_skew: str) -> DataFrame:
+    """The rows in time for their windows, with clock rows first: a union takes its watermark from its first side."""
+    # One clock row per minute and task survives the first partial aggregation.
+    beats = [_beat_rows(m.select(bucket_start("kafka_ts", 60).alias("heartbeat_ts"))) for m in messages]
     if clock is not None:
-        rows = rows.unionByName(_beat_rows(clock))
-    rows = rows.withWatermark("deadline", max_device_lead)
+        beats.append(_beat_rows(clock))
+    ticking = reduce(DataFrame.unionByName, beats).withWatermark("deadline", arrival_skew)
+    rows = ticking.unionByName(rows)
     return rows.filter(F.col("beat") | (F.col("kafka_ts") < F.col("deadline")))
 
 
@@ -80,10 +88,10 @@ def flow_index_windows(
     messages: DataFrame,
     clock: DataFrame | None = None,
     lateness_ms: int = ALLOWED_LATENESS_MS,
-    max_device_lead: str = "30 minutes",
+    arrival_skew: str = "10 minutes",
 ) -> DataFrame:
     """Streaming flow index per 10-minute device-time window and cell, in append mode."""
-    rows = _counted(_flow_rows(messages, lateness_ms), clock, max_device_lead)
+    rows = _counted(_flow_rows(messages, lateness_ms), [messages], clock, arrival_skew)
     keys = ["deadline", "window_start", "cell_key"]
     minutes = rows.groupBy(*keys, "driver_id", "minute").agg(F.count(F.when(~F.col("beat"), 1)).alias("n"))
     drivers = minutes.filter(F.col("n") > 0).groupBy(*keys, "driver_id").agg(
@@ -103,7 +111,7 @@ def supply_demand_windows(
     request_messages: DataFrame,
     clock: DataFrame | None = None,
     lateness_ms: int = ALLOWED_LATENESS_MS,
-    max_device_lead: str = "30 minutes",
+    arrival_skew: str = "10 minutes",
 ) -> DataFrame:
     """Streaming supply, demand and ratio per 10-minute window and cell, in append mode.
 
@@ -111,7 +119,7 @@ def supply_demand_windows(
     of their arrival time.
     """
     rows = _flow_rows(driver_messages, lateness_ms).unionByName(_request_rows(request_messages, lateness_ms))
-    rows = _counted(rows, clock, max_device_lead)
+    rows = _counted(rows, [driver_messages, request_messages], clock, arrival_skew)
     agg = rows.groupBy("deadline", "window_start", "cell_key").agg(
         F.count(F.when(F.col("side") == 0, 1)).alias("supply"),
         F.count(F.when(F.col("side") == 1, 1)).alias("demand"),
