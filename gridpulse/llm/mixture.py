@@ -122,5 +122,6 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", **how) -> DataFrame:
     counts = written(mixed_counts(docs, id_col=id_col, **how).where("copies > 0").select(F.col(id_col).alias("k"), "copies"), "copies")
     once = counts.groupBy("k").agg(F.max("copies").alias("copies"))
     copies = F.explode(F.sequence(F.lit(1), once["copies"].cast("int")))
-    taken = docs.join(once, docs[id_col].eqNullSafe(once["k"]))
+    # Nearly every document has a count, so this side grows with the corpus and is never one to broadcast.
+    taken = docs.join(once.hint("merge"), docs[id_col].eqNullSafe(once["k"]))
     return taken.select(*(docs[c] for c in docs.columns), copies.alias("_copy")).drop("_copy")
