@@ -15,6 +15,7 @@ Footer: the two tables' offsets (uint64 each). All numbers are little-endian.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from uuid import uuid4
@@ -36,8 +37,11 @@ FITTING = 0.9
 CHUNK = BLOCK * 2048
 #: Words whose ids a worker remembers, in each of two generations.
 REMEMBERED = 150_000
+#: Small letters of one code point in every Unicode form that composes them.
+LETTERS = r"[a-z\u00df-\u00f6\u00f8-\u00ff]"
+_PLAIN = re.compile(f"{LETTERS}+")
 #: Where a word ends and a single full stop or comma follows.
-_STOP = re.compile(r"(?<=[a-z\u00df-\u00f6\u00f8-\u00ff])(?=[.,](?: |$))")
+_STOP = re.compile(rf"(?<={LETTERS})(?=[.,](?: |$))")
 
 
 def pack_blocks(ids: np.ndarray) -> list[bytes]:
@@ -144,40 +148,52 @@ def read_file(path: str) -> Iterator[tuple[int | None, np.ndarray]]:
             part, have = [joined[n:]], have - n
 
 
-class WordEncoder:
-    """Encodes texts word by word, for tokenizers that lower-case and never join letters with white space or stops.
+class WordEncoder(dict):
+    """Encodes texts word by word, for tokenizers that lower-case, keep letters together and never join them with white space or stops.
 
-    Most words of a text came up before, and a dictionary is faster than the
-    tokenizer. It keeps two generations of words, so its size is bounded. To meet
-    more words again, texts are lower-cased and stops cut off first, unless that
-    could matter: a capital sigma's small form depends on what follows, and
-    special tokens are spelled in lower case only.
+    Most words of a text came up before, and a dictionary, this object itself, is
+    faster than the tokenizer. It keeps two generations of words, so its size is
+    bounded. To meet more words again, texts are lower-cased and stops cut off
+    first, unless that could matter: a capital sigma's small form depends on what
+    follows, and special tokens are spelled in lower case only. New words of plain
+    letters go straight to the tokenizer's model, as there is nothing to normalise
+    or split.
     """
 
     def __init__(self, path: str, end: int) -> None:
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.end = np.array([end], "<u4").tobytes()
-        self.young: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        letters = filter(_PLAIN.fullmatch, map(chr, range(256)))
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = {ord(c): "".join(piece for piece, _ in split(c)) for c in letters}
+        self.end = struct.pack("<I", end)
         self.old: dict[str, bytes] = {}
 
+    def __missing__(self, word: str) -> bytes:
+        """The ids of a word that this generation has not met, as little-endian uint32."""
+        found = self.old.get(word)
+        if found is None:
+            if _PLAIN.fullmatch(word):
+                ids = [t.id for t in self.model.tokenize(word if word.isascii() else word.translate(self.spelling))]
+            else:
+                ids = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = found
+        return found
+
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, with the end id."""
         for text in texts:
             text = text.replace("\n", " ")
             if "\u03a3" not in text and "<|" not in text:
                 text = _STOP.sub(" ", text.lower())
-            words = text.split(" ")
-            young, old = self.young, self.old
-            fresh = [w for w in set(words) if w not in young]
-            new = [w for w in fresh if w not in old]
-            young.update((w, old[w]) for w in fresh if w in old)
-            for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                young[w] = np.array(e.ids, "<u4").tobytes()
-            yield np.frombuffer(b"".join(map(young.__getitem__, words)) + self.end, "<u4")
-            if len(young) > REMEMBERED:
-                self.young, self.old = {}, young
+            yield np.frombuffer(b"".join(map(self.__getitem__, text.split(" "))) + self.end, "<u4")
+            if len(self) > REMEMBERED:
+                self.old = dict(self)
+                self.clear()
 
 
 _encoders: dict[tuple[str, int], WordEncoder] = {}
@@ -196,7 +212,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = (tokenizer, end)
-        encoder = _encoders.get(key) or _encoders.setdefault(key, WordEncoder(*key))
+        if key not in _encoders:
+            _encoders[key] = WordEncoder(*key)
+        encoder = _encoders[key]
         first = next(batches, None)
         if first is None:
             return
