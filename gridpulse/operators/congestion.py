@@ -149,6 +149,17 @@ def trip_endpoint_cell_counts(clean: DataFrame) -> DataFrame:
     return agg.select(key_to_code("cell_key").alias("cell"), "n_pickups", "n_dropoffs")
 
 
+def trip_origin_destination(clean: DataFrame) -> DataFrame:
+    """Clean trips and their mean duration from each pickup cell to each dropoff cell."""
+    from gridpulse.functions.geohash import grid_key
+
+    pairs = clean.select(
+        grid_key("pu_lon", "pu_lat").alias("p"), grid_key("do_lon", "do_lat").alias("q"), (F.col("dropoff_time") - F.col("pickup_time")).alias("s")
+    )
+    agg = pairs.groupBy("p", "q").agg(F.count(F.lit(1)).alias("n_trips"), F.avg("s").alias("mean_duration"))
+    return agg.select(key_to_code("p").alias("pickup_cell"), key_to_code("q").alias("dropoff_cell"), "n_trips", "mean_duration")
+
+
 def route_cover_gap(clean: DataFrame) -> DataFrame:
     """How far the sampled cover is from the exact one, over clean trips that moved."""
     from gridpulse.operators.routes import with_route

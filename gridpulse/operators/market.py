@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpulse.functions.geohash import bits_to_key, code_to_bits, grid_key, key_to_code, legacy_bounds, true_bounds
+from gridpulse.functions.geohash import SIDE, bits_to_key, code_to_bits, grid_key, key_ix, key_iy, key_to_code, legacy_bounds, true_bounds
 from gridpulse.functions.time import MINUTE_MS, bucket_start, has_window, ms_bucket_start
 from gridpulse.operators.messages import KAFKA_COLUMNS, floor_div, parsed_pings, parsed_requests
 
@@ -93,6 +93,27 @@ def flow_index_by(rates: DataFrame, by: list[str]) -> DataFrame:
     return agg.withColumn("flow_index", F.col("n_drivers") / F.col("sum_rate"))
 
 
+def nearby_supply(ratios: DataFrame, by: list[str]) -> DataFrame:
+    """Cells short of drivers with the supply and demand of the up to eight cells around them.
+
+    Each cell hands its counts to its neighbours, which sum them: one shuffle of
+    small rows instead of a join. ``area_ratio`` is over the cell and its
+    neighbours; ``is_local`` tells that these together have enough drivers.
+    """
+    offsets = F.explode(F.array(*(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x in (-1, 0, 1) for y in (-1, 0, 1))))
+    x, y = key_ix("cell_key") + F.col("o.x"), key_iy("cell_key") + F.col("o.y")
+    own = (F.col("o.x") == 0) & (F.col("o.y") == 0)
+    given = ratios.select("*", offsets.alias("o")).filter(x.between(0, SIDE - 1) & y.between(0, SIDE - 1))
+    given = given.select(*by, (x * SIDE + y).alias("cell_key"), own.alias("own"), "supply", "demand")
+    agg = given.groupBy(*by, "cell_key").agg(
+        *(F.sum(F.when(F.col("own"), F.col(c))).alias(c) for c in ("supply", "demand")),
+        *(F.coalesce(F.sum(F.when(~F.col("own"), F.col(c))), F.lit(0)).alias(f"nearby_{c}") for c in ("supply", "demand")),
+    )
+    supply, demand = F.col("supply") + F.col("nearby_supply"), F.col("demand") + F.col("nearby_demand")
+    short = agg.filter((F.col("demand") > 0) & (ratio_value(F.col("supply"), F.col("demand")) < 1))
+    return short.withColumn("area_ratio", supply / demand).withColumn("is_local", supply >= demand)
+
+
 def live_opacity(value: Column) -> Column:
     """Darker where the live value is lower: 0.01 above 1, 0.99 at 0, else 1 - value."""
     return F.when(value > 1, F.lit(0.01)).when(value == 0, F.lit(0.99)).otherwise(F.lit(1.0) - value)
@@ -163,6 +184,7 @@ __all__ = [
     "driver_minute_pings_by",
     "driver_cell_rate_by",
     "flow_index_by",
+    "nearby_supply",
     "live_opacity",
     "cell_rectangles",
     "with_bounds",

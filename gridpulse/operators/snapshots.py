@@ -130,6 +130,20 @@ def snapshot_latest_per_kind(lines: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def live_layer_staleness(lines: DataFrame, commits: DataFrame) -> DataFrame:
+    """How far each root's and kind's current snapshot is behind the latest batch of any directory, in ms.
+
+    Both are null where no snapshot is complete yet.
+    """
+    seen = lines.select("snapshot_dir", F.lit(None).cast("timestamp").alias("committed_at"))
+    dirs = seen.unionByName(commits.select("snapshot_dir", "committed_at")).groupBy("snapshot_dir").agg(F.min("committed_at").alias("done"))
+    parsed = dirs.select("done", *parse_dir()).filter(F.col("root").isNotNull())
+    current = F.max(F.when(F.col("done").isNotNull(), F.struct("done", "batch_ms")))
+    kinds = parsed.groupBy("root", "kind").agg(current["batch_ms"].alias("batch_ms"), F.max("batch_ms").alias("last_ms"))
+    latest = F.max("last_ms").over(Window.partitionBy())  # one row per root and kind
+    return kinds.select("root", "kind", "batch_ms", latest.alias("latest_batch_ms"), (latest - F.col("batch_ms")).alias("age_ms"))
+
+
 def snapshot_incomplete_dirs(lines: DataFrame, commits: DataFrame) -> DataFrame:
     per_dir = lines.groupBy("snapshot_dir").agg(F.count(F.lit(1)).alias("n_lines"))
     open_dirs = per_dir.join(commits.select("snapshot_dir").distinct(), "snapshot_dir", "left_anti")

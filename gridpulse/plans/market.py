@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridpulse.functions.time import bucket_start, has_window, ms_bucket_start
 from gridpulse.operators import congestion as cg
 from gridpulse.operators import market as mk
+from gridpulse.operators import movement as mv
 from gridpulse.operators.routes import trip_cell_keys
 from gridpulse.operators.messages import floor_div, ping_message_parse, request_message_parse
 from gridpulse.functions.geohash import grid_key
@@ -105,6 +106,20 @@ def shortage_cells(spark: SparkSession, folder: str) -> DataFrame:
     return r.withColumn("shortfall", F.col("demand") - F.col("supply"))
 
 
+def shortage_nearby_supply(spark: SparkSession, folder: str) -> DataFrame:
+    return mk.spell(mk.nearby_supply(_ratio(spark, folder), BATCH))
+
+
+def cell_speed_from_pings(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean speed of the drivers in each cell and 10-minute window of device time."""
+    return mk.spell(mv.cell_speed(mv.driver_steps(_flow_pings(spark, folder))))
+
+
+def driver_cell_dwell(spark: SparkSession, folder: str) -> DataFrame:
+    """How long drivers stay in each cell, by the 10-minute window in which they came."""
+    return mk.spell(mv.cell_dwell(mv.driver_steps(_flow_pings(spark, folder))))
+
+
 def shortage_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     short = (F.col("demand") > 0) & (F.col("ratio") < 1)
     agg = _ratio(spark, folder).groupBy("cell_key").agg(
@@ -284,6 +299,55 @@ WITH {PINGS_CTE}, {REQUESTS_CTE}, {_RATIO_CTE}
 SELECT batch_start, {d.key_code('k')} AS cell, supply, demand, ratio, demand - supply AS shortfall
 FROM ratio_v WHERE demand > 0 AND ratio < 1"""
 
+SHORTAGE_NEARBY_SUPPLY_SQL = f"""
+WITH {PINGS_CTE}, {REQUESTS_CTE}, {_RATIO_CTE},
+placed AS (SELECT *, k >> 15 AS x, k & 32767 AS y FROM ratio_v),
+near AS (
+  SELECT s.batch_start, s.k, s.supply, s.demand, CAST(coalesce(sum(n.supply), 0) AS BIGINT) AS nearby_supply,
+         CAST(coalesce(sum(n.demand), 0) AS BIGINT) AS nearby_demand
+  FROM placed s LEFT JOIN placed n
+    ON n.batch_start = s.batch_start AND abs(n.x - s.x) <= 1 AND abs(n.y - s.y) <= 1 AND n.k <> s.k
+  WHERE s.demand > 0 AND s.ratio < 1 GROUP BY ALL)
+SELECT batch_start, {d.key_code('k')} AS cell, supply, demand, nearby_supply, nearby_demand,
+       (supply + nearby_supply) / (demand + nearby_demand) AS area_ratio,
+       supply + nearby_supply >= demand + nearby_demand AS is_local FROM near"""
+
+_STEPS_CTE = f"""
+usable AS (
+  SELECT driver_id, ts_ms, lon, lat, k FROM pings
+  WHERE for_flow AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 AND ts_ms BETWEEN 0 AND 253402300799999
+  QUALIFY row_number() OVER (PARTITION BY driver_id, ts_ms ORDER BY lon, lat) = 1),
+followed AS (
+  SELECT *, lead(ts_ms) OVER w - ts_ms AS gap, lead(k) OVER w AS next_k, lead(lon) OVER w AS lon2, lead(lat) OVER w AS lat2
+  FROM usable WINDOW w AS (PARTITION BY driver_id ORDER BY ts_ms)),
+measured AS (
+  SELECT *, 6371000 * 2 * asin(least(1, sqrt(pow(sin(radians(lat2 - lat) / 2), 2)
+              + cos(radians(lat)) * cos(radians(lat2)) * pow(sin(radians(lon2 - lon) / 2), 2)))) AS metres FROM followed),
+steps AS (SELECT *, coalesce(gap <= 60000 AND metres / (gap / 1000) <= 50, false) AS counts FROM measured)"""
+
+CELL_SPEED_FROM_PINGS_SQL = f"""
+WITH {PINGS_CTE}, {_STEPS_CTE},
+agg AS (
+  SELECT {d.ms_bucket10('ts_ms')} AS window_start, k, count(DISTINCT driver_id) AS n_drivers, count(*) AS n_steps,
+         sum(metres) / (sum(gap) / 1000) * 3.6 AS speed_kmh
+  FROM steps WHERE counts GROUP BY ALL)
+SELECT window_start, {d.key_code('k')} AS cell, n_drivers, n_steps, speed_kmh FROM agg"""
+
+DRIVER_CELL_DWELL_SQL = f"""
+WITH {PINGS_CTE}, {_STEPS_CTE},
+marked AS (
+  SELECT *, CASE WHEN lag(counts AND next_k = k) OVER w THEN 0 ELSE 1 END AS begins
+  FROM steps WINDOW w AS (PARTITION BY driver_id ORDER BY ts_ms)),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY driver_id ORDER BY ts_ms) AS visit FROM marked),
+visits AS (
+  SELECT driver_id, visit, k, min(ts_ms) AS first_ms, max(CASE WHEN counts AND next_k <> k THEN ts_ms + gap END) AS left_ms
+  FROM numbered GROUP BY ALL),
+agg AS (
+  SELECT {d.ms_bucket10('first_ms')} AS window_start, k, count(*) AS n_visits, count(left_ms) AS n_left,
+         avg((left_ms - first_ms) / 1000) AS mean_stay_s, max((left_ms - first_ms) / 1000) AS max_stay_s
+  FROM visits GROUP BY ALL)
+SELECT window_start, {d.key_code('k')} AS cell, n_visits, n_left, mean_stay_s, max_stay_s FROM agg"""
+
 SHORTAGE_WINDOW_COUNTS_SQL = f"""
 WITH {PINGS_CTE}, {REQUESTS_CTE}, {_RATIO_CTE},
 agg AS (

@@ -38,6 +38,10 @@ def snapshot_incomplete_dirs(spark: SparkSession, folder: str) -> DataFrame:
     return sn.snapshot_incomplete_dirs(lines(spark, folder), commits(spark, folder))
 
 
+def live_layer_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    return sn.live_layer_staleness(lines(spark, folder), commits(spark, folder))
+
+
 def snapshot_summary(spark: SparkSession, folder: str) -> DataFrame:
     return sn.snapshot_summary(lines(spark, folder), commits(spark, folder))
 
@@ -123,6 +127,15 @@ SELECT cur.root, cur.kind, cur.launch_ms, cur.batch_ms, {d.utc('cur.committed_at
        coalesce(n_valid, 0) AS n_valid, coalesce(n_bad, 0) AS n_bad
 FROM cur LEFT JOIN counts USING (snapshot_dir)"""
 
+LIVE_LAYER_STALENESS_SQL = f"""
+WITH {CURRENT_CTE},
+dirs AS (SELECT snapshot_dir FROM snapshot_lines UNION SELECT snapshot_dir FROM snapshot_commits),
+parsed AS (SELECT {_dir_cols()} FROM dirs),
+latest AS (SELECT max(batch_ms) AS latest_batch_ms FROM parsed)
+SELECT k.root, k.kind, cur.batch_ms, latest_batch_ms, latest_batch_ms - cur.batch_ms AS age_ms
+FROM (SELECT DISTINCT root, kind FROM parsed WHERE root IS NOT NULL) k CROSS JOIN latest
+LEFT JOIN cur ON cur.root = k.root AND cur.kind = k.kind"""
+
 SNAPSHOT_INCOMPLETE_DIRS_SQL = f"""
 WITH per_dir AS (SELECT snapshot_dir, count(*) AS n_lines FROM snapshot_lines GROUP BY snapshot_dir)
 SELECT snapshot_dir, {_dir_cols()}, n_lines FROM per_dir

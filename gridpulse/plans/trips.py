@@ -94,6 +94,10 @@ def trip_endpoint_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
     return cg.trip_endpoint_cell_counts(clean_trips(spark, folder))
 
 
+def trip_origin_destination(spark: SparkSession, folder: str) -> DataFrame:
+    return cg.trip_origin_destination(clean_trips(spark, folder))
+
+
 def route_cover_gap(spark: SparkSession, folder: str) -> DataFrame:
     return cg.route_cover_gap(clean_trips(spark, folder))
 
@@ -308,6 +312,12 @@ ends AS (SELECT {d.key('pu_lon', 'pu_lat')} AS k, 1 AS p, 0 AS q FROM clean
 agg AS (SELECT k, CAST(sum(p) AS BIGINT) AS n_pickups, CAST(sum(q) AS BIGINT) AS n_dropoffs FROM ends GROUP BY k)
 SELECT {d.key_code('k')} AS cell, n_pickups, n_dropoffs FROM agg"""
 
+TRIP_ORIGIN_DESTINATION_SQL = f"""
+WITH {NORMALIZED_CTE}, {clean_cte()},
+pairs AS (SELECT {d.key('pu_lon', 'pu_lat')} AS p, {d.key('do_lon', 'do_lat')} AS q, dropoff_time - pickup_time AS s FROM clean),
+agg AS (SELECT p, q, count(*) AS n_trips, avg(s) AS mean_duration FROM pairs GROUP BY p, q)
+SELECT {d.key_code('p')} AS pickup_cell, {d.key_code('q')} AS dropoff_cell, n_trips, mean_duration FROM agg"""
+
 ROUTE_COVER_GAP_SQL = f"""
 WITH {NORMALIZED_CTE}, {clean_cte()},
 moving AS (SELECT * FROM clean WHERE do_lon <> pu_lon OR do_lat <> pu_lat),

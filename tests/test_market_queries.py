@@ -20,7 +20,10 @@ CHECKED = [
     "cell_flow_index",
     "supply_demand_ratio",
     "shortage_cells",
+    "shortage_nearby_supply",
     "shortage_window_counts",
+    "cell_speed_from_pings",
+    "driver_cell_dwell",
     "driver_activity_summary",
     "late_ping_report",
     "malformed_message_counts",

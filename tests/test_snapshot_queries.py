@@ -15,6 +15,7 @@ CHECKED = [
     "snapshot_latest_per_kind",
     "snapshot_incomplete_dirs",
     "snapshot_summary",
+    "live_layer_staleness",
     "snapshot_cell_history",
     "live_heat_layer",
     "live_cell_state",

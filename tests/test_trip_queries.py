@@ -23,6 +23,7 @@ CHECKED = [
     "congestion_period_change",
     "peak_hour_per_cell",
     "trip_endpoint_cell_counts",
+    "trip_origin_destination",
     "route_cover_gap",
     "trip_heat_layer",
 ]
