@@ -32,6 +32,7 @@ from gridpulse.streaming.sources import (
     replay_messages,
     replay_table,
     send_heartbeat,
+    wall_clock,
 )
 
 REPLAY = {"availableNow": True}
@@ -123,13 +124,13 @@ def stream_supply_demand_windows(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out")
 
 
-def run_event_windows(spark: SparkSession, brokers: str, output: str, checkpoint: str, clock_dir: str) -> list[StreamingQuery]:
-    """Windowed supply/demand and flow index from live topics; ``clock_dir`` receives heartbeats."""
+def run_event_windows(spark: SparkSession, brokers: str, output: str, checkpoint: str) -> list[StreamingQuery]:
+    """Windowed supply/demand and flow index from live topics; windows close on time on quiet topics too."""
     trigger = {"processingTime": "1 minute"}
     d = kafka_messages(spark, brokers, DRIVER_TOPICS)
     r = kafka_messages(spark, brokers, REQUEST_TOPIC)
-    ratio = windows.supply_demand_windows(d, r, heartbeats(spark, clock_dir))
-    flow = windows.flow_index_windows(d, heartbeats(spark, clock_dir))
+    ratio = windows.supply_demand_windows(d, r, wall_clock(spark))
+    flow = windows.flow_index_windows(d, wall_clock(spark))
     return [
         windows.start_append(ratio, f"{output}/supply_demand", f"{checkpoint}/supply_demand", trigger),
         windows.start_append(flow, f"{output}/flow_index", f"{checkpoint}/flow_index", trigger),
@@ -139,28 +140,37 @@ def run_event_windows(spark: SparkSession, brokers: str, output: str, checkpoint
 
 # ---------------------------------------------------------- arrival batches
 
-def stream_batch_snapshots_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = fresh_dir(spark, "stream_batch_snapshots_job")
+def _replayed_snapshots(spark: SparkSession, folder: str, name: str) -> str:
+    """Run the snapshot job over both message tables and return its output folder."""
+    root = fresh_dir(spark, name)
     clock_dir = f"{root}/clock"
 
     def start():
-        return snapshots.start_snapshot_job(
-            spark, _drivers(spark, folder), _requests(spark, folder), f"{root}/out", f"{root}/checkpoint",
-            heartbeats(spark, clock_dir), REPLAY,
-        )
+        d, r = _drivers(spark, folder), _requests(spark, folder)
+        return [snapshots.start_snapshot_job(spark, d, r, f"{root}/out", f"{root}/checkpoint", heartbeats(spark, clock_dir), REPLAY)]
 
     replay_to_end(start, clock_dir)
-    return snapshots.read_snapshot_metrics(spark, f"{root}/out")
+    return f"{root}/out"
+
+
+def stream_batch_snapshots_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Supply/demand ratio and flow index per arrival batch and cell, as the snapshot job wrote them."""
+    return snapshots.read_snapshot_metrics(spark, _replayed_snapshots(spark, folder, "stream_batch_snapshots_job"))
+
+
+def live_batch_completions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which batches the snapshot job completed, quiet ones included, with their messages and cells."""
+    return snapshots.read_completions(spark, _replayed_snapshots(spark, folder, "live_batch_completions_job"))
 
 
 def run_stream_batch_snapshots(
     spark: SparkSession, brokers: str, driver_topics: str, output: str, checkpoint: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """The live snapshot job: subscribe to the driver topics and ``order``, write snapshots under ``output``."""
     checkpoint = checkpoint or f"{work_root(spark)}/stream_batch_snapshots"
     d = kafka_messages(spark, brokers, driver_topics)
     r = kafka_messages(spark, brokers, REQUEST_TOPIC)
-    return snapshots.start_snapshot_job(spark, d, r, output, checkpoint, heartbeats(spark, f"{checkpoint}/clock"))
+    return snapshots.start_snapshot_job(spark, d, r, output, checkpoint, wall_clock(spark))
 
 
 def processing_time_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,6 +285,17 @@ STREAM_BATCH_SNAPSHOTS_JOB_SQL = f"""
 WITH {mq.BATCH_METRICS_CTE}
 SELECT batch_start, kind, cell, value FROM metrics"""
 
+LIVE_BATCH_COMPLETIONS_JOB_SQL = f"""
+WITH {mq.BATCH_METRICS_CTE},
+arrived AS (SELECT time_bucket(INTERVAL 10 MINUTE, {d.utc('kafka_ts')}) AS b FROM driver_ping_messages
+            UNION ALL SELECT time_bucket(INTERVAL 10 MINUTE, {d.utc('kafka_ts')}) FROM ride_request_messages),
+steps AS (SELECT unnest(generate_series(min(b), max(b), INTERVAL 10 MINUTE)) AS b FROM arrived),
+msgs AS (SELECT b, count(*) AS n FROM arrived GROUP BY b),
+cells_of AS (SELECT batch_start, kind, count(*) AS n FROM metrics GROUP BY ALL)
+SELECT s.b AS batch_start, k.kind, coalesce(m.n, 0) AS n_messages, coalesce(c.n, 0) AS n_cells
+FROM steps s CROSS JOIN (VALUES ('ratio'), ('congestion')) k(kind)
+LEFT JOIN msgs m ON m.b = s.b LEFT JOIN cells_of c ON c.batch_start = s.b AND c.kind = k.kind"""
+
 LIVE_HEAT_REFRESH_JOB_SQL = f"""
 WITH {sq.COMPLETE_CELLS_CTE},
 cur_dir AS (

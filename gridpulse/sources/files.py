@@ -59,32 +59,22 @@ def read_string(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def publish_partitions(spark: SparkSession, staging: str, column: str, target_of) -> list[str]:
-    """Move each ``<staging>/<column>=<v>`` folder of a partitioned write to ``target_of(v)``.
-
-    One partitioned write plus one rename per folder replaces a separate
-    write job per folder. A target that already exists is an earlier attempt
-    of the same output, which the move replaces. ``staging`` must be a folder
-    the caller wrote in this run; it is removed once emptied. Returns the
-    targets in the order moved.
+def publish_files(spark: SparkSession, staging: str, targets: dict[str, str]) -> None:
+    """Move the one data file of each folder of a partitioned write to its target path.
+
+    ``targets`` maps folders below ``staging`` to files; folders that were not
+    written are passed over. A target that exists is an earlier attempt's file
+    with the same lines and stays. ``staging`` must be a folder that the caller
+    wrote in this run; it is removed at the end.
     """
     fs, root = _fs_path(spark, staging)
-    jvm = spark.sparkContext._jvm
-    moved = []
-    if not fs.exists(root):
-        return moved
-    prefix = f"{column}="
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(prefix)):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for folder, target in targets.items():
+        source, dst = path(root, folder), path(target)
+        if not fs.exists(source) or fs.exists(dst):
             continue
-        target = target_of(name[len(prefix):])
-        dst = jvm.org.apache.hadoop.fs.Path(target)
-        if fs.exists(dst):
-            fs.delete(dst, True)
+        files = [f.getPath() for f in fs.listStatus(source) if f.getPath().getName().startswith("part-")]
         fs.mkdirs(dst.getParent())
-        if not fs.rename(status.getPath(), dst):
-            raise OSError(f"could not move {status.getPath()} to {target}")
-        moved.append(target)
+        if len(files) != 1 or not fs.rename(files[0], dst):
+            raise OSError(f"could not move the file of {source} to {target}")
     fs.delete(root, True)
-    return moved

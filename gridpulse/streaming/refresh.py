@@ -93,7 +93,9 @@ def heat_refresh_writer(spark: SparkSession, lines_of: LinesOf, layer_out: str,
         best = done.groupBy("root", "kind").agg(F.max_by(F.struct(*done.columns), order).alias("b")).select("b.*")
         best = best.select(*done.columns)
         prev = read_version(spark, f"{state}/current", CURRENT_SCHEMA, before=epoch)
-        changed = best.join(prev.select("root", "kind", "snapshot_dir"), ["root", "kind", "snapshot_dir"], "left_anti")
+        # A snapshot committed again was written again, with messages that came late.
+        same = prev.join(batch.select("snapshot_dir"), "snapshot_dir", "left_anti")
+        changed = best.join(same.select("root", "kind", "snapshot_dir"), ["root", "kind", "snapshot_dir"], "left_anti")
         changed = changed.persist()
         try:
             if not changed.isEmpty():

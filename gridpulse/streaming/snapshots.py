@@ -3,16 +3,14 @@
 Each 10-minute arrival batch (``kafka_ts`` floored) gets, per kind, a
 directory ``<out>/<kind>/<launch_ms>-<batch_ms>`` of ``(cell,value)`` lines,
 where ``batch_ms`` is the batch's end. Kind ``ratio`` holds supply over
-demand and kind ``congestion`` the flow index. A batch is emitted once its
-state is final (the watermark on arrival time has passed it); writing a
-snapshot directory overwrites it, so a retried micro-batch replaces its
-snapshots instead of duplicating them, and a commit row per snapshot is
-appended to ``<out>/_commits`` for consumers that react to completions.
-Malformed messages are counted per batch in ``<out>/_malformed``.
-
-Heartbeat rows are removed only by filters on aggregated counts, never on a
-grouping key: Catalyst pushes grouping-key filters below the watermark,
-which would hide the heartbeats from it and leave the last batches open.
+demand and kind ``congestion`` the flow index.
+
+One stream reads each topic once and adds every micro-batch's counts per
+batch, cell, driver and minute to ``<out>/_counts``. A batch completes once the
+clock has passed its end by ``GRACE_MS``, also when nothing arrived in it. A message
+that comes later still is counted too: its batch's snapshot gets a newer file
+with all its cells, and another commit row. So no message is lost, however far a topic lags,
+and no state has to be kept in memory. A retried micro-batch replaces its own counts.
 """
 
 from __future__ import annotations
@@ -20,23 +18,30 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridpulse.functions.time import MINUTE_MS, bucket_start
-from gridpulse.operators.market import ping_cells, ratio_value, spell
-from gridpulse.operators.messages import floor_div, parsed_pings, parsed_requests, ping_message_parse, request_message_parse
 from gridpulse.functions.geohash import grid_key
-from gridpulse.operators.snapshots import classify_lines
-from gridpulse.sources.files import publish_partitions, read_string, write_string
+from gridpulse.functions.time import MINUTE_MS, bucket_start
+from gridpulse.operators.market import driver_cell_rate_by, flow_index_by, ratio_value, spell
+from gridpulse.operators.messages import floor_div, parsed_pings, parsed_requests
+from gridpulse.operators.snapshots import parse_dir
+from gridpulse.sources.files import ensure_folder, path_exists, publish_files, read_string, write_string
+from gridpulse.streaming.refresh import COMMIT_SCHEMA, latest_cells, read_version, write_version
+from gridpulse.streaming.sources import END_OF_INPUT
 
 BATCH_MS = 600_000
 KINDS = ("ratio", "congestion")
-#: How far the newest batch seen must be ahead before a batch closes. A topic or partition that lags behind
-#: the others by up to ten minutes less than this loses no message.
-GRACE = "30 minutes"
+#: How long after its end a batch completes. Messages read later cost a second write of the snapshot.
+GRACE_MS = 120_000
+COUNT_KEYS = ["batch_ms", "topic", "side", "status", "cell_key", "driver_id", "minute"]
+COUNTS_SCHEMA = (
+    "topic string, side int, status string, cell_key bigint, driver_id int, minute bigint, n bigint, batch_ms bigint, epoch bigint"
+)
+PROGRESS_SCHEMA = "clock_ms bigint, first_ms bigint, last_ms bigint, next_ms bigint"
 
 
 def launch_time(spark: SparkSession, checkpoint: str) -> int:
@@ -54,107 +59,114 @@ def launch_time(spark: SparkSession, checkpoint: str) -> int:
 
 
 def _arrival_rows(driver_messages: DataFrame, request_messages: DataFrame) -> DataFrame:
-    p = ping_cells(ping_message_parse(driver_messages)).select(
+    """Every message of both sides with its status; malformed ones have no cell, and only pings for the flow index a driver."""
+    ok = F.col("status") == "ok"
+    cell = F.when(F.col("status") != "malformed", grid_key("lon", "lat")).alias("cell_key")
+    p = parsed_pings(driver_messages).select(
+        "topic",
         "kafka_ts",
-        "cell_key",
-        "driver_id",
-        floor_div(F.col("ts_ms"), MINUTE_MS).alias("minute"),
         F.lit(0).alias("side"),
-        "for_flow",
-    )
-    r = request_message_parse(request_messages).select(
-        "kafka_ts",
-        grid_key("lon", "lat").alias("cell_key"),
-        F.lit(None).cast("int").alias("driver_id"),
-        F.lit(None).cast("long").alias("minute"),
-        F.lit(1).alias("side"),
-        F.lit(False).alias("for_flow"),
-    )
-    return p.unionByName(r).withColumn("batch_start", bucket_start("kafka_ts")).withColumn("beat", F.lit(False))
-
-
-def _with_clock(rows: DataFrame, clock: DataFrame | None, delay: str) -> DataFrame:
-    if clock is not None:
-        t = F.col("heartbeat_ts")
-        beats = clock.select(
-            t.alias("kafka_ts"),
-            F.lit(None).cast("long").alias("cell_key"),
-            F.lit(None).cast("int").alias("driver_id"),
-            F.lit(None).cast("long").alias("minute"),
-            F.lit(-1).alias("side"),
-            F.lit(False).alias("for_flow"),
-            t.alias("batch_start"),
-            F.lit(True).alias("beat"),
-        )
-        rows = rows.unionByName(beats)
-    return rows.withWatermark("batch_start", delay)
-
-
-def ratio_batches(driver_messages, request_messages, clock=None, delay: str = GRACE) -> DataFrame:
-    rows = _with_clock(_arrival_rows(driver_messages, request_messages), clock, delay)
-    agg = rows.groupBy("batch_start", "cell_key").agg(
-        F.count(F.when(F.col("side") == 0, 1)).alias("supply"), F.count(F.when(F.col("side") == 1, 1)).alias("demand")
+        "status",
+        cell,
+        F.when(ok, F.col("driver_id")).alias("driver_id"),
+        F.when(ok, floor_div(F.col("ts_ms"), MINUTE_MS)).alias("minute"),
     )
-    agg = agg.filter((F.col("supply") + F.col("demand")) > 0)
-    return agg.select("batch_start", "cell_key", ratio_value(F.col("supply"), F.col("demand")).alias("value"))
+    r = parsed_requests(request_messages).select("topic", "kafka_ts", F.lit(1).alias("side"), "status", cell)
+    return p.unionByName(r, allowMissingColumns=True)
 
 
-def flow_batches(driver_messages, request_messages, clock=None, delay: str = GRACE) -> DataFrame:
-    rows = _with_clock(_arrival_rows(driver_messages, request_messages), clock, delay)
-    rows = rows.filter(F.col("beat") | F.col("for_flow"))
-    minutes = rows.groupBy("batch_start", "cell_key", "driver_id", "minute").agg(F.count(F.when(~F.col("beat"), 1)).alias("n"))
-    drivers = minutes.filter(F.col("n") > 0).groupBy("batch_start", "cell_key", "driver_id").agg(
-        F.count(F.lit(1)).alias("n_minutes"), F.sum("n").alias("n_pings")
-    )
-    cells = drivers.groupBy("batch_start", "cell_key").agg(
-        F.count(F.lit(1)).alias("n_drivers"), F.sum(F.col("n_pings") / F.col("n_minutes")).alias("sum_rate")
-    )
-    return cells.select("batch_start", "cell_key", (F.col("n_drivers") / F.col("sum_rate")).alias("value"))
+def _metrics(counts: DataFrame, by: list[str]) -> DataFrame:
+    """Both kinds of value per cell, from counts ``n`` per cell, driver and minute."""
+    usable = counts.filter(F.col("cell_key").isNotNull())
+    side = [F.coalesce(F.sum(F.when(F.col("side") == i, F.col("n"))), F.lit(0)) for i in (0, 1)]
+    ratio = usable.groupBy(*by, "cell_key").agg(side[0].alias("supply"), side[1].alias("demand"))
+    ratio = ratio.select(*by, "cell_key", F.lit("ratio").alias("kind"), ratio_value(F.col("supply"), F.col("demand")).alias("value"))
+    pings = usable.filter((F.col("side") == 0) & (F.col("status") == "ok"))
+    minutes = pings.groupBy(*by, "cell_key", "driver_id", "minute").agg(F.sum("n").alias("n_pings"))
+    flow = flow_index_by(driver_cell_rate_by(minutes, by), by)
+    return ratio.unionByName(flow.select(*by, "cell_key", F.lit("congestion").alias("kind"), F.col("flow_index").alias("value")))
 
 
-def malformed_batches(driver_messages, request_messages, clock=None, delay: str = GRACE) -> DataFrame:
-    d = parsed_pings(driver_messages).select("topic", "kafka_ts", "status")
-    r = parsed_requests(request_messages).select("topic", "kafka_ts", "status")
-    rows = d.unionByName(r).withColumn("batch_start", bucket_start("kafka_ts"))
-    if clock is not None:
-        t = F.col("heartbeat_ts")
-        rows = rows.unionByName(
-            clock.select(F.lit(None).cast("string").alias("topic"), t.alias("kafka_ts"), F.lit("beat").alias("status"), t.alias("batch_start"))
-        )
-    rows = rows.withWatermark("batch_start", delay)
-    agg = rows.groupBy("topic", "batch_start").agg(
-        F.count(F.when(F.col("status") != "beat", 1)).alias("n_messages"),
-        F.count(F.when(F.col("status") == "malformed", 1)).alias("n_malformed"),
-        F.count(F.when(F.col("status") == "coords_only", 1)).alias("n_supply_only"),
-    )
-    return agg.filter(F.col("n_messages") > 0)
+def _lines(metrics: DataFrame, *keys: str) -> DataFrame:
+    line = F.concat(F.lit("("), "cell", F.lit(","), F.col("value").cast("string"), F.lit(")"))
+    return spell(metrics).select(*keys, line.alias("line"))
 
 
 def snapshot_dir(out: str, kind: str, launch_ms: int, batch_ms: int) -> str:
     return f"{out.rstrip('/')}/{kind}/{launch_ms}-{batch_ms}"
 
 
-def snapshot_writer(out: str, kind: str, launch_ms: int) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing each finished batch as one snapshot directory.
+def due_batches(seen: list[int], clock_ms: int, before: tuple | None) -> tuple[list[int], tuple]:
+    """The starts of the batches to write now, and the progress to keep.
 
-    All batches a micro-batch closes are written by one partitioned write
-    (one file per batch, as a snapshot holds at most one line per grid cell),
-    then each batch folder is moved to its snapshot directory.
+    ``seen`` are the batches that got messages and ``before`` the progress so
+    far: clock, first and last batch with messages, next batch to complete.
+    Due are all batches whose time is over by now, quiet ones included, and
+    completed ones that got another message. The end of a replay
+    completes batches up to the last message only.
     """
+    clock, first, last, following = before or (0, None, None, None)
+    clock = max(clock, clock_ms)
+    again = []
+    if seen:
+        lowest = min(seen)
+        if first is None:
+            first = following = lowest
+        again = [b for b in seen if b < following]
+        again += range(lowest, first, BATCH_MS)
+        first, last = min(first, lowest), max(seen) if last is None else max(last, *seen)
+    if first is None:
+        return [], (clock, None, None, None)
+    over = (clock - GRACE_MS) // BATCH_MS * BATCH_MS
+    if clock >= END_OF_INPUT.timestamp() * 1000:
+        over = last + BATCH_MS
+    new = range(following, over, BATCH_MS)
+    return sorted({*again, *new}), (clock, first, last, max(following, over))
+
+
+def snapshot_writer(out: str, launch_ms: int) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function adding a micro-batch to the counts and writing the snapshots that are due."""
     root = out.rstrip("/")
 
     def write(batch: DataFrame, epoch: int) -> None:
-        spelled = spell(batch).select(
-            (F.unix_millis("batch_start") + F.lit(BATCH_MS)).alias("batch_ms"),
-            F.concat(F.lit("("), "cell", F.lit(","), F.col("value").cast("string"), F.lit(")")).alias("line"),
-        )
-        staging = f"{root}/_staging/{kind}/epoch={epoch}"
-        spelled.repartition("batch_ms").write.mode("overwrite").partitionBy("batch_ms").text(staging)
         spark = batch.sparkSession
-        written = publish_partitions(spark, staging, "batch_ms", lambda v: snapshot_dir(out, kind, launch_ms, int(v)))
-        if written:
+        start = F.unix_millis(bucket_start("kafka_ts")).alias("batch_ms")
+        counts = batch.select(start, "*").groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("n"), F.max("kafka_ts").alias("newest"))
+        counts = counts.persist()
+        try:
+            messages = counts.filter("side >= 0").drop("newest").withColumn("epoch", F.lit(epoch).cast("long"))
+            messages.hint("rebalance", "batch_ms").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "batch_ms", "epoch"
+            ).parquet(f"{root}/_counts")
+            # One number per ten minutes of messages read.
+            seen, clock = counts.agg(
+                F.collect_set(F.when(F.col("side") >= 0, F.col("batch_ms"))), F.coalesce(F.max(F.unix_millis("newest")), F.lit(0))
+            ).first()
+        finally:
+            counts.unpersist()
+        before = read_version(spark, f"{root}/_progress", PROGRESS_SCHEMA, before=epoch).first()
+        due, progress = due_batches(seen, clock, before and tuple(before))
+        if due:
+            publish(spark, due, epoch)
+        write_version(spark.createDataFrame([progress], PROGRESS_SCHEMA).coalesce(1), f"{root}/_progress", epoch)
+
+    def publish(spark: SparkSession, due: list[int], epoch: int) -> None:
+        def target(kind: str, start: int) -> str:
+            return f"{snapshot_dir(out, kind, launch_ms, start + BATCH_MS)}/part-{epoch:010d}"
+
+        paths = [p for b in due if path_exists(spark, p := f"{root}/_counts/batch_ms={b}")]
+        if paths:
+            counts = spark.read.schema(COUNTS_SCHEMA).option("basePath", f"{root}/_counts").parquet(*paths)
+            staging = f"{root}/_staging/{uuid4().hex}"
+            lines = _lines(_metrics(counts, ["batch_ms"]), "kind", "batch_ms")
+            lines.repartition("kind", "batch_ms").write.partitionBy("kind", "batch_ms").text(staging)
+            publish_files(spark, staging, {f"kind={k}/batch_ms={b}": target(k, b) for k in KINDS for b in due})
+        for kind in KINDS:
+            for start in due:
+                if not path_exists(spark, target(kind, start)):
+                    write_string(spark, target(kind, start), "")
             now = dt.datetime.now(dt.timezone.utc)
-            commits = spark.createDataFrame([(d, now) for d in written], "snapshot_dir string, committed_at timestamp")
+            commits = spark.createDataFrame([(snapshot_dir(out, kind, launch_ms, b + BATCH_MS), now) for b in due], COMMIT_SCHEMA)
             commits.coalesce(1).write.mode("overwrite").parquet(f"{root}/_commits/kind={kind}/epoch={epoch}")
 
     return write
@@ -168,37 +180,25 @@ def start_snapshot_job(
     checkpoint: str,
     clock: DataFrame | None = None,
     trigger: dict | None = None,
-    delay: str = GRACE,
-) -> list[StreamingQuery]:
-    """Start the ratio, flow-index and malformed-count streams; returns their queries."""
-    trigger = trigger or {"processingTime": "1 minute"}
-    launch_ms = launch_time(spark, checkpoint)
-    queries = []
-    for kind, build in (("ratio", ratio_batches), ("congestion", flow_batches)):
-        df = build(driver_messages, request_messages, clock, delay)
-        queries.append(
-            df.writeStream.outputMode("append")
-            .foreachBatch(snapshot_writer(output, kind, launch_ms))
-            .option("checkpointLocation", f"{checkpoint}/{kind}")
-            .trigger(**trigger)
-            .start()
-        )
-    bad = malformed_batches(driver_messages, request_messages, clock, delay)
-    queries.append(
-        bad.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{output.rstrip('/')}/_malformed")
-        .option("checkpointLocation", f"{checkpoint}/malformed")
-        .trigger(**trigger)
+) -> StreamingQuery:
+    """Start the stream that writes both kinds of snapshot. Without a clock, only messages complete batches."""
+    rows = _arrival_rows(driver_messages, request_messages)
+    if clock is not None:
+        beats = clock.select(F.col("heartbeat_ts").alias("kafka_ts"), F.lit(-1).alias("side"))
+        rows = rows.unionByName(beats, allowMissingColumns=True)
+    for kind in KINDS:
+        ensure_folder(spark, f"{output.rstrip('/')}/{kind}")
+    return (
+        rows.writeStream.foreachBatch(snapshot_writer(output, launch_time(spark, checkpoint)))
+        .option("checkpointLocation", f"{checkpoint}/snapshots")
+        .trigger(**(trigger or {"processingTime": "1 minute"}))
         .start()
     )
-    return queries
 
 
 def read_snapshot_lines(spark: SparkSession, out: str) -> DataFrame:
     """Snapshot text under ``out`` as (snapshot_dir, part_file, line_no, line); line numbers are not kept."""
-    paths = [f"{out.rstrip('/')}/{kind}/*" for kind in KINDS]
-    text = spark.read.text(paths)
+    text = spark.read.option("recursiveFileLookup", True).text([f"{out.rstrip('/')}/{kind}" for kind in KINDS])
     file = F.input_file_name()
     return text.select(
         F.regexp_extract(file, r"^(.*)/[^/]+$", 1).alias("snapshot_dir"),
@@ -208,14 +208,39 @@ def read_snapshot_lines(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+def _batch_of_dir() -> list:
+    return [F.timestamp_millis(F.col("batch_ms") - F.lit(BATCH_MS)).alias("batch_start"), F.col("kind")]
+
+
 def read_snapshot_metrics(spark: SparkSession, out: str) -> DataFrame:
-    """The metrics a snapshot job wrote: batch start, kind, cell and value."""
-    c = classify_lines(read_snapshot_lines(spark, out)).filter(F.col("reason").isNull())
-    return c.select(
-        F.timestamp_millis(F.col("batch_ms") - F.lit(BATCH_MS)).alias("batch_start"), "kind", "cell", "value"
+    """The metrics a snapshot job wrote: batch start, kind, cell and value, from the newest file of each snapshot."""
+    cells = latest_cells(read_snapshot_lines(spark, out))
+    return cells.select("cell", "value", *parse_dir()).select(*_batch_of_dir(), "cell", "value")
+
+
+def read_message_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Per topic and batch: all messages, malformed ones, and pings that count for supply only."""
+    ensure_folder(spark, f"{out.rstrip('/')}/_counts")
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{out.rstrip('/')}/_counts")
+
+    def having(status: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("status") == status, F.col("n"))), F.lit(0))
+
+    return counts.groupBy("topic", F.timestamp_millis("batch_ms").alias("batch_start")).agg(
+        F.sum("n").alias("n_messages"), having("malformed").alias("n_malformed"), having("coords_only").alias("n_supply_only")
     )
 
 
+def read_completions(spark: SparkSession, out: str) -> DataFrame:
+    """One row per kind and completed batch, quiet ones included, with its messages and cells."""
+    ensure_folder(spark, f"{out.rstrip('/')}/_commits")
+    commits = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True).parquet(f"{out.rstrip('/')}/_commits")
+    done = commits.select("snapshot_dir").distinct().select(*parse_dir()).select(*_batch_of_dir())
+    messages = read_message_counts(spark, out).groupBy("batch_start").agg(F.sum("n_messages").alias("n_messages"))
+    cells = read_snapshot_metrics(spark, out).groupBy("batch_start", "kind").agg(F.count(F.lit(1)).alias("n_cells"))
+    return done.join(messages, "batch_start", "left").join(cells, ["batch_start", "kind"], "left").fillna(0, ["n_messages", "n_cells"])
+
+
 def processing_time_writer(out: str, launch_ms: int, interval_ms: int) -> Callable[[DataFrame, int], None]:
     """Both metrics over exactly the messages of each micro-batch, as first deployed.
 
@@ -224,23 +249,16 @@ def processing_time_writer(out: str, launch_ms: int, interval_ms: int) -> Callab
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
+        counts = batch.groupBy("side", "status", "cell_key", "driver_id", "minute").agg(F.count(F.lit(1)).alias("n")).persist()
         try:
-            pings = batch.filter(F.col("side") == 0)
-            sides = batch.groupBy("cell_key").agg(
-                F.count(F.when(F.col("side") == 0, 1)).alias("supply"), F.count(F.when(F.col("side") == 1, 1)).alias("demand")
-            )
-            ratio = sides.select("cell_key", ratio_value(F.col("supply"), F.col("demand")).alias("value"))
-            flow_rows = pings.filter(F.col("for_flow"))
-            minutes = flow_rows.groupBy("cell_key", "driver_id", "minute").agg(F.count(F.lit(1)).alias("n"))
-            drivers = minutes.groupBy("cell_key", "driver_id").agg(F.count(F.lit(1)).alias("m"), F.sum("n").alias("p"))
-            flow = drivers.groupBy("cell_key").agg((F.count(F.lit(1)) / F.sum(F.col("p") / F.col("m"))).alias("value"))
+            metrics = _metrics(counts, [])
             batch_ms = launch_ms + (epoch + 1) * interval_ms
-            for kind, df in (("ratio", ratio), ("congestion", flow)):
-                lines = spell(df).select(F.concat(F.lit("("), "cell", F.lit(","), F.col("value").cast("string"), F.lit(")")))
-                lines.write.mode("overwrite").text(snapshot_dir(out, kind, launch_ms, batch_ms))
+            for kind in KINDS:
+                _lines(metrics.filter(F.col("kind") == kind)).write.mode("overwrite").text(
+                    snapshot_dir(out, kind, launch_ms, batch_ms)
+                )
         finally:
-            batch.unpersist()
+            counts.unpersist()
 
     return write
 

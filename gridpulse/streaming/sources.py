@@ -87,3 +87,12 @@ def heartbeats(spark: SparkSession, folder: str) -> DataFrame:
     if not path_exists(spark, folder):
         send_heartbeat(spark, folder, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
     return spark.readStream.schema(HEARTBEAT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
+def wall_clock(spark: SparkSession) -> DataFrame:
+    """Heartbeats of a live job: one a second, so that time moves on when topics are quiet.
+
+    Only for jobs whose micro-batches read all that the topics hold; with a
+    limit per micro-batch the clock would run ahead of the messages.
+    """
+    return spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(F.col("timestamp").alias("heartbeat_ts"))

@@ -40,8 +40,7 @@ def test_a_message_behind_a_batch_boundary_still_counts(spark):
     def run() -> None:
         d, r = replay_messages(spark, f"{root}/d"), replay_messages(spark, f"{root}/r")
         clock = heartbeats(spark, f"{root}/clock")
-        for q in snapshots.start_snapshot_job(spark, d, r, f"{root}/out", f"{root}/checkpoint", clock, streams.REPLAY):
-            q.awaitTermination()
+        snapshots.start_snapshot_job(spark, d, r, f"{root}/out", f"{root}/checkpoint", clock, streams.REPLAY).awaitTermination()
 
     land(spark, f"{root}/d", [ping(0, "12:01:00"), ping(2, "12:10:01")])
     land(spark, f"{root}/r", [request(0, "12:00:30")])
@@ -56,6 +55,27 @@ def test_a_message_behind_a_batch_boundary_still_counts(spark):
     assert {(r["batch_start"].minute, r["value"]) for r in got.collect()} == {(0, 1.0), (10, 2.0)}
 
 
+def test_a_message_hours_behind_still_counts_and_quiet_batches_complete(spark):
+    root = fresh_dir(spark, "straggler")
+
+    def run() -> dict:
+        d, r = replay_messages(spark, f"{root}/d"), replay_messages(spark, f"{root}/r")
+        clock = heartbeats(spark, f"{root}/clock")
+        snapshots.start_snapshot_job(spark, d, r, f"{root}/out", f"{root}/checkpoint", clock, streams.REPLAY).awaitTermination()
+        rows = snapshots.read_completions(spark, f"{root}/out").filter("kind = 'ratio'").collect()
+        return {r["batch_start"].minute: (r["n_messages"], r["n_cells"]) for r in rows}
+
+    land(spark, f"{root}/d", [ping(0, "12:01:00"), ping(1, "12:25:00")])
+    land(spark, f"{root}/r", [request(0, "12:00:30")])
+    assert run() == {0: (2, 1), 10: (0, 0)}
+    send_heartbeat(spark, f"{root}/clock", at("12:45:00"))
+    assert run() == {0: (2, 1), 10: (0, 0), 20: (1, 1), 30: (0, 0)}
+    land(spark, f"{root}/d", [ping(2, "12:09:59")])
+    assert run() == {0: (3, 1), 10: (0, 0), 20: (1, 1), 30: (0, 0)}
+    got = snapshots.read_snapshot_metrics(spark, f"{root}/out").filter("kind = 'ratio'")
+    assert {(r["batch_start"].minute, r["value"]) for r in got.collect()} == {(0, 2.0), (20, 1.0)}
+
+
 def test_a_fast_device_clock_drops_nobody_else(spark):
     root = fresh_dir(spark, "fast-clock")
 

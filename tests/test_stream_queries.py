@@ -17,6 +17,7 @@ CHECKED = [
     "stream_flow_index_windows",
     "stream_supply_demand_windows",
     "stream_batch_snapshots_job",
+    "live_batch_completions_job",
     "live_heat_refresh_job",
     "live_cell_state_merge",
 ]
@@ -67,7 +68,7 @@ def test_snapshot_job_resumes_without_loss_or_double_counting(spark, sf_small, d
             part.write.mode("append").parquet(f"{root}/{name}")
 
     def run() -> None:
-        qs = snapshots.start_snapshot_job(
+        snapshots.start_snapshot_job(
             spark,
             replay_messages(spark, f"{root}/d"),
             replay_messages(spark, f"{root}/r"),
@@ -75,9 +76,7 @@ def test_snapshot_job_resumes_without_loss_or_double_counting(spark, sf_small, d
             f"{root}/checkpoint",
             heartbeats(spark, f"{root}/clock"),
             streams.REPLAY,
-        )
-        for q in qs:
-            q.awaitTermination()
+        ).awaitTermination()
 
     land(True)
     run()
