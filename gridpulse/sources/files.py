@@ -5,6 +5,8 @@ Paths may be on any file system Spark can write (HDFS, object stores, local).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -59,22 +61,34 @@ def read_string(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def publish_files(spark: SparkSession, staging: str, targets: dict[str, str]) -> None:
-    """Move the one data file of each folder of a partitioned write to its target path.
+def publish_files(spark: SparkSession, staging: str, targets: dict[str, str]) -> list[str]:
+    """Move the one data file of each folder of a write partitioned by two columns to its target path.
 
-    ``targets`` maps folders below ``staging`` to files; folders that were not
-    written are passed over. A target that exists is an earlier attempt's file
+    ``targets`` maps folders below ``staging`` to files; they need not all have
+    been written. A target that exists is an earlier attempt's file
     with the same lines and stays. ``staging`` must be a folder that the caller
-    wrote in this run; it is removed at the end.
+    wrote in this run; it is removed at the end. Files move side by side, as a
+    backfill has thousands. Returns the folders that were written.
     """
     fs, root = _fs_path(spark, staging)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    for folder, target in targets.items():
-        source, dst = path(root, folder), path(target)
-        if not fs.exists(source) or fs.exists(dst):
-            continue
+
+    def move(folder: str) -> None:
+        source, dst = path(root, folder), path(targets[folder])
+        if fs.exists(dst):
+            return
         files = [f.getPath() for f in fs.listStatus(source) if f.getPath().getName().startswith("part-")]
         fs.mkdirs(dst.getParent())
         if len(files) != 1 or not fs.rename(files[0], dst):
-            raise OSError(f"could not move the file of {source} to {target}")
+            raise OSError(f"could not move the file of {source} to {targets[folder]}")
+
+    written = [
+        f"{kind.getPath().getName()}/{part.getPath().getName()}"
+        for kind in fs.listStatus(root)
+        if kind.isDirectory()
+        for part in fs.listStatus(kind.getPath())
+    ]
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(move, written))
     fs.delete(root, True)
+    return written

@@ -34,12 +34,14 @@ from gridpulse.streaming.refresh import COMMIT_SCHEMA, latest_cells, read_versio
 from gridpulse.streaming.sources import END_OF_INPUT
 
 BATCH_MS = 600_000
+#: Counts are kept in a folder for each hour, so that a backfill makes few files and a live batch reads few.
+HOUR_MS = 3_600_000
 KINDS = ("ratio", "congestion")
 #: How long after its end a batch completes. Messages read later cost a second write of the snapshot.
 GRACE_MS = 120_000
 COUNT_KEYS = ["batch_ms", "topic", "side", "status", "cell_key", "driver_id", "minute"]
 COUNTS_SCHEMA = (
-    "topic string, side int, status string, cell_key bigint, driver_id int, minute bigint, n bigint, batch_ms bigint, epoch bigint"
+    "topic string, side int, status string, cell_key bigint, driver_id int, minute bigint, n bigint, batch_ms bigint, hour_ms bigint, epoch bigint"
 )
 PROGRESS_SCHEMA = "clock_ms bigint, first_ms bigint, last_ms bigint, next_ms bigint"
 
@@ -134,9 +136,10 @@ def snapshot_writer(out: str, launch_ms: int) -> Callable[[DataFrame, int], None
         counts = batch.select(start, "*").groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("n"), F.max("kafka_ts").alias("newest"))
         counts = counts.persist()
         try:
-            messages = counts.filter("side >= 0").drop("newest").withColumn("epoch", F.lit(epoch).cast("long"))
-            messages.hint("rebalance", "batch_ms").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "batch_ms", "epoch"
+            hour = F.col("batch_ms") - F.pmod("batch_ms", F.lit(HOUR_MS))
+            messages = counts.filter("side >= 0").drop("newest").withColumn("hour_ms", hour).withColumn("epoch", F.lit(epoch).cast("long"))
+            messages.hint("rebalance", "hour_ms").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "hour_ms", "epoch"
             ).parquet(f"{root}/_counts")
             # One number per ten minutes of messages read.
             seen, clock = counts.agg(
@@ -154,17 +157,21 @@ def snapshot_writer(out: str, launch_ms: int) -> Callable[[DataFrame, int], None
         def target(kind: str, start: int) -> str:
             return f"{snapshot_dir(out, kind, launch_ms, start + BATCH_MS)}/part-{epoch:010d}"
 
-        paths = [p for b in due if path_exists(spark, p := f"{root}/_counts/batch_ms={b}")]
+        hours = sorted({b // HOUR_MS * HOUR_MS for b in due})
+        paths = [p for h in hours if path_exists(spark, p := f"{root}/_counts/hour_ms={h}")]
+        targets = {f"kind={k}/batch_ms={b}": target(k, b) for k in KINDS for b in due}
         if paths:
             counts = spark.read.schema(COUNTS_SCHEMA).option("basePath", f"{root}/_counts").parquet(*paths)
+            counts = counts.filter(F.col("batch_ms").isin(due))
             staging = f"{root}/_staging/{uuid4().hex}"
             lines = _lines(_metrics(counts, ["batch_ms"]), "kind", "batch_ms")
             lines.repartition("kind", "batch_ms").write.partitionBy("kind", "batch_ms").text(staging)
-            publish_files(spark, staging, {f"kind={k}/batch_ms={b}": target(k, b) for k in KINDS for b in due})
+            for folder in publish_files(spark, staging, targets):
+                del targets[folder]
+        for quiet in targets.values():
+            if not path_exists(spark, quiet):
+                write_string(spark, quiet, "")
         for kind in KINDS:
-            for start in due:
-                if not path_exists(spark, target(kind, start)):
-                    write_string(spark, target(kind, start), "")
             now = dt.datetime.now(dt.timezone.utc)
             commits = spark.createDataFrame([(snapshot_dir(out, kind, launch_ms, b + BATCH_MS), now) for b in due], COMMIT_SCHEMA)
             commits.coalesce(1).write.mode("overwrite").parquet(f"{root}/_commits/kind={kind}/epoch={epoch}")
