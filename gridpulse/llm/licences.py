@@ -30,6 +30,11 @@ COPYRIGHT_LINE = (
     r"(?md)^[^\p{L}\p{N}\n]*(copyright[:,]? ?(\(c\)|©|\d|<|\[|\{)[^\n]*|\(c\)[^\n]*|©[^\n]*|all rights reserved[^\p{L}\p{N}\n]*)$"
 )
 
+#: Headings under which a short licence goes round, besides none. Its file starts with one of them.
+HEADINGS = {
+    "MIT": ["MIT License", "The MIT License", "MIT License (MIT)", "The MIT License (MIT)", "Expat License", "MIT License (Expat)"],
+}
+
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
@@ -53,14 +58,23 @@ def _digest(line: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(line, r"[ \n]++", " ")), 256)
 
 
+def _usual_forms(licence: str, text: str) -> list[str]:
+    """The text as it is, or under each of its usual headings and under none."""
+    if licence not in HEADINGS:
+        return [text]
+    body = text.split("\n", 1)[1]
+    return [body, *(f"{heading}\n{body}" for heading in HEADINGS[licence])]
+
+
 def known_licences(spark: SparkSession, folder: str | None = None) -> DataFrame:
     """Digests of known licences as ``licence, known``.
 
     Holds the short notices above and each ``.txt`` file of ``folder``, by
-    default the full texts that come with this package, named by the files.
+    default the full texts that come with this package, named by the files. A text
+    with several usual headings has a digest for each and one for none.
     """
     files = sorted(Path(folder or Path(__file__).parent / "licence_texts").glob("*.txt"))
-    texts = [(p.stem, p.read_text("utf-8")) for p in files] + list(NOTICES.items())
+    texts = [(p.stem, form) for p in files for form in _usual_forms(p.stem, p.read_text("utf-8"))] + list(NOTICES.items())
     rows = spark.createDataFrame(texts, "licence string, text string")
     return rows.select("licence", _digest(canonical_lines(F.col("text"))).alias("known"))
 

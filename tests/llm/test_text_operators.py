@@ -262,6 +262,29 @@ def test_licences(spark, docs, empty):
     assert licence_scan(empty, known).count() == 0
 
 
+MIT_TEXT = """Copyright (c) 2019 Some Body
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
+modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+
+
+def test_the_mit_licence_is_known_under_each_heading(spark):
+    heads = ["", "MIT License\n\n", "The MIT License (MIT)\n\n", "(The MIT License)\n"]
+    own = [(i, h + MIT_TEXT) for i, h in enumerate(heads)] + [(9, MIT_TEXT.replace("SOFTWARE.\n", ""))]
+    got = licence_scan(spark.createDataFrame(own, "doc_id long, text string"), known_licences(spark))
+    assert rows(got.where("whole_licence = 'MIT'"), "doc_id") == [(i,) for i in range(len(heads))]
+
+
 def test_page_texts(spark):
     pages = {
         1: '<nav><a href="/">Home</a></nav><article><h1>A &amp; B</h1><p>One\n  two<b>three</b><br>four<p>Five.</article><footer>&copy; me</footer>',
