@@ -285,6 +285,63 @@ def test_the_mit_licence_is_known_under_each_heading(spark):
     assert rows(got.where("whole_licence = 'MIT'"), "doc_id") == [(i,) for i in range(len(heads))]
 
 
+def test_licence_notices_in_their_usual_wordings(spark):
+    notices = {
+        "Licensed under the MIT License.": "MIT",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
+        "Released under the Apache License, Version 2.0.": "Apache-2.0",
+        '# Licensed under the Apache License, Version 2.0 (the "License");': "Apache-2.0",
+        "Distributed under the terms of the BSD 3-Clause License": "BSD-3-Clause",
+        "This program is released under the GPLv2 or later.": "GPL-2.0",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        "This text is available under the Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "Licensed under CC BY-NC 4.0 (https://creativecommons.org/licenses/by-nc/4.0/)": "CC-BY-NC-4.0",
+        "Published under the GNU Free Documentation Licence, version 1.3": "GFDL-1.3",
+        "License: ISC": "ISC",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This work is not licensed under the MIT License.": None,
+        "MIT License": None,
+        "Available under the counter.": None,
+    }
+    own = [(i, f"Some words.\n{line}\nMore.") for i, line in enumerate(notices)]
+    got = licence_scan(spark.createDataFrame(own, "doc_id long, text string"), known_licences(spark))
+    assert rows(got, "doc_id", "licences") == [(i, [x] if x else []) for i, x in enumerate(notices.values())]
+
+
+def test_common_licence_texts_with_other_holders(spark):
+    bsd = """Copyright (c) 2012, Some Body. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met:
+* Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+* Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer
+in the documentation and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY SOME BODY "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL SOME BODY BE LIABLE FOR ANY
+DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+    third = """* Neither the name of Some Body nor the names of its contributors may be used to endorse or promote products derived from
+this software without specific prior written permission."""
+    isc = """The ISC License
+
+Copyright (c) 2001 Some Body
+
+Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided
+that the above copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND SOME BODY DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL SOME BODY BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+    own = [(1, bsd.format("")), (2, "New BSD License\n" + bsd.format(third)), (3, isc)]
+    got = licence_scan(spark.createDataFrame(own, "doc_id long, text string"), known_licences(spark))
+    assert rows(got, "doc_id", "whole_licence") == [(1, "BSD-2-Clause"), (2, "BSD-3-Clause"), (3, "ISC")]
+
+
 def test_page_texts(spark):
     pages = {
         1: '<nav><a href="/">Home</a></nav><article><h1>A &amp; B</h1><p>One\n  two<b>three</b><br>four<p>Five.</article><footer>&copy; me</footer>',
