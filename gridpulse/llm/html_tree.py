@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -15,6 +16,8 @@ INLINE = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
 HIDDEN = frozenset("button canvas iframe noscript object option script select style svg template textarea title".split())
+#: Hidden elements that hold no tags: all up to their end tag is their text.
+RAW = frozenset("iframe script style textarea title".split())
 #: Elements that an opening tag of the same group closes, up to the nearest element that holds such groups.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOLDERS = frozenset("ul ol dl table tbody thead tfoot".split())
@@ -46,14 +49,56 @@ class Page:
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
+def _tokens(html: str) -> list[tuple[str, str, bool, str]]:
+    """The page as (text, tag after it, whether it is an end tag, its attributes). Comments and raw elements have no tag."""
+    tokens, at, end = [], 0, len(html)
+    while at < end:
+        found = _TAG.search(html, at)
+        if not found:
+            tokens.append((html[at:], "", False, ""))
+            break
+        tag, closing, rest = (found[2] or "").lower(), bool(found[1]), found[3] or ""
+        text, at = html[at : found.start()], found.end()
+        if tag in RAW:
+            if not closing and not rest.endswith("/"):
+                last = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
+                at = last.end() if last else end
+            tag = ""
+        tokens.append((text, tag, closing, rest))
+    return tokens
+
+
+def _hidden_ends(tokens: list[tuple[str, str, bool, str]]) -> dict[int, int]:
+    """Where each hidden element ends that has an end tag of its own, before that of an element around it."""
+    ends, stack, n_open = {}, [], Counter()
+    for i, (_, tag, closing, rest) in enumerate(tokens):
+        if not tag or tag in INLINE or tag in EMPTY:
+            continue
+        if not closing:
+            if tag not in HIDDEN or not rest.endswith("/"):
+                stack.append((tag, i))
+                n_open[tag] += 1
+        elif n_open[tag]:
+            last = None
+            while last != tag:
+                last, start = stack.pop()
+                n_open[last] -= 1
+            if tag in HIDDEN:
+                ends[start] = i
+    return ends
+
+
 def parse(html: str) -> Page:
     """Read a page, however broken: unclosed elements end with their parents, stray end tags are ignored.
 
     Character references are decoded and white space within a block becomes
-    one space. Comments and hidden elements are left out.
+    one space. Comments and hidden elements are left out. A hidden element without
+    an end tag, such as an option, hides the text up to the next block or hidden element.
     """
     page, stack, run, link = Page(), [0], [], 0
-    at, end = 0, len(html)
+    tokens = _tokens(html)
+    ends = _hidden_ends(tokens)
+    skipped, unclosed = -1, False
 
     def close_run() -> None:
         if run:
@@ -65,23 +110,20 @@ def parse(html: str) -> Page:
                 node.pieces += 1
                 page.blocks.append((stack[-1], text))
 
-    while at < end:
-        found = _TAG.search(html, at)
-        piece = html[at : found.start() if found else end]
-        if piece:
+    for at, (piece, tag, closing, rest) in enumerate(tokens):
+        if at <= skipped:
+            continue
+        if piece and not unclosed:
             run.append(piece)
             if link:
                 page.nodes[stack[-1]].linked += len(piece)
-        if not found:
-            break
-        at = found.end()
-        if not found[2]:
+        if not tag:
             continue
-        tag, closing = found[2].lower(), bool(found[1])
+        unclosed = unclosed and tag in INLINE
         if tag in HIDDEN:
-            if not closing and not found[3].endswith("/"):
-                last = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
-                at = last.end() if last else end
+            if not closing and not rest.endswith("/"):
+                skipped = ends.get(at, at)
+                unclosed = at not in ends
             continue
         if tag in INLINE:
             link = 0 if closing else 1 if tag == "a" else link
@@ -103,7 +145,7 @@ def parse(html: str) -> Page:
                     del stack[i:]
                     if tag != "tr" or open_tag == "tr":
                         break
-            names = {k.lower(): v.strip("\"'") for k, v in _NAMES.findall(found[3])} if found[3] else {}
+            names = {k.lower(): v.strip("\"'") for k, v in _NAMES.findall(rest)} if rest else {}
             page.nodes.append(Node(tag, stack[-1], len(stack), names))
             stack.append(len(page.nodes) - 1)
             link = 0

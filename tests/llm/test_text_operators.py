@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridpulse.llm.decontaminate import contamination_report, without_benchmark
 from gridpulse.llm.exact_dedup import exact_duplicates
 from gridpulse.llm.html_content import ContentModel, main_texts
+from gridpulse.llm.html_tree import parse
 from gridpulse.llm.labelled_pages import labelled_pages
 from gridpulse.llm.language import fold, in_some_language, languages
 from gridpulse.llm.licences import known_licences, licence_scan
@@ -357,6 +358,23 @@ def test_page_texts(spark):
     assert main_texts(own.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "before",
+    [
+        '<form><datalist id="x"><option value="a"><option value="b"></datalist></form>',
+        "<form><select><option>One<option>Two</select></form>",
+        "<div><button>Send</div>",
+        "<button>Send",
+        "<noscript>Turn on scripts",
+        '<object data="x"><canvas>',
+        "<button><div>Send</div></button><svg><title>x</title><text>y</text></svg><script>'</p><button>'</script>",
+    ],
+)
+def test_hidden_elements_without_an_end_tag_leave_the_rest_of_the_page(before):
+    page = parse(f"<body>{before}<article><p>The story.</p><p>More <button>OK</button>of it.</p></article><p>End<button>Go</button></body>")
+    assert [text for _, text in page.blocks] == ["The story.", "More of it.", "End"]
+
+
 def test_content_model_on_pages_it_has_not_seen():
     model, pages = ContentModel().train(labelled_pages()), list(labelled_pages(200, seed=11))
     bare = [re.sub(r' data-main="\d"', "", p) for p in pages]
