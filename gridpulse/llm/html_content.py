@@ -24,10 +24,8 @@ from pyspark.sql import functions as F
 from gridpulse.llm.html_tree import Node, Page, parse
 from gridpulse.llm.labelled_pages import labelled_pages
 
-#: Places of the hashed weight table; place 0 always weighs nothing.
+#: Places of the hashed weight table; place 0 is not used.
 WEIGHTS = 1 << 14
-#: Clues kept per element; further ones are words of very long class lists.
-CLUES = 20
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements that begin a part of their own: their tie to the parent has other potentials.
 PARTS = frozenset("article aside body div footer form header main nav ol section table ul".split())
@@ -48,14 +46,14 @@ def _clues(node: Node, parent: Node, total: int, linked: int) -> list[str]:
     links = min(4 * linked // max(total, 1), 4)
     kind = f"{node.tag} in {parent.tag}"
     plain = ["any", f"tag {node.tag}", f"links {links}", f"size {size}", f"own {own}", kind, f"{node.tag} {own > 0}", f"{kind} {links} {own > 0}"]
-    return [*plain, *(f"name {w}" for w in _named(node)), *(f"below {w}" for w in _named(parent))][:CLUES]
+    return [*plain, *(f"name {w}" for w in _named(node)), *(f"below {w}" for w in _named(parent))]
 
 
 class Forest:
     """The elements of many pages as arrays, parents before children."""
 
     def __init__(self, pages: list[Page]) -> None:
-        parents, depths, ties, clues = [], [], [], []
+        parents, depths, ties, clues, sizes = [], [], [], [], []
         self.starts = []
         for page in pages:
             base = len(parents)
@@ -69,9 +67,11 @@ class Forest:
                 depths.append(n.depth)
                 ties.append(int(n.tag in PARTS))
                 places = [_place(c) for c in _clues(n, page.nodes[n.parent], total[i], linked[i])]
-                clues.append(places + [0] * (CLUES - len(places)))
+                clues += places
+                sizes.append(len(places))
         self.parent, depth, self.tie = np.array(parents), np.array(depths), np.array(ties)
-        self.clues = np.array(clues).reshape(-1, CLUES)
+        # The clues of all elements in one row, and how many each has.
+        self.clues, self.sizes = np.array(clues), np.array(sizes)
         order = np.argsort(depth, kind="stable")
         self.levels = np.split(order, np.flatnonzero(np.diff(depth[order])) + 1)[1:]
 
@@ -82,7 +82,7 @@ class Forest:
         ``b`` below a parent with label ``a``. A message is how much the log-odds
         of content change by what lies on its sender's side.
         """
-        below = weights[self.clues].sum(axis=1)
+        below = np.add.reduceat(weights[self.clues], np.cumsum(self.sizes) - self.sizes)
         p = pair[self.tie]
         up = np.zeros_like(below)
         for level in reversed(self.levels):
@@ -130,9 +130,8 @@ class ContentModel:
             p, joint = forest.marginals(fitted[:WEIGHTS], fitted[WEIGHTS:].reshape(2, 2, 2))
             ties = np.zeros((2, 2, 2))
             np.add.at(ties, forest.tie[children], (seen - joint)[children])
-            slope = np.concatenate([np.bincount(forest.clues.ravel(), np.repeat(y - p, CLUES), WEIGHTS), ties.ravel()]) / len(parsed)
+            slope = np.concatenate([np.bincount(forest.clues, np.repeat(y - p, forest.sizes), WEIGHTS), ties.ravel()]) / len(parsed)
             slope -= decay * fitted
-            slope[0] = 0
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             fitted += rate * (1 - t / (steps + 1)) * mean / (1 - 0.9**t) / (np.sqrt(square / (1 - 0.99**t)) + 1e-8)

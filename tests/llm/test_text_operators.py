@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.llm.decontaminate import contamination_report, without_benchmark
 from gridpulse.llm.exact_dedup import exact_duplicates
-from gridpulse.llm.html_content import ContentModel, main_texts
+from gridpulse.llm.html_content import WEIGHTS, ContentModel, Forest, _place, main_texts
 from gridpulse.llm.html_tree import parse
 from gridpulse.llm.labelled_pages import labelled_pages
 from gridpulse.llm.language import fold, in_some_language, languages
@@ -381,3 +381,12 @@ def test_content_model_on_pages_it_has_not_seen():
     assert model.texts(pages) == model.texts(bare)
     # With only its main part left, a page should give the same text again in most cases.
     assert sum(bool(t) for t in model.texts(bare)) > 180
+
+
+def test_names_after_a_long_class_list_count():
+    many = " ".join(f"u{chr(97 + i)}x-v{chr(97 + i)}y" for i in range(12))
+    weights = np.zeros(WEIGHTS)
+    weights[_place("name comments")], weights[_place("below comments")] = -3, -2
+    page = parse(f'<div class="{many}" id="comments"><p class="{many}">Nice post</p></div>')
+    sure = Forest([page]).marginals(weights, np.zeros((2, 2, 2)))[0]
+    assert sure[1:] == pytest.approx([1 / (1 + np.exp(3)), 1 / (1 + np.exp(2))])
