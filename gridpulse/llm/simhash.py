@@ -141,7 +141,13 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that give their group of near duplicates its id, with their own columns; the others go."""
-    groups = near_duplicates(docs, width, radius, id_col, text_col).where(~F.col(id_col).eqNullSafe(F.col("component_id")))
-    gone = written(groups.select(F.col(id_col).alias("k"), "text_hash").distinct(), "near-duplicates")
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["k"]) & (F.xxhash64(docs[text_col]) == gone["text_hash"]), "left_anti")
+    """One document of each group of near duplicates, with its own columns; the others go.
+
+    It is the one with the smallest id, null last. Of rows that repeat that id,
+    or have none, one stays too. The documents are written once with a row number to tell them apart.
+    """
+    own = written(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), "_row")
+    groups = near_duplicates(own.select(key.alias("key"), F.col(text_col).alias("text")), width, radius, "key", "text")
+    gone = written(groups.where("key._row != component_id._row").select(F.col("key._row").alias("k")), "near-duplicates")
+    return own.join(gone, own["_row"] == gone["k"], "left_anti").select(*(own[c] for c in docs.columns))

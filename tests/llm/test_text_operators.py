@@ -87,6 +87,14 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat_or_are_null(docs):
+    want = rows(without_near_duplicates(docs), "doc_id")
+    assert rows(without_near_duplicates(docs.union(docs)), "doc_id") == want
+    unnamed = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    assert without_near_duplicates(unnamed.union(unnamed)).count() == len(want)
+    assert rows(without_near_duplicates(unnamed.union(docs)), "doc_id") == want
+
+
 @pytest.mark.parametrize("radius", [1, 2, 3])
 def test_links_join_all_fingerprints_within_the_radius(spark, radius):
     r = random.Random(radius)
