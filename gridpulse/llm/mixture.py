@@ -23,10 +23,10 @@ FAN_IN = 64
 _MEET = """
 aggregate(
   slice(items, 2, size(items)),
-  named_struct('done', slice(array(named_struct('id', items[0].id, 'size', items[0].size, 'up', 0)), 1, 0), 'open', items[0]),
+  named_struct('done', slice(array(named_struct('row', items[0].row, 'id', items[0].id, 'size', items[0].size, 'up', 0)), 1, 0), 'open', items[0]),
   (a, x) -> transform(
     array(if(
-      (pmod(xxhash64({seed}, a.open.id, x.id), 1048576) + 0.5D) / 1048576
+      (pmod(xxhash64({seed}, a.open.key, x.key), 1048576) + 0.5D) / 1048576
         * (least(a.open.size - a.open.mass, x.mass) + least(a.open.mass, x.size - x.mass))
         < least(a.open.mass, x.size - x.mass),
       named_struct('w', a.open, 'l', x, 'both', a.open.mass + x.mass),
@@ -34,11 +34,11 @@ aggregate(
     )),
     p -> if(p.both >= p.w.size,
       named_struct(
-        'done', concat(a.done, array(named_struct('id', p.w.id, 'size', p.w.size, 'up', 1))),
-        'open', named_struct('size', p.l.size, 'id', p.l.id, 'mass', p.both - p.w.size)),
+        'done', concat(a.done, array(named_struct('row', p.w.row, 'id', p.w.id, 'size', p.w.size, 'up', 1))),
+        'open', named_struct('size', p.l.size, 'key', p.l.key, 'row', p.l.row, 'id', p.l.id, 'mass', p.both - p.w.size)),
       named_struct(
-        'done', concat(a.done, array(named_struct('id', p.l.id, 'size', p.l.size, 'up', 0))),
-        'open', named_struct('size', p.w.size, 'id', p.w.id, 'mass', p.both)))
+        'done', concat(a.done, array(named_struct('row', p.l.row, 'id', p.l.id, 'size', p.l.size, 'up', 0))),
+        'open', named_struct('size', p.w.size, 'key', p.w.key, 'row', p.w.row, 'id', p.w.id, 'mass', p.both)))
   )[0]
 )
 """
@@ -75,31 +75,41 @@ def mixed_counts(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    row_col: str | None = None,
 ) -> DataFrame:
     """One row per document with how often the mix takes it.
 
     Returns the id column, ``size`` in words, ``source_size``, ``target`` and
     ``copies``. A source's taken words differ from its target by at most half of
-    one document. Coins are hashes of ids, so reruns agree. Null and wordless
+    one document. Coins are hashes of ids and texts, so reruns agree. Null and wordless
     texts have size 0 and are taken as often as the whole part says. Null is a
-    source of its own. Ids should be unique: rows that repeat one meet in one block.
+    source of its own. Rows with the same id, or none, and the same text are told apart by a row
+    number: that of ``row_col``, which is then returned as ``row``, or else one given here.
     """
     size = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD)).cast("long")
-    rows = written(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size")), "sizes")
+    row = F.col(row_col) if row_col else F.monotonically_increasing_id()
+    own = docs.select(
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), F.xxhash64(id_col, text_col).alias("hash"), row.alias("row")
+    )
+    rows = written(own, "sizes")
+    repeated = rows.groupBy("hash").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    repeated = written(repeated.select(F.col("hash").alias("again")), "repeated")
+    key = F.when(F.col("again").isNull(), F.col("hash")).otherwise(F.xxhash64("hash", "row"))
     targets = written(source_targets(rows, weights, max_copies), "targets")
     most = targets.agg(F.max("n")).first()[0] or 0
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(max_copies)))).otherwise(0.0)
     of = targets.select(
         F.col("source").alias("of"), "source_size", "target", rate.alias("rate"), F.ceil(F.col("n") / FAN_IN).alias("blocks")
     )
-    known = rows.join(of, F.col("source").eqNullSafe(F.col("of"))).withColumn("whole", F.floor("rate"))
+    keyed = rows.join(repeated, F.col("hash") == F.col("again"), "left").withColumn("key", key)
+    known = keyed.join(of, F.col("source").eqNullSafe(F.col("of"))).withColumn("whole", F.floor("rate"))
     mass = (F.col("rate") - F.col("whole")) * F.col("size")
     kept = ["source", "source_size", "target", "whole"]
-    settled = known.where(mass <= 0).select("id", "size", *kept, F.lit(0).alias("up"))
+    settled = known.where(mass <= 0).select("row", "id", "size", *kept, F.lit(0).alias("up"))
     still = known.where(mass > 0).select(
         *kept,
-        F.pmod(F.xxhash64(F.lit(seed), "id"), "blocks").alias("block"),
-        F.struct("size", "id", mass.alias("mass")).alias("item"),
+        F.pmod(F.xxhash64(F.lit(seed), "key"), "blocks").alias("block"),
+        F.struct("size", "key", "row", "id", mass.alias("mass")).alias("item"),
     )
     blocks = -(-most // FAN_IN)
     while True:
@@ -107,21 +117,26 @@ def mixed_counts(
         items = F.sort_array(F.collect_list("item"), asc=False).alias("items")
         met = written(still.groupBy(*kept, "block").agg(items).withColumn("r", F.expr(_MEET.format(seed=seed))).drop("items"), "block")
         done = met.select(*kept, F.explode("r.done").alias("d"))
-        settled = settled.union(done.select("d.id", "d.size", *kept, "d.up"))
+        settled = settled.union(done.select("d.row", "d.id", "d.size", *kept, "d.up"))
         still = met.select(*kept, F.floor(F.col("block") / FAN_IN).alias("block"), F.col("r.open").alias("item"))
         if blocks <= 1:
             break
         blocks = -(-blocks // FAN_IN)
     nearest = F.when(2 * F.col("item.mass") >= F.col("item.size"), 1).otherwise(0)
-    settled = settled.union(still.select("item.id", "item.size", *kept, nearest))
-    return settled.select(F.col("id").alias(id_col), "size", "source_size", "target", (F.col("whole") + F.col("up")).alias("copies"))
+    settled = settled.union(still.select("item.row", "item.id", "item.size", *kept, nearest))
+    copies = (F.col("whole") + F.col("up")).alias("copies")
+    return settled.select(*(["row"] if row_col else []), F.col("id").alias(id_col), "size", "source_size", "target", copies)
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", **how) -> DataFrame:
-    """The mix itself: each document's row as often as it is taken, with the columns of ``docs``."""
-    counts = written(mixed_counts(docs, id_col=id_col, **how).where("copies > 0").select(F.col(id_col).alias("k"), "copies"), "copies")
-    once = counts.groupBy("k").agg(F.max("copies").alias("copies"))
-    copies = F.explode(F.sequence(F.lit(1), once["copies"].cast("int")))
+    """The mix itself: each document's row as often as it is taken, with the columns of ``docs``.
+
+    The documents are written once with a row number, by which their counts find them again.
+    """
+    own = written(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    counts = mixed_counts(own, id_col=id_col, row_col="_row", **how).where("copies > 0")
+    counts = written(counts.select("row", F.col("copies").cast("int").alias("copies")), "copies")
+    copies = F.explode(F.sequence(F.lit(1), counts["copies"]))
     # Nearly every document has a count, so this side grows with the corpus and is never one to broadcast.
-    taken = docs.join(once.hint("merge"), docs[id_col].eqNullSafe(once["k"]))
-    return taken.select(*(docs[c] for c in docs.columns), copies.alias("_copy")).drop("_copy")
+    taken = own.join(counts.hint("merge"), own["_row"] == counts["row"])
+    return taken.select(*(own[c] for c in docs.columns), copies.alias("_copy")).drop("_copy")

@@ -165,6 +165,19 @@ def test_mixture(spark, docs, empty):
     assert mixed_counts(empty).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_mixture_meets_its_targets_when_all_ids_are_equal(spark, doc_id):
+    r = random.Random(6)
+    own = [(doc_id, " ".join("w" * r.randint(1, 60)), "src%d" % r.randint(0, 2)) for _ in range(3000)]
+    many = spark.createDataFrame(own, "doc_id long, text string, source string")
+    counts = mixed_counts(many)
+    assert counts.count() == len(own)
+    want = counts.groupBy("source_size", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()
+    assert all(abs(w["taken"] - w["target"]) <= 60 for w in want)
+    taken = mixed(many).groupBy("source").agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()
+    assert sorted(t["n"] for t in taken) == pytest.approx(sorted(w["target"] for w in want), abs=60)
+
+
 def test_mixture_stops_at_three_times_a_source(spark):
     own = [(0, "a " * 1000, "a"), (1, "b " * 10, "b"), (2, "c " * 90, "c")]
     got = rows(mixed_counts(spark.createDataFrame(own, "doc_id long, text string, source string"), weights=(1, 5, 2)), "doc_id", "target")
