@@ -11,6 +11,7 @@ Snapshot input is only ever read.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -192,23 +193,22 @@ def snapshot_text_lines(spark: SparkSession) -> LinesOf:
     """Read the lines of the given snapshot directories straight from their text files."""
 
     def lines_of(dirs: DataFrame) -> DataFrame:
-        # One path per changed snapshot: bounded by the roots and kinds, never by the data.
+        # Only names of folders come here, as for any list of files to read; a backfill has thousands, so all are one scan.
         paths = [r.snapshot_dir for r in dirs.collect()]
         if not paths:
             return spark.createDataFrame([], "snapshot_dir string, part_file string, line_no int, line string")
-        frames = [
-            spark.read.text(p).select(
-                F.lit(p).alias("snapshot_dir"),
-                F.regexp_extract(F.input_file_name(), r"[^/]+$", 0).alias("part_file"),
-                F.lit(None).cast("int").alias("line_no"),
-                F.col("value").alias("line"),
-            )
-            for p in paths
-        ]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        fs = path(paths[0]).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        named = [(p, re.sub("^file:/+", "file:/", fs.makeQualified(path(p)).toUri().toString())) for p in paths]
+        folders = spark.createDataFrame(named, "snapshot_dir string, folder string")
+        file = F.regexp_replace(F.input_file_name(), "^file:/+", "file:/")
+        text = spark.read.text(paths).select(
+            F.regexp_extract(file, r"^(.*)/[^/]+$", 1).alias("folder"),
+            F.regexp_extract(file, r"[^/]+$", 0).alias("part_file"),
+            F.lit(None).cast("int").alias("line_no"),
+            F.col("value").alias("line"),
+        )
+        return text.join(folders, "folder").select("snapshot_dir", "part_file", "line_no", "line")
 
     return lines_of
 

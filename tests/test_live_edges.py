@@ -153,3 +153,14 @@ def test_live_layers_change_as_a_whole(spark):
     write(commits("m/congestion/1-600000", "m/ratio/1-1200000"), 1)
     got = refresh.read_layers(spark, f"{root}/layers").select("kind", "cell", F.round("opacity", 2)).collect()
     assert {tuple(r) for r in got} == {("congestion", "dr5ru6", 0.75), ("ratio", "dr5ru7", 0.01)}
+
+
+def test_many_snapshot_folders_are_read_in_one_scan(spark, tmp_path):
+    dirs = [f"{'file://' if i % 2 else ''}{tmp_path}/a b/supply/1-{i}" for i in range(40)]
+    for i in range(41):
+        folder = tmp_path / "a b" / "supply" / f"1-{i}"
+        folder.mkdir(parents=True)
+        (folder / "part-0").write_text(f"line {i}\n")
+    lines = refresh.snapshot_text_lines(spark)(spark.createDataFrame([(d,) for d in dirs], "snapshot_dir string"))
+    assert {tuple(r) for r in lines.collect()} == {(d, "part-0", None, f"line {i}") for i, d in enumerate(dirs)}
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
