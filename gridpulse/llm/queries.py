@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridpulse.llm.collocations import collocations
 from gridpulse.llm.common import table
 from gridpulse.llm.decontaminate import contamination_report
 from gridpulse.llm.exact_dedup import exact_duplicates
@@ -14,6 +15,7 @@ from gridpulse.llm.html_content import main_texts
 from gridpulse.llm.language import languages
 from gridpulse.llm.licences import known_licences, licence_scan
 from gridpulse.llm.mixture import mixed_counts
+from gridpulse.llm.sequence_packing import packed_documents
 from gridpulse.llm.shards import shard_manifest
 from gridpulse.llm.simhash import near_duplicates
 from gridpulse.llm.token_files import tokenized
@@ -73,3 +75,14 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every document, in shards of near-equal bytes that keep equal texts together."""
     rows = shard_manifest(table(spark, folder, "documents"), SHARDS)
     return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return collocations(table(spark, folder, "documents"))
+
+
+def document_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where every document's tokens go in sequences of 2048; ``tokenizers`` as in ``document_token_files``."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packed_documents(table(spark, folder, "documents"), path).drop("ids")
