@@ -1,21 +1,23 @@
 """Collocations by dynamic itemset counting: phrases of words that stand together more often than apart.
 
 The corpus is dealt to a few shards that are scanned in turn, over and over.
-Words are counted from the first shard on. A longer phrase joins in as soon as
+Words are counted from the first scan on. A longer phrase joins in as soon as
 both phrases that it holds, without its last and without its first word, have
-come up often enough so far, and is counted until each shard has been scanned
-once since. So all lengths are counted side by side, every count is exact, and
-most phrases, which hold a rare word, are never counted at all.
-
-Which phrases came up often enough is kept in a table of fixed size, indexed by
-hash, that holds for each entry the scan after which a phrase reached the
-threshold. Two phrases that share an entry start a longer one too early, which
-costs work but changes no count.
+come up often enough, and is counted until each shard has been scanned once
+since. So all lengths are counted side by side, and most phrases, which hold a
+rare word, are never counted at all.
+
+At first a phrase is only a hash with a count, a few bytes, for most phrases
+turn out to be rare. Once its hash came up often enough, the phrase itself is counted,
+through one more scan of each shard, so every result is exact. Which hashes did so
+is kept in a table of fixed size that every task gets. Phrases that share an
+entry of it cost work but change no result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,12 @@ _STOP = b"."
 _HELD = 1 << 20
 #: Bytes of text that are split into words at a time.
 _SLICE = 1 << 20
+#: Bytes of text for each bucket of hashes, so that one bucket's fit into a task.
+_BUCKET = 1 << 25
 _NEVER = 255
-_SCHEMA = "lang string, phrase binary, words int, hash long, n long"
+_SCHEMA = pa.schema(
+    {"bucket": pa.int32(), "counts": pa.binary(), "lang": pa.string(), "phrase": pa.binary(), "words": pa.int32(), "n": pa.int64()}
+)
 
 
 class _Words(dict):
@@ -74,33 +80,60 @@ def _distinct(ids: np.ndarray, at: np.ndarray, length: int, n_names: int) -> tup
     return at[first], n
 
 
-def _counted(ids: np.ndarray, upto: int, names: list[tuple[str, bytes]], longest: int, turn: int, shards: int, reached: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of all phrases that start before ``upto`` and are being counted in this turn."""
-    langs = pa.array([lang for lang, _ in names], pa.string())
-    words = pa.array([word for _, word in names], pa.binary())
-    own = np.array([xxhash.xxh64_intdigest(word, xxhash.xxh32_intdigest(lang)) for lang, word in names], np.uint64)[ids]
-    slots = np.uint64(len(reached))
-    hashes, whole, since = own, ids != 0, np.zeros(len(ids), np.uint8)
-    for length in range(1, longest + 1):
-        if length > 1:
-            before = reached[(hashes % slots).astype(np.int64)]
-            since = np.maximum(before[:-1], before[1:])
-            whole = whole[:-1] & (ids[length - 1 :] != 0)
-            hashes = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + own[length - 1 :]
-        active = whole & (since < turn) & (turn <= since.astype(np.int64) + shards)
-        at = np.flatnonzero(active[:upto])
-        if len(at):
-            first, n = _distinct(ids, at, length, len(names))
-            parts = [words.take(pa.array(ids[first + i])) for i in range(length)]
-            phrase = pc.binary_join_element_wise(*parts, b" ") if length > 1 else parts[0]
-            columns = [langs.take(pa.array(ids[first])), phrase, pa.array(np.full(len(first), length, np.int32))]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(hashes[first].view(np.int64)), pa.array(n.astype(np.int64))], ["lang", "phrase", "words", "hash", "n"]
-            )
-
-
-def _scan(shard: DataFrame, longest: int, turn: int, shards: int, reached: np.ndarray) -> DataFrame:
-    """Counts, by task, of the phrases of a shard that are being counted in this turn."""
+def _rows(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    """Rows with the given columns of the counts' schema; the others are null."""
+    n = len(next(iter(columns.values())))
+    given = {c: v if isinstance(v, pa.Array) else pa.array(v) for c, v in columns.items()}
+    return pa.RecordBatch.from_arrays([given[f.name].cast(f.type) if f.name in given else pa.nulls(n, f.type) for f in _SCHEMA], schema=_SCHEMA)
+
+
+class _Counter:
+    """Counts phrases of up to ``longest`` words in one scan, the ``turn``-th of all scans."""
+
+    def __init__(self, longest: int, turn: int, shards: int, buckets: int, reached: np.ndarray) -> None:
+        self.longest, self.turn, self.shards, self.buckets, self.reached = longest, turn, shards, buckets, reached
+
+    def due(self, since: np.ndarray) -> np.ndarray:
+        """Whether what began after some scan is still being counted."""
+        return (since < self.turn) & (self.turn <= since.astype(np.int64) + self.shards)
+
+    def count(self, ids: np.ndarray, upto: int, names: list[tuple[str, bytes]]) -> Iterator[pa.RecordBatch]:
+        """Counts of the phrases that start before ``upto``: hashes with their number, and phrases whose hash came up often."""
+        langs = pa.array([lang for lang, _ in names], pa.string())
+        words = pa.array([word for _, word in names], pa.binary())
+        own = np.array([xxhash.xxh64_intdigest(word, xxhash.xxh32_intdigest(lang)) for lang, word in names], np.uint64)[ids]
+        hashes, whole, since, hashed = own, ids != 0, np.zeros(len(ids), np.uint8), []
+        for length in range(1, self.longest + 1):
+            if length > 1:
+                since = np.maximum(often[:-1], often[1:])
+                whole = whole[:-1] & (ids[length - 1 :] != 0)
+                hashes = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + own[length - 1 :]
+            hashed.append(hashes[:upto][(whole & self.due(since))[:upto]])
+            often = self.reached[hashes & np.uint64(len(self.reached) - 1)]
+            at = np.flatnonzero((whole & self.due(often))[:upto])
+            if len(at):
+                first, n = _distinct(ids, at, length, len(names))
+                parts = [words.take(pa.array(ids[first + i])) for i in range(length)]
+                phrase = pc.binary_join_element_wise(*parts, b" ") if length > 1 else parts[0]
+                yield _rows(lang=langs.take(pa.array(ids[first])), phrase=phrase, words=np.full(len(first), length), n=n)
+        if self.turn <= self.shards:
+            sizes = pa.table({"lang": langs, "n": np.bincount(ids[:upto], minlength=len(names))})[1:].group_by("lang").aggregate([("n", "sum")])
+            yield _rows(lang=sizes["lang"].combine_chunks(), words=np.zeros(len(sizes)), n=sizes["n_sum"].combine_chunks())
+        yield self.by_bucket(np.concatenate(hashed))
+
+    def by_bucket(self, hashes: np.ndarray) -> pa.RecordBatch:
+        """Per bucket, which is the lower half of a hash's upper bits, the lower 32 bits of distinct hashes and their numbers up to 255."""
+        found, n = np.unique(hashes, return_counts=True)
+        bucket = (found >> np.uint64(32)) & np.uint64(self.buckets - 1)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.searchsorted(bucket[order], np.arange(self.buckets + 1, dtype=np.uint64))
+        low, n = found[order].astype("<u4"), np.minimum(n, 255).astype(np.uint8)[order]
+        parts = [low[a:b].tobytes() + n[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        return _rows(bucket=np.arange(self.buckets), counts=pa.array(parts, pa.binary()))
+
+
+def _scan(shard: DataFrame, counter: _Counter) -> DataFrame:
+    """The counts of a shard in one turn, by task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: list[tuple[str, bytes]] = [("", _STOP)]
@@ -114,80 +147,85 @@ def _scan(shard: DataFrame, longest: int, turn: int, shards: int, reached: np.nd
                     ids.extend(map(known[lang].__getitem__, words))
                     if len(ids) > _HELD:
                         # The last words wait for those that follow.
-                        rest = [names[i] for i in ids[1 - longest :]] if longest > 1 else []
-                        yield from _counted(np.array(ids), len(ids) - len(rest), names, longest, turn, shards, reached)
+                        rest = [names[i] for i in ids[len(ids) + 1 - counter.longest :]]
+                        yield from counter.count(np.array(ids), len(ids) - len(rest), names)
                         names, known = [("", _STOP)], {}
                         ids = [known.setdefault(of, _Words(of, names))[word] for of, word in rest]
                 ids.append(0)
-        ids.extend([0] * longest)
-        yield from _counted(np.array(ids), len(ids) - longest, names, longest, turn, shards, reached)
+        ids.extend([0] * counter.longest)
+        yield from counter.count(np.array(ids), len(ids) - counter.longest, names)
 
-    return shard.mapInArrow(run, _SCHEMA)
+    return shard.mapInArrow(run, "bucket int, counts binary, lang string, phrase binary, words int, n long")
+
+
+def _frequent(counts: DataFrame, least: int, slots: int) -> np.ndarray:
+    """The entries of the table of ``slots`` for the hashes that came up ``least`` times in all rows of counts."""
+
+    def run(bucket: pa.Table) -> pa.Table:
+        low, n = [], []
+        for data in bucket["counts"]:
+            size = len(data.as_buffer()) // 5
+            low.append(np.frombuffer(data.as_buffer(), "<u4", size))
+            n.append(np.frombuffer(data.as_buffer(), np.uint8, size, 4 * size))
+        found, at = np.unique(np.concatenate(low), return_inverse=True)
+        often = found[np.bincount(at, np.concatenate(n), len(found)) >= least]
+        return pa.table({"slot": np.unique(often & np.uint32(slots - 1)).astype(np.int64)})
+
+    found = counts.where("bucket is not null").select("bucket", "counts").groupBy("bucket").applyInArrow(run, "slot long")
+    return found.distinct().toArrow()["slot"].to_numpy()
 
 
 def phrase_counts(
     docs: DataFrame,
     longest: int = 3,
     least: int = 10,
-    shards: int = 4,
-    slots: int = 1 << 22,
+    shards: int = 2,
+    slots: int = 1 << 24,
     lang_col: str = "lang",
     text_col: str = "text",
 ) -> tuple[DataFrame, DataFrame]:
-    """All phrases of up to ``longest`` words that come up at least ``least`` times in a language, and the languages' words.
+    """All phrases of up to ``longest`` words that come up at least ``least`` times (at most 255) in a language, and the languages' sizes.
 
     Returns the tables ``(lang, phrase, words, f)``, with phrases as UTF-8, and
-    ``(lang, n)``. Phrases don't run over stops, commas, colons, exclamation
+    ``(lang, n)``, the number of words. Phrases don't run over stops, commas, colons, exclamation
     and question marks or line ends. A null language is ``und``; null and empty
-    texts have no words. ``slots`` is the size in bytes of the table that tells
-    frequent phrases; when a corpus has many more frequent phrases than that, less is saved.
+    texts have no words. ``slots``, a power of two, is the size in bytes of the table of frequent hashes; in
+    a corpus with many more frequent phrases than that, more of the rare ones are counted too.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "corpus-shards")
-    own = docs.select(
+    text = F.col(text_col).cast("binary")
+    docs.where(text.isNotNull()).select(
         F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
-        F.col(text_col).cast("binary").alias("text"),
+        text.alias("text"),
+        F.octet_length(text).cast("long").alias("size"),
         (F.monotonically_increasing_id() % shards).cast("int").alias("shard"),
-    )
-    own.where("text is not null").write.partitionBy("shard").parquet(path)
-    corpus = spark.read.schema("lang string, text binary, shard int").parquet(path)
+    ).write.partitionBy("shard").parquet(path)
+    corpus = spark.read.schema("lang string, text binary, size long, shard int").parquet(path)
+    buckets = 1 << max(0, (corpus.agg(F.sum("size")).first()[0] or 0) // _BUCKET).bit_length()
     reached = np.full(slots, _NEVER, np.uint8)
     scans: list[DataFrame] = []
-    waiting, turn, last = None, 0, 0
+    turn = last = 0
     while turn < last + shards:
         turn += 1
         shard = corpus.where(F.col("shard") == (turn - 1) % shards).select("lang", "text")
-        scans.append(written(_scan(shard, longest, turn, shards, reached), "phrases"))
-        found = scans[-1].where(F.col("words") < longest).select("words", "hash", "n")
-        sums = (found if waiting is None else found.union(waiting)).groupBy("words", "hash").agg(F.sum("n").alias("n"))
-        sums = written(sums, "waiting")
-        frequent = sums.where(F.col("n") >= least).select(_slot(F.col("hash"), slots).alias("slot")).distinct()
-        new = frequent.toArrow()["slot"].to_numpy()
+        scans.append(written(_scan(shard, _Counter(longest, turn, shards, buckets, reached)), "phrases"))
+        new = _frequent(reduce(DataFrame.union, scans[-shards:]), least, slots)
         new = new[reached[new] == _NEVER]
         reached[new] = turn
         last = turn if len(new) else last
-        # Phrases of k words are complete after k rounds over all shards.
-        waiting = sums.where((F.col("n") < least) & (F.col("words") * shards > turn))
-    counts = scans[0]
-    for scan in scans[1:]:
-        counts = counts.union(scan)
-    frequent = counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
-    sizes = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+    counts = reduce(DataFrame.union, scans).where("bucket is null")
+    frequent = counts.where("words > 0").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
+    sizes = counts.where("words = 0").groupBy("lang").agg(F.sum("n").alias("n"))
     return written(frequent, "frequent"), written(sizes, "sizes")
 
 
-def _slot(hashed: Column, slots: int) -> Column:
-    """The place of a 64-bit hash, read as unsigned, in a table of ``slots`` entries, a power of two."""
-    return hashed.bitwiseAND(F.lit(slots - 1).cast("long"))
-
-
 def collocations(
     docs: DataFrame,
     longest: int = 3,
     least: int = 10,
     absorbed: int = 50,
     top: int = 2000,
-    shards: int = 4,
     lang_col: str = "lang",
     text_col: str = "text",
 ) -> DataFrame:
@@ -201,7 +239,7 @@ def collocations(
     ``l``, ``r``, ``n`` (all words of the language) and ``score``, ranked by score,
     count and phrase. Counts are exact up to 10^15.
     """
-    counts, sizes = phrase_counts(docs, longest, least, shards, lang_col=lang_col, text_col=text_col)
+    counts, sizes = phrase_counts(docs, longest, least, lang_col=lang_col, text_col=text_col)
     phrases = counts.where("words > 1").withColumn("w", F.split(F.col("phrase").cast("string"), " "))
 
     def part(first: Column | int, n: Column | int) -> Column:
