@@ -16,13 +16,15 @@ entry of it cost work but change no result.
 
 from __future__ import annotations
 
+import os
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import compress, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ from gridpulse.session import fresh_dir
 
 #: Small letters for A-Z, a space for the tab, and a line feed for what ends a piece of text.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
-#: Stands between pieces; no word holds a full stop.
+#: Stands between pieces; no word holds one.
 _STOP = b"."
 #: Words whose phrases a task counts before it passes the counts on.
 _HELD = 1 << 20
@@ -45,19 +47,6 @@ _SCHEMA = pa.schema(
 )
 
 
-class _Words(dict):
-    """Numbers the words of one language; numbers are drawn from a list shared by all languages."""
-
-    def __init__(self, lang: str, names: list[tuple[str, bytes]]) -> None:
-        super().__init__({_STOP: 0})
-        self.lang, self.names = lang, names
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = n = len(self.names)
-        self.names.append((self.lang, word))
-        return n
-
-
 def _slices(text: bytes) -> Iterator[list[bytes]]:
     """The words of a text, with a stop where a piece ends, some at a time."""
     text = text.translate(_PLAIN).replace(b"\n", b" . ")
@@ -69,17 +58,6 @@ def _slices(text: bytes) -> Iterator[list[bytes]]:
         start = end
 
 
-def _distinct(ids: np.ndarray, at: np.ndarray, length: int, n_names: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of the phrases of ``length`` words at some places: the first place of each distinct one, and how many there are."""
-    code = ids[at]
-    for i in range(1, length):
-        if i > 1:
-            code = np.unique(code, return_inverse=True)[1]
-        code = code * n_names + ids[at + i]
-    _, first, n = np.unique(code, return_index=True, return_counts=True)
-    return at[first], n
-
-
 def _rows(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
     """Rows with the given columns of the counts' schema; the others are null."""
     n = len(next(iter(columns.values())))
@@ -87,47 +65,101 @@ def _rows(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([given[f.name].cast(f.type) if f.name in given else pa.nulls(n, f.type) for f in _SCHEMA], schema=_SCHEMA)
 
 
+class _Words:
+    """Consecutive words of texts, with stops between pieces, and the language of each."""
+
+    def __init__(self) -> None:
+        self.words: list[bytes] = []
+        self.langs: list[str] = []
+        self.sizes: list[int] = []
+
+    def add(self, lang: str, words: list[bytes]) -> None:
+        self.words += words
+        self.langs.append(lang)
+        self.sizes.append(len(words))
+
+    def hashes(self) -> np.ndarray:
+        """The hash of each word and its language, 0 for a stop.
+
+        Python's own hash is by far the fastest. Spark starts all Python workers with the same
+        hash seed, 0 unless PYTHONHASHSEED says otherwise, and relies on it for its own partitioning by key.
+        """
+        if os.environ.get("PYTHONHASHSEED", "random") == "random":
+            raise RuntimeError("set PYTHONHASHSEED to the same number in all Python workers")
+        words = np.fromiter(map(hash, self.words), np.int64, len(self.words)).view(np.uint64)
+        langs = np.array([hash(("language", lang)) for lang in self.langs], np.int64).view(np.uint64)
+        return np.where(words == np.array(hash(_STOP)).astype(np.uint64), np.uint64(0), (words ^ np.repeat(langs, self.sizes)) | np.uint64(1))
+
+    def tail(self, n: int) -> _Words:
+        """The last ``n`` words on their own."""
+        rest = _Words()
+        of = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        for i, word in zip(of[len(of) - n :].tolist(), self.words[len(of) - n :], strict=True):
+            rest.add(self.langs[i], [word])
+        return rest
+
+
 class _Counter:
     """Counts phrases of up to ``longest`` words in one scan, the ``turn``-th of all scans."""
 
     def __init__(self, longest: int, turn: int, shards: int, buckets: int, reached: np.ndarray) -> None:
         self.longest, self.turn, self.shards, self.buckets, self.reached = longest, turn, shards, buckets, reached
+        #: The bits of a hash that its bucket and its place there tell.
+        self.known = np.uint64((buckets << 32) - 1)
 
     def due(self, since: np.ndarray) -> np.ndarray:
         """Whether what began after some scan is still being counted."""
         return (since < self.turn) & (self.turn <= since.astype(np.int64) + self.shards)
 
-    def count(self, ids: np.ndarray, upto: int, names: list[tuple[str, bytes]]) -> Iterator[pa.RecordBatch]:
+    def count(self, held: _Words, upto: int) -> Iterator[pa.RecordBatch]:
         """Counts of the phrases that start before ``upto``: hashes with their number, and phrases whose hash came up often."""
-        langs = pa.array([lang for lang, _ in names], pa.string())
-        words = pa.array([word for _, word in names], pa.binary())
-        own = np.array([xxhash.xxh64_intdigest(word, xxhash.xxh32_intdigest(lang)) for lang, word in names], np.uint64)[ids]
-        hashes, whole, since, hashed = own, ids != 0, np.zeros(len(ids), np.uint8), []
+        own = held.hashes()
+        lang = np.repeat(np.arange(len(held.sizes)), held.sizes)
+        hashes, whole, since, hashed, frequent = own, own != 0, np.zeros(len(own), np.uint8), [], []
+        if self.turn <= self.shards:
+            n = np.bincount(lang[:upto][whole[:upto]], minlength=len(held.langs))
+            sizes = pa.table({"lang": pa.array(held.langs, pa.string()), "n": n}).group_by("lang").aggregate([("n", "sum")])
+            yield _rows(lang=sizes["lang"].combine_chunks(), words=np.zeros(len(sizes)), n=sizes["n_sum"].combine_chunks())
         for length in range(1, self.longest + 1):
             if length > 1:
                 since = np.maximum(often[:-1], often[1:])
-                whole = whole[:-1] & (ids[length - 1 :] != 0)
+                whole = whole[:-1] & (own[length - 1 :] != 0)
                 hashes = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + own[length - 1 :]
             hashed.append(hashes[:upto][(whole & self.due(since))[:upto]])
-            often = self.reached[hashes & np.uint64(len(self.reached) - 1)]
-            at = np.flatnonzero((whole & self.due(often))[:upto])
+            one, two = _entries(hashes & self.known, len(self.reached))
+            often = np.maximum(self.reached[one], self.reached[two])
+            frequent.append(np.flatnonzero((whole & self.due(often))[:upto]))
+        yield self.by_bucket(np.concatenate(hashed))
+        yield from self.phrases(held, lang, frequent)
+
+    def phrases(self, held: _Words, lang: np.ndarray, frequent: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """The phrases that start at some places, by their length, with the number of each."""
+        needed = np.zeros(len(lang), bool)
+        for length, at in enumerate(frequent, 1):
+            for i in range(length):
+                needed[at + i] = True
+        langs = {name: i for i, name in enumerate(dict.fromkeys(held.langs))}
+        of = np.array([langs[name] for name in held.langs], np.int64)[lang] if len(lang) else lang
+        numbers: dict[bytes, int] = defaultdict(count().__next__)
+        ids = np.zeros(len(lang), np.int64)
+        ids[needed] = [numbers[word] for word in compress(held.words, needed.tolist())]
+        words, names = pa.array(numbers, pa.binary()), pa.array(langs, pa.string())
+        for length, at in enumerate(frequent, 1):
             if len(at):
-                first, n = _distinct(ids, at, length, len(names))
+                code = of[at]
+                for i in range(length):
+                    code = (np.unique(code, return_inverse=True)[1] if i > 1 else code) * len(words) + ids[at + i]
+                _, first, n = np.unique(code, return_index=True, return_counts=True)
+                first = at[first]
                 parts = [words.take(pa.array(ids[first + i])) for i in range(length)]
                 phrase = pc.binary_join_element_wise(*parts, b" ") if length > 1 else parts[0]
-                yield _rows(lang=langs.take(pa.array(ids[first])), phrase=phrase, words=np.full(len(first), length), n=n)
-        if self.turn <= self.shards:
-            sizes = pa.table({"lang": langs, "n": np.bincount(ids[:upto], minlength=len(names))})[1:].group_by("lang").aggregate([("n", "sum")])
-            yield _rows(lang=sizes["lang"].combine_chunks(), words=np.zeros(len(sizes)), n=sizes["n_sum"].combine_chunks())
-        yield self.by_bucket(np.concatenate(hashed))
+                yield _rows(lang=names.take(pa.array(of[first])), phrase=phrase, words=np.full(len(first), length), n=n)
 
     def by_bucket(self, hashes: np.ndarray) -> pa.RecordBatch:
-        """Per bucket, which is the lower half of a hash's upper bits, the lower 32 bits of distinct hashes and their numbers up to 255."""
-        found, n = np.unique(hashes, return_counts=True)
-        bucket = (found >> np.uint64(32)) & np.uint64(self.buckets - 1)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.searchsorted(bucket[order], np.arange(self.buckets + 1, dtype=np.uint64))
-        low, n = found[order].astype("<u4"), np.minimum(n, 255).astype(np.uint8)[order]
+        """Per bucket, given by the bits above the lower 32, those 32 bits of distinct hashes and their numbers up to 255."""
+        found, n = np.unique(hashes & self.known, return_counts=True)
+        cuts = np.searchsorted(found, np.arange(self.buckets + 1, dtype=np.uint64) << np.uint64(32))
+        low, n = found.astype("<u4"), np.minimum(n, 255).astype(np.uint8)
         parts = [low[a:b].tobytes() + n[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         return _rows(bucket=np.arange(self.buckets), counts=pa.array(parts, pa.binary()))
 
@@ -136,30 +168,31 @@ def _scan(shard: DataFrame, counter: _Counter) -> DataFrame:
     """The counts of a shard in one turn, by task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names: list[tuple[str, bytes]] = [("", _STOP)]
-        known: dict[str, _Words] = {}
-        ids: list[int] = []
+        held = _Words()
         for b in batches:
             for lang, text in zip(b.column(0).to_pylist(), b.column(1), strict=True):
                 for words in _slices(text.as_py()):
-                    if lang not in known:
-                        known[lang] = _Words(lang, names)
-                    ids.extend(map(known[lang].__getitem__, words))
-                    if len(ids) > _HELD:
+                    held.add(lang, words)
+                    if len(held.words) > _HELD:
                         # The last words wait for those that follow.
-                        rest = [names[i] for i in ids[len(ids) + 1 - counter.longest :]]
-                        yield from counter.count(np.array(ids), len(ids) - len(rest), names)
-                        names, known = [("", _STOP)], {}
-                        ids = [known.setdefault(of, _Words(of, names))[word] for of, word in rest]
-                ids.append(0)
-        ids.extend([0] * counter.longest)
-        yield from counter.count(np.array(ids), len(ids) - counter.longest, names)
+                        rest = held.tail(counter.longest - 1)
+                        yield from counter.count(held, len(held.words) - len(rest.words))
+                        held = rest
+                held.add(lang, [_STOP])
+        held.add("", [_STOP] * counter.longest)
+        yield from counter.count(held, len(held.words) - counter.longest)
 
     return shard.mapInArrow(run, "bucket int, counts binary, lang string, phrase binary, words int, n long")
 
 
+def _entries(hashes: np.ndarray, slots: int) -> list[np.ndarray]:
+    """The two entries of each hash in a table of ``slots``, a power of two."""
+    shift = np.uint64(65 - slots.bit_length())
+    return [((hashes * np.uint64(odd)) >> shift).astype(np.int64) for odd in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
+
+
 def _frequent(counts: DataFrame, least: int, slots: int) -> np.ndarray:
-    """The entries of the table of ``slots`` for the hashes that came up ``least`` times in all rows of counts."""
+    """The entries, in a table of ``slots``, of the hashes that came up ``least`` times in all rows of counts."""
 
     def run(bucket: pa.Table) -> pa.Table:
         low, n = [], []
@@ -169,10 +202,11 @@ def _frequent(counts: DataFrame, least: int, slots: int) -> np.ndarray:
             n.append(np.frombuffer(data.as_buffer(), np.uint8, size, 4 * size))
         found, at = np.unique(np.concatenate(low), return_inverse=True)
         often = found[np.bincount(at, np.concatenate(n), len(found)) >= least]
-        return pa.table({"slot": np.unique(often & np.uint32(slots - 1)).astype(np.int64)})
+        hashes = often + np.uint64(bucket["bucket"][0].as_py() << 32)
+        return pa.table({"entry": np.unique(np.concatenate(_entries(hashes, slots)))})
 
-    found = counts.where("bucket is not null").select("bucket", "counts").groupBy("bucket").applyInArrow(run, "slot long")
-    return found.distinct().toArrow()["slot"].to_numpy()
+    found = counts.where("bucket is not null").select("bucket", "counts").groupBy("bucket").applyInArrow(run, "entry long")
+    return found.distinct().toArrow()["entry"].to_numpy()
 
 
 def phrase_counts(
@@ -180,7 +214,7 @@ def phrase_counts(
     longest: int = 3,
     least: int = 10,
     shards: int = 2,
-    slots: int = 1 << 24,
+    slots: int = 1 << 25,
     lang_col: str = "lang",
     text_col: str = "text",
 ) -> tuple[DataFrame, DataFrame]:
