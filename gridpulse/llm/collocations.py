@@ -17,6 +17,7 @@ entry of it cost work but change no result.
 from __future__ import annotations
 
 import os
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -107,6 +108,13 @@ class _Counter:
         #: The bits of a hash that its bucket and its place there tell.
         self.known = np.uint64((buckets << 32) - 1)
 
+    def __getstate__(self) -> dict:
+        """What tasks get: the table of frequent hashes is mostly empty and sent in compressed form."""
+        return vars(self) | {"reached": zlib.compress(self.reached, 1)}
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state, reached=np.frombuffer(zlib.decompress(state["reached"]), np.uint8))
+
     def due(self, since: np.ndarray) -> np.ndarray:
         """Whether what began after some scan is still being counted."""
         return (since < self.turn) & (self.turn <= since.astype(np.int64) + self.shards)
