@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpulse.functions.geohash import SIDE, bits_to_code, code_to_key, key_bits, key_ix, key_iy, key_to_code, true_bounds
+from gridpulse.functions.geohash import SIDE, bits_to_code, code_to_key, key_bits, key_ix, key_iy, key_to_code, legacy_bounds, true_bounds
 from gridpulse.functions.time import slot_of
 from gridpulse.operators.routes import trip_cell_keys
 
@@ -261,9 +261,13 @@ def congested_cell_zones(congestion: DataFrame, threshold: float = 300.0) -> Dat
     )
 
 
-def trip_heat_layer(congestion: DataFrame, threshold: float = 300.0, carry: list[str] | None = None) -> DataFrame:
+def trip_heat_layer(
+    congestion: DataFrame, threshold: float = 300.0, carry: list[str] | None = None, legacy: bool = False
+) -> DataFrame:
     """Heat rectangles of per-cell congestion; opacity saturates at the threshold.
 
+    Rectangles are the cells' true bounds or, with ``legacy``, the fixed boxes of older maps.
+
     ``carry`` names further congestion columns to keep beside the layer, so
     callers never need to join the layer back to its own input.
     """
@@ -277,5 +281,5 @@ def trip_heat_layer(congestion: DataFrame, threshold: float = 300.0, carry: list
         *(carry or []),
         v.alias("value"),
         F.when(v > t, F.lit(1.0)).otherwise(v / t).alias("opacity"),
-        *true_bounds(k),
+        *(legacy_bounds(k) if legacy else true_bounds(k)),
     )

@@ -28,8 +28,8 @@ from gridpulse.sources.tables import read_trip_rows, table_path
 LAYER_COLUMNS = ["cell", "avg_block_time", "n_trips", "opacity", "north", "south", "east", "west", "fragment"]
 
 
-def _layer(congestion: DataFrame, threshold: float, template: str) -> DataFrame:
-    layer = cg.trip_heat_layer(congestion, threshold, carry=["avg_block_time", "n_trips"]).drop("value")
+def _layer(congestion: DataFrame, threshold: float, template: str, legacy: bool = False) -> DataFrame:
+    layer = cg.trip_heat_layer(congestion, threshold, carry=["avg_block_time", "n_trips"], legacy=legacy).drop("value")
     return with_fragment(layer, template).select(*LAYER_COLUMNS)
 
 
@@ -57,11 +57,14 @@ def batch_congestion_heat_job(
     output: str,
     fmt: str = "csv",
     template: str = FRAGMENT_TEMPLATE,
+    cover: str = "sampled",
+    legacy: bool = False,
 ) -> DataFrame:
     """Trip CSV rows to a congestion heat layer over ``[start, end)``.
 
     Writes one fragment per line to ``<output>/congestion-<start>to<end>``
-    and fails if that folder exists. The raw rows are registered as the view
+    and fails if that folder exists. ``cover`` chooses sampled or exact routes,
+    ``legacy`` the fixed boxes of older maps in place of the cells' bounds. The raw rows are registered as the view
     ``tripdata`` for ad-hoc SQL alongside the job.
     """
     out_dir = f"{output.rstrip('/')}/congestion-{start}to{end}"
@@ -69,7 +72,7 @@ def batch_congestion_heat_job(
     raw = read_trip_rows(spark, input_path, fmt)
     raw.createOrReplaceTempView("tripdata")
     clean = tp.trip_clean(tp.trip_normalize(spark.table("tripdata")), start, end)
-    return _write_layer(spark, _layer(cg.cell_congestion(clean), threshold, template), out_dir)
+    return _write_layer(spark, _layer(cg.cell_congestion(clean, cover), threshold, template, legacy), out_dir)
 
 
 def calendar_congestion_heat_job(
@@ -82,18 +85,45 @@ def calendar_congestion_heat_job(
     output: str,
     fmt: str = "csv",
     template: str = FRAGMENT_TEMPLATE,
+    cover: str = "sampled",
+    legacy: bool = False,
 ) -> DataFrame:
     """The congestion heat layer of one recurring slot (``19h``, ``1wd``, ``1md``, ``1m``) within a period.
 
     Writes fragments to ``<output>/congestion-<start>to<end>-<slot>``; an
-    unknown slot unit is rejected before anything is read.
+    unknown slot unit is rejected before anything is read. ``cover`` and
+    ``legacy`` are as for the layer of a whole period.
     """
     n, unit = parse_slot(slot)
     out_dir = f"{output.rstrip('/')}/congestion-{start}to{end}-{n}{unit}"
     require_absent(spark, out_dir)
     raw = read_trip_rows(spark, input_path, fmt)
     clean = tp.trip_calendar_slice(tp.trip_clean(tp.trip_normalize(raw), start, end), slot)
-    return _write_layer(spark, _layer(cg.cell_congestion(clean), threshold, template), out_dir)
+    return _write_layer(spark, _layer(cg.cell_congestion(clean, cover), threshold, template, legacy), out_dir)
+
+
+def heat_map_migration_job(
+    spark: SparkSession, input_path: str, start: str, end: str, threshold: float, output: str, fmt: str = "csv"
+) -> DataFrame:
+    """The congestion map as it used to be drawn and as it should be, and how each cell changes between them.
+
+    The old map has sampled routes and fixed boxes and goes to ``<output>/old``;
+    the new one has every cell on a trip's line and true bounds and goes to ``<output>/new``. Clean trips are
+    parsed once, into the work folder. Returns a row per cell on either map with its average,
+    trips and opacity on both; those of a map that lacks the cell are null.
+    """
+    maps = {"old": ("sampled", True), "new": ("exact", False)}
+    for name in maps:
+        require_absent(spark, f"{output.rstrip('/')}/{name}")
+    parsed = fresh_dir(spark, "clean-trips")
+    tp.trip_clean(tp.trip_normalize(read_trip_rows(spark, input_path, fmt)), start, end).write.parquet(parsed)
+    sides = []
+    for name, (cover, legacy) in maps.items():
+        layer = _layer(cg.cell_congestion(spark.read.parquet(parsed), cover), threshold, FRAGMENT_TEMPLATE, legacy)
+        layer = _write_layer(spark, layer, f"{output.rstrip('/')}/{name}")
+        values = {"avg": "avg_block_time", "trips": "n_trips", "opacity": "opacity"}
+        sides.append(layer.select("cell", *(F.col(c).alias(f"{name}_{n}") for n, c in values.items())))
+    return sides[0].join(sides[1], "cell", "full")
 
 
 @dataclass(frozen=True)
@@ -207,6 +237,11 @@ def calendar_congestion_heat_job_query(spark: SparkSession, folder: str) -> Data
     )
 
 
+def heat_map_migration_job_query(spark: SparkSession, folder: str) -> DataFrame:
+    out = fresh_dir(spark, "heat_map_migration_job")
+    return heat_map_migration_job(spark, _trip_rows_path(folder), "2015-01-01", "2016-01-01", 300.0, out, fmt="parquet")
+
+
 def heat_fragments_query(spark: SparkSession, folder: str) -> DataFrame:
     return heat_fragments(tq.trip_heat_layer(spark, folder))
 
@@ -243,6 +278,13 @@ slot_clean AS (SELECT * FROM clean WHERE hour(make_timestamp(pickup_time * 10000
 SELECT {d.key_code('k')} AS cell, avg(c.duration / r.n_cells) AS avg_block_time, count(*) AS n_trips
 FROM slot_clean c JOIN sampled r USING (trip_id) GROUP BY k""")
 
+HEAT_MAP_MIGRATION_JOB_SQL = f"""
+WITH a AS ({tq.CELL_CONGESTION_SQL}), b AS ({tq.CELL_CONGESTION_EXACT_SQL})
+SELECT coalesce(a.cell, b.cell) AS cell, a.avg_block_time AS old_avg, a.n_trips AS old_trips,
+       least(a.avg_block_time / 300.0, 1.0 + 0 * a.n_trips) AS old_opacity, b.avg_block_time AS new_avg, b.n_trips AS new_trips,
+       least(b.avg_block_time / 300.0, 1.0 + 0 * b.n_trips) AS new_opacity
+FROM a FULL OUTER JOIN b ON a.cell = b.cell"""
+
 HEAT_FRAGMENTS_SQL = f"""
 WITH hl AS ({tq.TRIP_HEAT_LAYER_SQL})
 SELECT cell, printf('{_DUCK_FRAGMENT}', opacity, north, south, east, west) AS fragment FROM hl"""

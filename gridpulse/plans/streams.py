@@ -22,7 +22,7 @@ from gridpulse.plans import snapshots as sq
 from gridpulse.session import fresh_dir, work_root
 from gridpulse.sources.files import ensure_folder
 from gridpulse.sources.tables import read_table, table_path
-from gridpulse.streaming import landing, refresh, snapshots, windows
+from gridpulse.streaming import alerts, landing, refresh, snapshots, windows
 from gridpulse.streaming.sources import (
     DRIVER_TOPICS,
     END_OF_INPUT,
@@ -163,6 +163,20 @@ def live_batch_completions_job(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.read_completions(spark, _replayed_snapshots(spark, folder, "live_batch_completions_job"))
 
 
+def shortage_alert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for cells short of drivers, from the batches that the snapshot job completes."""
+    root = _replayed_snapshots(spark, folder, "shortage_alert_job")
+    fn = alerts.shortage_writer(root, f"{root}-alerts")
+    replay_to_end(lambda: [refresh.start_commit_stream(_live_commits(spark, root, "ratio"), fn, f"{root}-alerts/_checkpoint", REPLAY)])
+    return alerts.read_alerts(spark, root, f"{root}-alerts")
+
+
+def run_shortage_alerts(spark: SparkSession, snapshot_root: str, output: str) -> StreamingQuery:
+    """Follow the live snapshot job and write each change of a shortage alert under ``<output>/changes``."""
+    fn = alerts.shortage_writer(snapshot_root, output)
+    return refresh.start_commit_stream(_live_commits(spark, snapshot_root, "ratio"), fn, f"{output}/_checkpoint", {"processingTime": "30 seconds"})
+
+
 def run_stream_batch_snapshots(
     spark: SparkSession, brokers: str, driver_topics: str, output: str, checkpoint: str | None = None
 ) -> StreamingQuery:
@@ -204,9 +218,9 @@ def run_processing_time_batches(spark: SparkSession, brokers: str, driver_topics
 COMMITS_SCHEMA = "snapshot_dir string, committed_at timestamp"
 
 
-def _live_commits(spark: SparkSession, snapshot_root: str) -> DataFrame:
-    """Completions as they come; the consumers may start before the first snapshot."""
-    folder = f"{snapshot_root.rstrip('/')}/_commits"
+def _live_commits(spark: SparkSession, snapshot_root: str, kind: str | None = None) -> DataFrame:
+    """Completions as they come, of one kind or both; the consumers may start before the first snapshot."""
+    folder = f"{snapshot_root.rstrip('/')}/_commits" + (f"/kind={kind}" if kind else "")
     ensure_folder(spark, folder)
     return spark.readStream.schema(COMMITS_SCHEMA).parquet(folder)
 
@@ -285,6 +299,15 @@ STREAM_BATCH_SNAPSHOTS_JOB_SQL = f"""
 WITH {mq.BATCH_METRICS_CTE}
 SELECT batch_start, kind, cell, value FROM metrics"""
 
+SHORTAGE_ALERT_JOB_SQL = f"""
+WITH short AS ({mq.SHORTAGE_CELLS_SQL}),
+runs AS (SELECT *, batch_start - row_number() OVER (PARTITION BY cell ORDER BY batch_start) * INTERVAL 10 MINUTE AS run FROM short),
+newest AS (SELECT max(time_bucket(INTERVAL 10 MINUTE, {d.utc('kafka_ts')})) AS b
+           FROM (SELECT kafka_ts FROM driver_ping_messages UNION ALL SELECT kafka_ts FROM ride_request_messages))
+SELECT cell, min(batch_start) AS first_batch, max(batch_start) AS last_batch, count(*) AS n_batches, min(ratio) AS worst_ratio,
+       CAST(sum(shortfall) AS BIGINT) AS shortfall, max(batch_start) = (SELECT b FROM newest) AS is_open
+FROM runs GROUP BY cell, run"""
+
 LIVE_BATCH_COMPLETIONS_JOB_SQL = f"""
 WITH {mq.BATCH_METRICS_CTE},
 arrived AS (SELECT time_bucket(INTERVAL 10 MINUTE, {d.utc('kafka_ts')}) AS b FROM driver_ping_messages

@@ -61,6 +61,34 @@ def read_string(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def remove_written(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller wrote in this run."""
+    fs, p = _fs_path(spark, folder)
+    fs.delete(p, True)
+
+
+def first_lines(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """The first line of each text file, compressed or not; empty files are left out.
+
+    Files are opened side by side and closed after one line, so that thousands take seconds and no Spark job.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def first(path: str) -> str | None:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        stream = p.getFileSystem(conf).open(p)
+        try:
+            codec = codecs.getCodec(p)
+            text = codec.createInputStream(stream) if codec else stream
+            return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8")).readLine()
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(32) as pool:
+        return {path: line for path, line in zip(paths, pool.map(first, paths), strict=True) if line}
+
+
 def publish_files(spark: SparkSession, staging: str, targets: dict[str, str]) -> list[str]:
     """Move the one data file of each folder of a write partitioned by two columns to its target path.
 

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridpulse.sources.files import first_lines
+
 # Raw trip CSV columns the jobs read by header name; all others are ignored.
 TRIP_TEXT_COLUMNS = [
     "tpep_pickup_datetime",
@@ -34,7 +36,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_trip_rows(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+def read_trip_rows(spark: SparkSession, path: str | list[str], fmt: str = "csv") -> DataFrame:
     """Raw trip rows with every field as text.
 
     ``fmt="csv"`` reads exports with a header, by column name and without
@@ -45,10 +47,9 @@ def read_trip_rows(spark: SparkSession, path: str, fmt: str = "csv") -> DataFram
         reader = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
         # Spark takes the first file's header for all, so files are read in groups of equal headers.
         by_header: dict[str, list[str]] = {}
-        for row in spark.read.format("binaryFile").load(path).select("path").collect():
-            first = spark.read.text(row["path"]).first()
-            if first:
-                by_header.setdefault(first["value"], []).append(row["path"])
+        files = [row["path"] for row in spark.read.format("binaryFile").load(path).select("path").collect()]
+        for file, header in first_lines(spark, files).items():
+            by_header.setdefault(header, []).append(file)
         if not by_header:
             raise ValueError(f"no trip rows under {path}")
         groups = [reader.csv(files) for files in by_header.values()]
@@ -56,7 +57,7 @@ def read_trip_rows(spark: SparkSession, path: str, fmt: str = "csv") -> DataFram
         if "source_file" not in raw.columns:
             raw = raw.withColumn("source_file", F.regexp_extract(F.input_file_name(), r"[^/]+$", 0))
     elif fmt == "parquet":
-        raw = spark.read.parquet(path)
+        raw = spark.read.parquet(*([path] if isinstance(path, str) else path))
     else:
         raise ValueError(f"unsupported trip row format {fmt!r}")
     missing = [c for c in TRIP_TEXT_COLUMNS if c not in raw.columns]

@@ -20,37 +20,49 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridpulse.operators.market import live_opacity, with_bounds
 from gridpulse.operators.snapshots import SNAPSHOT_KEY, cell_state, classify_lines, parse_dir
+from gridpulse.sources.files import remove_written
 
 COMMIT_SCHEMA = "snapshot_dir string, committed_at timestamp"
 COMPLETION_SCHEMA = "snapshot_dir string, committed_at timestamp, root string, kind string, launch_ms bigint, batch_ms bigint"
 LinesOf = Callable[[DataFrame], DataFrame]
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
+#: Versions of a folder that stay after newer ones were written, for readers that still use them.
+KEPT_VERSIONS = 20
+#: What this process wrote, by folder.
+_written: dict[str, list[int]] = {}
+
+
+def newest_version(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """The newest finished version of a folder (older than ``before``): one listing, then a look at the newest ones only."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(folder)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
+        return None
+    # All names in one text, as asking for each would take longer than the listing.
+    names = jvm.org.apache.commons.lang3.ArrayUtils.toString(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(p)))
+    found = sorted((int(v) for v in re.findall(r"/v=(\d+)(?=[,}])", names)), reverse=True)
+    of_age = (v for v in found if before is None or v < before)
+    return next((v for v in of_age if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/v={v}/_SUCCESS"))), None)
 
 
 def read_version(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
     """The newest complete version of a versioned folder (older than ``before``), or an empty frame."""
-    versions = [v for v in _versions(spark, folder) if before is None or v < before]
-    if not versions:
+    version = newest_version(spark, folder, before)
+    if version is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{folder}/v={versions[-1]}")
+    return spark.read.schema(schema).parquet(f"{folder}/v={version}")
 
 
 def write_version(df: DataFrame, folder: str, epoch: int) -> None:
+    """Write a version; of those that this process wrote before, the newest ``KEPT_VERSIONS`` stay."""
     df.write.mode("overwrite").parquet(f"{folder}/v={epoch}")
+    own = _written.setdefault(folder, [])
+    if epoch not in own:
+        own.append(epoch)
+    while len(own) > KEPT_VERSIONS:
+        remove_written(df.sparkSession, f"{folder}/v={own.pop(0)}")
 
 
 def _merge_completions(spark: SparkSession, folder: str, batch: DataFrame, epoch: int) -> DataFrame:

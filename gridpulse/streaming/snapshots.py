@@ -77,11 +77,17 @@ def _arrival_rows(driver_messages: DataFrame, request_messages: DataFrame) -> Da
     return p.unionByName(r, allowMissingColumns=True)
 
 
+def cell_sides(counts: DataFrame, by: list[str]) -> DataFrame:
+    """Supply and demand per cell, from counts ``n``."""
+    side = [F.coalesce(F.sum(F.when(F.col("side") == i, F.col("n"))), F.lit(0)) for i in (0, 1)]
+    usable = counts.filter(F.col("cell_key").isNotNull())
+    return usable.groupBy(*by, "cell_key").agg(side[0].alias("supply"), side[1].alias("demand"))
+
+
 def _metrics(counts: DataFrame, by: list[str]) -> DataFrame:
     """Both kinds of value per cell, from counts ``n`` per cell, driver and minute."""
     usable = counts.filter(F.col("cell_key").isNotNull())
-    side = [F.coalesce(F.sum(F.when(F.col("side") == i, F.col("n"))), F.lit(0)) for i in (0, 1)]
-    ratio = usable.groupBy(*by, "cell_key").agg(side[0].alias("supply"), side[1].alias("demand"))
+    ratio = cell_sides(counts, by)
     ratio = ratio.select(*by, "cell_key", F.lit("ratio").alias("kind"), ratio_value(F.col("supply"), F.col("demand")).alias("value"))
     pings = usable.filter((F.col("side") == 0) & (F.col("status") == "ok"))
     minutes = pings.groupBy(*by, "cell_key", "driver_id", "minute").agg(F.sum("n").alias("n_pings"))
@@ -126,6 +132,17 @@ def due_batches(seen: list[int], clock_ms: int, before: tuple | None) -> tuple[l
     return sorted({*again, *new}), (clock, first, last, max(following, over))
 
 
+def batch_counts(spark: SparkSession, out: str, starts: list[int]) -> DataFrame | None:
+    """The counts of some batches, given by their starts; None if no hour of theirs has any."""
+    folder = f"{out.rstrip('/')}/_counts"
+    hours = sorted({b // HOUR_MS * HOUR_MS for b in starts})
+    paths = [p for h in hours if path_exists(spark, p := f"{folder}/hour_ms={h}")]
+    if not paths:
+        return None
+    counts = spark.read.schema(COUNTS_SCHEMA).option("basePath", folder).parquet(*paths)
+    return counts.filter(F.col("batch_ms").isin(starts))
+
+
 def snapshot_writer(out: str, launch_ms: int) -> Callable[[DataFrame, int], None]:
     """foreachBatch function adding a micro-batch to the counts and writing the snapshots that are due."""
     root = out.rstrip("/")
@@ -157,12 +174,9 @@ def snapshot_writer(out: str, launch_ms: int) -> Callable[[DataFrame, int], None
         def target(kind: str, start: int) -> str:
             return f"{snapshot_dir(out, kind, launch_ms, start + BATCH_MS)}/part-{epoch:010d}"
 
-        hours = sorted({b // HOUR_MS * HOUR_MS for b in due})
-        paths = [p for h in hours if path_exists(spark, p := f"{root}/_counts/hour_ms={h}")]
+        counts = batch_counts(spark, root, due)
         targets = {f"kind={k}/batch_ms={b}": target(k, b) for k in KINDS for b in due}
-        if paths:
-            counts = spark.read.schema(COUNTS_SCHEMA).option("basePath", f"{root}/_counts").parquet(*paths)
-            counts = counts.filter(F.col("batch_ms").isin(due))
+        if counts is not None:
             staging = f"{root}/_staging/{uuid4().hex}"
             lines = _lines(_metrics(counts, ["batch_ms"]), "kind", "batch_ms")
             lines.repartition("kind", "batch_ms").write.partitionBy("kind", "batch_ms").text(staging)
