@@ -37,6 +37,8 @@ FITTING = 0.9
 CHUNK = BLOCK * 2048
 #: Words whose ids a worker remembers, in each of two generations.
 REMEMBERED = 150_000
+#: Characters of the longest word that is remembered; in text without spaces a "word" can be a whole passage.
+LONGEST = 40
 #: Small letters of one code point in every Unicode form that composes them.
 LETTERS = r"[a-z\u00df-\u00f6\u00f8-\u00ff]"
 _PLAIN = re.compile(f"{LETTERS}+")
@@ -181,7 +183,8 @@ class WordEncoder(dict):
             else:
                 ids = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
             found = struct.pack(f"<{len(ids)}I", *ids)
-        self[word] = found
+        if len(word) <= LONGEST:
+            self[word] = found
         return found
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
