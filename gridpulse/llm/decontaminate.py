@@ -1,9 +1,9 @@
 """Removal of benchmark passages from training text by shared word windows.
 
-Every run of ``length`` words of a benchmark item goes into one hash table,
-which is sent to all tasks when its counted size allows. Documents are scanned
-window by window against it. The table is keyed by the windows' words, so each
-match is verified by comparing them, and only matches are shuffled.
+Every run of ``length`` words of a benchmark item goes into a hash set of bits,
+which is sent to all tasks and has the same bound however large the benchmark is. Documents are scanned
+window by window against it. Only windows that hit it are looked up in the table of all benchmark
+windows, which verifies them by their words; no others are shuffled.
 """
 
 from __future__ import annotations
@@ -20,8 +20,14 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Words scanned at a time, so that a very long document needs no array of all its windows.
 BLOCK = 2000
 
-#: Distinct windows up to which the benchmark is broadcast (about 100 bytes each); a larger one is joined by a shuffle.
-MAX_BROADCAST = 300_000
+#: Rows of 64 bits in the hash set of benchmark windows, a power of two (about 40 MB when all are in use).
+SLOTS = 1 << 20
+
+
+def _slot(window: Column) -> tuple[Column, Column]:
+    """The row of a window in the hash set, and its bit there."""
+    hashed = F.xxhash64(window)
+    return hashed.bitwiseAND(F.lit(SLOTS - 1).cast("long")), F.shiftrightunsigned(hashed, 40).bitwiseAND(F.lit(63).cast("long")).cast("int")
 
 
 def words(text: Column) -> Column:
@@ -65,9 +71,9 @@ def contamination(
     Equal rows are scanned alike and each get a row. Null texts have no words.
     """
     known = written(benchmark_windows(benchmark, length), "benchmark")
-    lengths, n_known = known.agg(F.sort_array(F.collect_set("n")), F.count(F.lit(1))).first()
-    if n_known <= MAX_BROADCAST:
-        known = F.broadcast(known)
+    lengths = known.agg(F.sort_array(F.collect_set("n"))).first()[0]
+    slot, bit = _slot(F.col("known"))
+    marks = known.select(slot.alias("slot"), bit.alias("bit")).groupBy("slot").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("marks"))
     longest = max([*lengths, length])
     tokens = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), words(F.col(text_col)).alias("w"))
     starts = F.explode(F.sequence(F.lit(0), F.greatest(F.size("w") - 1, F.lit(0)), F.lit(BLOCK)))
@@ -78,14 +84,20 @@ def contamination(
         F.size("w").alias("n_words"),
         F.slice("w", F.col("start") + 1, BLOCK + longest - 1).alias("w"),
     )
-    # A first entry without a window stands for the document itself and passes the join unmatched.
+    # A first entry without a window stands for the document itself and passes the joins unmatched.
     itself = F.when(
         F.col("start") == 0,
         F.array(F.struct(F.lit(-1).alias("at"), F.lit(0).alias("length"), F.lit(None).cast("string").alias("window"))),
     ).otherwise(F.array())
     runs = F.concat(itself, *(_runs(F.col("w"), k, F.lit(BLOCK)) for k in lengths))
     scanned = blocks.select("id", "text_hash", "start", "n_words", F.explode(runs).alias("r"))
-    met = scanned.join(known, F.col("r.window") == F.col("known"), "left").where("known is not null or r.window is null")
+    slot, bit = _slot(F.col("r.window"))
+    placed = scanned.withColumn("at", slot).withColumn("bit", bit)
+    likely = placed.join(F.broadcast(marks), F.col("at") == F.col("slot"), "left").where("bit_get(marks, bit) = 1 or r.window is null")
+    # Entries without a window are spread by their text; no window starts with a zero byte.
+    key = F.coalesce("r.window", F.concat(F.lit("\0"), F.col("text_hash").cast("string")))
+    likely = likely.select("id", "text_hash", "start", "n_words", "r", key.alias("key"))
+    met = likely.join(known, F.col("key") == F.col("known"), "left").where("known is not null or r.window is null")
     hit = F.when(F.col("known").isNotNull(), F.struct((F.col("start") + F.col("r.at")).alias("first"), F.col("r.length").alias("n")))
     found = met.groupBy("id", "text_hash", "n_words").agg(
         F.array_sort(F.collect_set(hit)).alias("spans"),
