@@ -1,10 +1,10 @@
-"""Exact duplicates by merging sorted runs of text digests up a tree.
+"""Exact duplicates by merging text digests up a tree.
 
-Every input partition makes a run: the digests of its texts in sorted order,
-each with its smallest id. Runs then meet in rounds, ``fan_in`` of them at a
-time, and a merged run keeps one row per digest with the smallest id so far. A
-text that a third of all rows share is thus one row per run from the first
-round on, and no task ever gathers its copies.
+The digests of each input partition are written in sorted order, each with its
+row's id. They then meet in rounds, ``fan_in`` partitions' worth at a time, and each
+round keeps one row per digest with the smallest id so far. Spark merges by hash aggregation, which is
+faster here than merging the sorted rows; the order only makes the written digests smaller. A text that a third of all rows
+share is thus one row per partition from the first round on, and no task ever gathers its copies.
 """
 
 from __future__ import annotations
