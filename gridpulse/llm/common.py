@@ -29,6 +29,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_prefix(df: DataFrame) -> str:
+    """Underscores that no column of the table starts with, for names of helper columns beside its own."""
+    prefix = "_"
+    while any(c.startswith(prefix) for c in df.columns):
+        prefix += "_"
+    return prefix
+
+
 def file_system(path: str):
     """The pyarrow file system of a path or URI as Spark spells it, and the path within it."""
     from pyarrow import fs

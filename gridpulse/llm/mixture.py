@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpulse.llm.common import WORD, written
+from gridpulse.llm.common import WORD, free_prefix, written
 
 #: Documents, or open ones of lower blocks, that meet in a block.
 FAN_IN = 64
@@ -133,10 +133,11 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", **how) -> DataFrame:
 
     The documents are written once with a row number, by which their counts find them again.
     """
-    own = written(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
-    counts = mixed_counts(own, id_col=id_col, row_col="_row", **how).where("copies > 0")
+    row = f"{free_prefix(docs)}row"
+    own = written(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    counts = mixed_counts(own, id_col=id_col, row_col=row, **how).where("copies > 0")
     counts = written(counts.select("row", F.col("copies").cast("int").alias("copies")), "copies")
     copies = F.explode(F.sequence(F.lit(1), counts["copies"]))
     # Nearly every document has a count, so this side grows with the corpus and is never one to broadcast.
-    taken = own.join(counts.hint("merge"), own["_row"] == counts["row"])
-    return taken.select(*(own[c] for c in docs.columns), copies.alias("_copy")).drop("_copy")
+    taken = own.join(counts.hint("merge"), own[row] == counts["row"])
+    return taken.select(*(own[c] for c in docs.columns), copies.alias(row)).drop(row)

@@ -16,7 +16,7 @@ from hashlib import blake2b
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpulse.llm.common import numbered, written
+from gridpulse.llm.common import free_prefix, numbered, written
 
 
 class Bins:
@@ -122,12 +122,13 @@ def with_shards(docs: DataFrame, shards: int, grain: int = 200, text_col: str =
     items.sort(key=lambda r: (-r["size"], r["k"] is None, r["k"] or 0, r["bundle"] or 0))
     places = list(zip(items, pack_evenly([r["size"] for r in items], shards), strict=True))
     spark = docs.sparkSession
-    of_large = spark.createDataFrame([(r["k"], s) for r, s in places if r["k"] is not None], "_k long, _large int")
-    of_small = spark.createDataFrame([(r["bundle"], s) for r, s in places if r["k"] is None], "_bundle long, _small int")
-    placed = docs.withColumn("_key", key)
-    placed = placed.join(F.broadcast(of_large), F.col("_key") == F.col("_k"), "left")
-    placed = placed.join(F.broadcast(of_small), F.pmod("_key", F.lit(parts)) == F.col("_bundle"), "left")
-    return placed.withColumn("shard", F.coalesce("_large", "_small")).drop("_key", "_k", "_large", "_bundle", "_small")
+    key_name, k, large_name, bundle, small_name = (free_prefix(docs) + c for c in ("key", "k", "large", "bundle", "small"))
+    of_large = spark.createDataFrame([(r["k"], s) for r, s in places if r["k"] is not None], f"{k} long, {large_name} int")
+    of_small = spark.createDataFrame([(r["bundle"], s) for r, s in places if r["k"] is None], f"{bundle} long, {small_name} int")
+    placed = docs.withColumn(key_name, key)
+    placed = placed.join(F.broadcast(of_large), F.col(key_name) == F.col(k), "left")
+    placed = placed.join(F.broadcast(of_small), F.pmod(key_name, F.lit(parts)) == F.col(bundle), "left")
+    return placed.withColumn("shard", F.coalesce(large_name, small_name)).drop(key_name, k, large_name, bundle, small_name)
 
 
 def shard_manifest(docs: DataFrame, shards: int, grain: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

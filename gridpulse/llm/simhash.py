@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridpulse.llm.common import written
+from gridpulse.llm.common import free_prefix, written
 
 BITS = 64
 SEED = 42
@@ -146,8 +146,9 @@ def without_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2, id
     It is the one with the smallest id, null last. Of rows that repeat that id,
     or have none, one stays too. The documents are written once with a row number to tell them apart.
     """
-    own = written(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
-    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), "_row")
+    row = f"{free_prefix(docs)}row"
+    own = written(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col(row).alias("row"))
     groups = near_duplicates(own.select(key.alias("key"), F.col(text_col).alias("text")), width, radius, "key", "text")
-    gone = written(groups.where("key._row != component_id._row").select(F.col("key._row").alias("k")), "near-duplicates")
-    return own.join(gone, own["_row"] == gone["k"], "left_anti").select(*(own[c] for c in docs.columns))
+    gone = written(groups.where("key.row != component_id.row").select(F.col("key.row").alias("k")), "near-duplicates")
+    return own.join(gone, own[row] == gone["k"], "left_anti").select(*(own[c] for c in docs.columns))
