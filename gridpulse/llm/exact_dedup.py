@@ -1,10 +1,10 @@
 """Exact duplicates by merging text digests up a tree.
 
-The digests of each input partition are written in sorted order, each with its
-row's id. They then meet in rounds, ``fan_in`` partitions' worth at a time, and each
-round keeps one row per digest with the smallest id so far. Spark merges by hash aggregation, which is
-faster here than merging the sorted rows; the order only makes the written digests smaller. A text that a third of all rows
-share is thus one row per partition from the first round on, and no task ever gathers its copies.
+The digests of each input partition form a run, sorted by digest, each with its
+row's id. Runs meet in rounds, ``fan_in`` at a time: each round merges its runs
+in order of their digests and keeps, of neighbours that agree, one row with the
+smallest id so far. A text that a third of all rows share is thus one row per
+run from the first round on, and no task ever gathers its copies.
 """
 
 from __future__ import annotations
@@ -40,16 +40,18 @@ def exact_duplicates(
         ).sortWithinPartitions("digest", "id"),
         "digests",
     )
-    merged = rows.groupBy("run", *same).agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # The least of a struct is found by a sort-based aggregation, which folds neighbours of a sorted run. Null ids come last.
+    first = F.struct(F.col("id").isNull().alias("no_id"), "id")
+    merged = rows.groupBy("run", *same).agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("group_size"))
     while runs > 1:
         runs = -(-runs // fan_in)
         merged = (
             merged.withColumn("run", F.floor(F.col("run") / fan_in).cast("int"))
             .groupBy("run", *same)
-            .agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+            .agg(F.min("first").alias("first"), F.sum("group_size").alias("group_size"))
         )
     groups = written(merged.where("group_size > 1").drop("run"), "groups").select(
-        *(F.col(c).alias(f"g_{c}") for c in same), "keep_id", "group_size"
+        *(F.col(c).alias(f"g_{c}") for c in same), F.col("first.id").alias("keep_id"), "group_size"
     )
     grouped = rows.join(groups, [F.col(c) == F.col(f"g_{c}") for c in same], "left")
     keep = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
