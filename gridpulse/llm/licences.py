@@ -116,14 +116,18 @@ def licence_scan(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text
     Equal rows each get a row. ``known`` must be small enough to broadcast.
     """
     text = docs.select(F.col(id_col).alias("id"), canonical_lines(F.col(text_col)).alias("plain"))
-    own = text.select("id", "plain", _digest(F.col("plain")).alias("text_digest"), _key(F.col("plain")).alias("text_key"))
+    # The text digest ignores line breaks, but licences depend on them, so rows are told apart by a hash that does not.
+    row = ["id", "text_digest", "text_hash"]
+    own = text.select(
+        "id", "plain", _digest(F.col("plain")).alias("text_digest"), F.xxhash64("plain").alias("text_hash"), _key(F.col("plain")).alias("text_key")
+    )
     lines = F.filter(F.split("plain", "\n"), lambda x: F.length(F.trim(x)) > 0)
     # The first entry, null, stands for the whole text.
-    units = own.select("id", "text_digest", "text_key", F.explode(F.concat(F.array(F.lit(None).cast("string")), lines)).alias("line"))
-    keyed = units.select("id", "text_digest", F.col("line").isNull().alias("whole"), F.coalesce(_key(F.col("line")), "text_key").alias("digest"))
+    units = own.select(*row, "text_key", F.explode(F.concat(F.array(F.lit(None).cast("string")), lines)).alias("line"))
+    keyed = units.select(*row, F.col("line").isNull().alias("whole"), F.coalesce(_key(F.col("line")), "text_key").alias("digest"))
     names = F.broadcast(known.groupBy("known").agg(F.min("licence").alias("licence")))
     met = keyed.join(names, F.col("digest") == F.col("known"), "left").where("whole or licence is not null")
-    found = met.groupBy("id", "text_digest").agg(
+    found = met.groupBy(*row).agg(
         F.max(F.when(F.col("whole"), F.col("licence"))).alias("whole_licence"),
         F.array_sort(F.collect_set("licence")).alias("licences"),
         F.count(F.when(F.col("whole"), 1)).cast("int").alias("rows"),

@@ -178,6 +178,17 @@ def test_mixture_meets_its_targets_when_all_ids_are_equal(spark, doc_id):
     assert sorted(t["n"] for t in taken) == pytest.approx(sorted(w["target"] for w in want), abs=60)
 
 
+def test_small_documents_make_up_for_a_large_one(spark):
+    r = random.Random(8)
+    sizes = [(s, n) for s in ("a", "b", "c", None) for n in [900, 700, 2000, *(r.randint(1, 30) for _ in range(400))]]
+    own = [(i, "w " * n, s) for i, (s, n) in enumerate(sizes)]
+    for seed in range(3):
+        counts = mixed_counts(spark.createDataFrame(own, "doc_id long, text string, source string"), seed=seed)
+        by = counts.groupBy("source_size", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("copies").alias("most"))
+        assert counts.count() == len(own)
+        assert all(abs(b["taken"] - b["target"]) <= max(15, 0.001 * b["target"]) and b["most"] <= 3 for b in by.collect())
+
+
 def test_mixture_stops_at_three_times_a_source(spark):
     own = [(0, "a " * 1000, "a"), (1, "b " * 10, "b"), (2, "c " * 90, "c")]
     got = rows(mixed_counts(spark.createDataFrame(own, "doc_id long, text string, source string"), weights=(1, 5, 2)), "doc_id", "target")
@@ -284,6 +295,12 @@ def test_licences(spark, docs, empty):
     assert licence_scan(empty, known).count() == 0
 
 
+def test_rows_without_an_id_keep_their_own_licences(spark):
+    texts = ["Some words\nLicensed under the MIT License\nmore words", "Some words Licensed under the MIT License more words"]
+    got = licence_scan(spark.createDataFrame([(None, t) for t in texts * 2], "doc_id long, text string"), known_licences(spark))
+    assert sorted(r["licences"] for r in got.collect()) == [[], [], ["MIT"], ["MIT"]]
+
+
 MIT_TEXT = """Copyright (c) 2019 Some Body
 
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
