@@ -184,7 +184,7 @@ def run_stream_batch_snapshots(
     checkpoint = checkpoint or f"{work_root(spark)}/stream_batch_snapshots"
     d = kafka_messages(spark, brokers, driver_topics)
     r = kafka_messages(spark, brokers, REQUEST_TOPIC)
-    return snapshots.start_snapshot_job(spark, d, r, output, checkpoint, wall_clock(spark))
+    return snapshots.start_snapshot_job(spark, d, r, output, checkpoint, wall_clock(spark), live=True)
 
 
 def processing_time_batches(spark: SparkSession, folder: str) -> DataFrame:

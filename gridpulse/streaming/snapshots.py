@@ -132,6 +132,20 @@ def due_batches(seen: list[int], clock_ms: int, before: tuple | None) -> tuple[l
     return sorted({*again, *new}), (clock, first, last, max(following, over))
 
 
+def live_due_batches(seen: list[int], clock_ms: int, before: tuple | None) -> tuple[list[int], tuple]:
+    """``due_batches`` of a live job, which only the wall clock moves forward.
+
+    A batch from before the job's start is due when it gets messages, and one
+    that lies ahead when its time is over. So a record stamped years
+    off is counted in its own batch, and the quiet ones between are not written.
+    """
+    clock, _, _, following = before or (0, None, None, None)
+    clock = max(clock, clock_ms)
+    over = (clock - GRACE_MS) // BATCH_MS * BATCH_MS
+    following = over if following is None else following
+    return sorted({*(b for b in seen if b < following), *range(following, over, BATCH_MS)}), (clock, None, None, max(following, over))
+
+
 def batch_counts(spark: SparkSession, out: str, starts: list[int]) -> DataFrame | None:
     """The counts of some batches, given by their starts; None if no hour of theirs has any."""
     folder = f"{out.rstrip('/')}/_counts"
@@ -143,8 +157,11 @@ def batch_counts(spark: SparkSession, out: str, starts: list[int]) -> DataFrame
     return counts.filter(F.col("batch_ms").isin(starts))
 
 
-def snapshot_writer(out: str, launch_ms: int) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function adding a micro-batch to the counts and writing the snapshots that are due."""
+def snapshot_writer(out: str, launch_ms: int, live: bool = False) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function adding a micro-batch to the counts and writing the snapshots that are due.
+
+    In a ``live`` job, only clock rows tell the time; until the first one, it is the time of this machine.
+    """
     root = out.rstrip("/")
 
     def write(batch: DataFrame, epoch: int) -> None:
@@ -159,13 +176,14 @@ def snapshot_writer(out: str, launch_ms: int) -> Callable[[DataFrame, int], None
                 "hour_ms", "epoch"
             ).parquet(f"{root}/_counts")
             # One number per ten minutes of messages read.
-            seen, clock = counts.agg(
-                F.collect_set(F.when(F.col("side") >= 0, F.col("batch_ms"))), F.coalesce(F.max(F.unix_millis("newest")), F.lit(0))
-            ).first()
+            newest = F.when(F.lit(not live) | (F.col("side") < 0), F.unix_millis("newest"))
+            seen, clock = counts.agg(F.collect_set(F.when(F.col("side") >= 0, F.col("batch_ms"))), F.coalesce(F.max(newest), F.lit(0))).first()
         finally:
             counts.unpersist()
         before = read_version(spark, f"{root}/_progress", PROGRESS_SCHEMA, before=epoch).first()
-        due, progress = due_batches(seen, clock, before and tuple(before))
+        if live and not before:
+            clock = clock or int(time.time() * 1000)
+        due, progress = (live_due_batches if live else due_batches)(seen, clock, before and tuple(before))
         if due:
             publish(spark, due, epoch)
         write_version(spark.createDataFrame([progress], PROGRESS_SCHEMA).coalesce(1), f"{root}/_progress", epoch)
@@ -201,8 +219,12 @@ def start_snapshot_job(
     checkpoint: str,
     clock: DataFrame | None = None,
     trigger: dict | None = None,
+    live: bool = False,
 ) -> StreamingQuery:
-    """Start the stream that writes both kinds of snapshot. Without a clock, only messages complete batches."""
+    """Start the stream that writes both kinds of snapshot.
+
+    Without a clock, only messages complete batches. In a ``live`` job, only the clock does.
+    """
     rows = _arrival_rows(driver_messages, request_messages)
     if clock is not None:
         beats = clock.select(F.col("heartbeat_ts").alias("kafka_ts"), F.lit(-1).alias("side"))
@@ -210,7 +232,7 @@ def start_snapshot_job(
     for kind in KINDS:
         ensure_folder(spark, f"{output.rstrip('/')}/{kind}")
     return (
-        rows.writeStream.foreachBatch(snapshot_writer(output, launch_time(spark, checkpoint)))
+        rows.writeStream.foreachBatch(snapshot_writer(output, launch_time(spark, checkpoint), live))
         .option("checkpointLocation", f"{checkpoint}/snapshots")
         .trigger(**(trigger or {"processingTime": "1 minute"}))
         .start()

@@ -4,9 +4,9 @@ A message counts for its window only if it arrives (``kafka_ts``) before the
 window's end plus the allowed lateness (2 minutes by default). That rule is
 applied row by row, so the counts do not depend on how the stream is cut
 into micro-batches. The watermark only decides when a window's state can be
-emitted and dropped. Only arrival times move it: each message also gives a
-clock row, and these alone carry the watermark, so a phone whose clock runs
-hours ahead drops nobody's pings. It is delayed by ``arrival_skew``, the most
+emitted and dropped. Only the given clock moves it: the wall clock of a live
+job, or the heartbeats of a replay. So no message, however wrong the times it
+carries, drops another one. Without a clock, arrival times move it. It is delayed by ``arrival_skew``, the most
 that one partition may lag behind another. Heartbeats advance it on a quiet
 stream and close the last windows at the end of a replay; clock rows never
 count. Heartbeats are
@@ -75,11 +75,9 @@ def _beat_rows(clock: DataFrame) -> DataFrame:
 
 def _counted(rows: DataFrame, messages: list[DataFrame], clock: DataFrame | None, arrival_skew: str) -> DataFrame:
     """The rows in time for their windows, with clock rows first: a union takes its watermark from its first side."""
-    # One clock row per minute and task survives the first partial aggregation.
-    beats = [_beat_rows(m.select(bucket_start("kafka_ts", 60).alias("heartbeat_ts"))) for m in messages]
-    if clock is not None:
-        beats.append(_beat_rows(clock))
-    ticking = reduce(DataFrame.unionByName, beats).withWatermark("deadline", arrival_skew)
+    # Of arrival times, one clock row per minute and task survives the first partial aggregation.
+    clocks = [m.select(bucket_start("kafka_ts", 60).alias("heartbeat_ts")) for m in messages] if clock is None else [clock]
+    ticking = reduce(DataFrame.unionByName, map(_beat_rows, clocks)).withWatermark("deadline", arrival_skew)
     rows = ticking.unionByName(rows)
     return rows.filter(F.col("beat") | (F.col("kafka_ts") < F.col("deadline")))
 

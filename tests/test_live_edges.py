@@ -95,6 +95,45 @@ def test_a_fast_device_clock_drops_nobody_else(spark):
     assert got == {12: (6, 1.0), 15: (1, 1.0)}
 
 
+def test_records_stamped_years_off_change_no_other_batch(spark):
+    root = fresh_dir(spark, "wrong-stamps")
+    old, ahead = (dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc) for y in (1970, 2025))
+    wrong = [("drivers-a", 0, 10 + i, t, "9", f"9,{POSITION},{int(at('12:01:00').timestamp() * 1000)}") for i, t in enumerate((old, ahead))]
+
+    def run() -> dict:
+        d, r = replay_messages(spark, f"{root}/d"), replay_messages(spark, f"{root}/r")
+        clock = heartbeats(spark, f"{root}/clock")
+        snapshots.start_snapshot_job(spark, d, r, f"{root}/out", f"{root}/checkpoint", clock, streams.REPLAY, live=True).awaitTermination()
+        rows = snapshots.read_completions(spark, f"{root}/out").filter("kind = 'ratio'").collect()
+        return {r["batch_start"].strftime("%Y %H:%M"): r["n_messages"] for r in rows}
+
+    send_heartbeat(spark, f"{root}/clock", at("12:02:00"))
+    land(spark, f"{root}/d", [ping(0, "12:01:00"), *wrong])
+    land(spark, f"{root}/r", [request(0, "12:00:30")])
+    assert run() == {"1970 00:00": 1}
+    send_heartbeat(spark, f"{root}/clock", at("12:23:00"))
+    land(spark, f"{root}/d", [ping(1, "12:09:00")])
+    assert run() == {"1970 00:00": 1, "2024 12:00": 3, "2024 12:10": 0}
+
+
+def test_a_record_stamped_hours_ahead_closes_no_window(spark):
+    root = fresh_dir(spark, "ahead")
+
+    def run() -> None:
+        df = windows.flow_index_windows(replay_messages(spark, f"{root}/d"), heartbeats(spark, f"{root}/clock"))
+        windows.start_append(df, f"{root}/out", f"{root}/checkpoint", streams.REPLAY).awaitTermination()
+
+    land(spark, f"{root}/d", [ping(0, "12:01:00"), ping(1, "15:02:00", driver=2)])
+    run()
+    for i in range(3):
+        land(spark, f"{root}/d", [ping(2 + i, f"12:0{3 + i}:00")])
+        run()
+    for _ in range(2):
+        send_heartbeat(spark, f"{root}/clock", END_OF_INPUT)
+    run()
+    assert {r["window_start"].hour: r["n_pings"] for r in spark.read.parquet(f"{root}/out").collect()} == {12: 4, 15: 1}
+
+
 def test_device_times_beyond_any_timestamp(spark):
     folder = fresh_dir(spark, "far-times")
     rows = [ping(0, "12:01:00"), ping(1, "12:01:30", 2, 2**63 - 1), ping(2, "12:02:00", 3, -(2**63))]
