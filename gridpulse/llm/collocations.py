@@ -12,6 +12,10 @@ turn out to be rare. Once its hash came up often enough, the phrase itself is co
 through one more scan of each shard, so every result is exact. Which hashes did so
 is kept in a table of fixed size that every task gets. Phrases that share an
 entry of it cost work but change no result.
+
+Hashes and phrases are dealt to buckets and shuffled once per scan, in compressed
+form. Only the sums of each bucket are written, so the space needed on disk stays near
+that of the corpus.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import compress, count
+from itertools import compress, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +47,11 @@ _SLICE = 1 << 20
 #: Bytes of text for each bucket of hashes, so that one bucket's fit into a task.
 _BUCKET = 1 << 25
 _NEVER = 255
-_SCHEMA = pa.schema(
-    {"bucket": pa.int32(), "counts": pa.binary(), "lang": pa.string(), "phrase": pa.binary(), "words": pa.int32(), "n": pa.int64()}
-)
+#: What tasks count: per bucket, hashes with their numbers, or phrases of a language with theirs.
+_COUNTS = "bucket int, turn int, hashes binary, lang string, phrases binary, n binary"
+#: The sums of a bucket: rare hashes with their numbers, entries of frequent ones, and phrases.
+_SUMS = "bucket int, turn int, hashes binary, n binary, entry long, lang string, phrase binary, f long"
+_TYPES = {"int": pa.int32(), "long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
 
 
 def _slices(text: bytes) -> Iterator[list[bytes]]:
@@ -59,11 +65,39 @@ def _slices(text: bytes) -> Iterator[list[bytes]]:
         start = end
 
 
-def _rows(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
-    """Rows with the given columns of the counts' schema; the others are null."""
-    n = len(next(iter(columns.values())))
-    given = {c: v if isinstance(v, pa.Array) else pa.array(v) for c, v in columns.items()}
-    return pa.RecordBatch.from_arrays([given[f.name].cast(f.type) if f.name in given else pa.nulls(n, f.type) for f in _SCHEMA], schema=_SCHEMA)
+def _rows(columns: str, **given: pa.Array | np.ndarray | list) -> pa.RecordBatch:
+    """Rows of the given columns; the others are null."""
+    n = len(next(iter(given.values())))
+    schema = pa.schema([(name, _TYPES[kind]) for name, kind in map(str.split, columns.split(","))])
+    arrays = {c: v.cast(schema.field(c).type) if isinstance(v, pa.Array) else pa.array(v, schema.field(c).type) for c, v in given.items()}
+    return pa.RecordBatch.from_arrays([arrays[f.name] if f.name in given else pa.nulls(n, f.type) for f in schema], schema=schema)
+
+
+def _packed(data: bytes | pa.Buffer) -> bytes:
+    """Bytes in compressed form, after their size."""
+    return len(data).to_bytes(4, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> bytes:
+    return pa.decompress(data[4:], int.from_bytes(data[:4], "little"), codec="zstd", asbytes=True)
+
+
+def _packed_numbers(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^32 in compressed form: first the lowest byte of each, last the highest, mostly zero."""
+    return _packed(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpacked_numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(_unpacked(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _packed_hashes(low: np.ndarray) -> bytes:
+    """Ascending hashes below 2^32 in compressed form, as the steps between them."""
+    return _packed_numbers(np.diff(low, prepend=low.dtype.type(0)))
+
+
+def _unpacked_hashes(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked_numbers(data), dtype=np.uint32)
 
 
 class _Words:
@@ -127,23 +161,33 @@ class _Counter:
         if self.turn <= self.shards:
             n = np.bincount(lang[:upto][whole[:upto]], minlength=len(held.langs))
             sizes = pa.table({"lang": pa.array(held.langs, pa.string()), "n": n}).group_by("lang").aggregate([("n", "sum")])
-            yield _rows(lang=sizes["lang"].combine_chunks(), words=np.zeros(len(sizes)), n=sizes["n_sum"].combine_chunks())
+            # The number of all words goes with the phrase of no words.
+            numbers = [_packed_numbers(np.array([size])) for size in sizes["n_sum"].to_pylist()]
+            yield self.rows(bucket=[0] * len(sizes), lang=sizes["lang"].to_pylist(), phrases=[_packed(b"\n")] * len(sizes), n=numbers)
         for length in range(1, self.longest + 1):
             if length > 1:
                 since = np.maximum(often[:-1], often[1:])
                 whole = whole[:-1] & (own[length - 1 :] != 0)
                 hashes = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + own[length - 1 :]
-            hashed.append(hashes[:upto][(whole & self.due(since))[:upto]])
             one, two = _entries(hashes & self.known, len(self.reached))
             often = np.maximum(self.reached[one], self.reached[two])
-            frequent.append(np.flatnonzero((whole & self.due(often))[:upto]))
+            hashed.append(hashes[:upto][(whole & self.due(since) & (often == _NEVER))[:upto]])
+            at = np.flatnonzero((whole & self.due(often))[:upto])
+            frequent.append((at, self.bucket(hashes[at])))
         yield self.by_bucket(np.concatenate(hashed))
         yield from self.phrases(held, lang, frequent)
 
-    def phrases(self, held: _Words, lang: np.ndarray, frequent: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        """The phrases that start at some places, by their length, with the number of each."""
+    def rows(self, **given: np.ndarray | list) -> pa.RecordBatch:
+        return _rows(_COUNTS, turn=[self.turn] * len(given["bucket"]), **given)
+
+    def bucket(self, hashes: np.ndarray) -> np.ndarray:
+        """The buckets of hashes, given by the bits above the lower 32."""
+        return ((hashes & self.known) >> np.uint64(32)).astype(np.int64)
+
+    def phrases(self, held: _Words, lang: np.ndarray, frequent: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        """The phrases that start at some places, given with their buckets by length, and the number of each."""
         needed = np.zeros(len(lang), bool)
-        for length, at in enumerate(frequent, 1):
+        for length, (at, _) in enumerate(frequent, 1):
             for i in range(length):
                 needed[at + i] = True
         langs = {name: i for i, name in enumerate(dict.fromkeys(held.langs))}
@@ -151,25 +195,43 @@ class _Counter:
         numbers: dict[bytes, int] = defaultdict(count().__next__)
         ids = np.zeros(len(lang), np.int64)
         ids[needed] = [numbers[word] for word in compress(held.words, needed.tolist())]
-        words, names = pa.array(numbers, pa.binary()), pa.array(langs, pa.string())
-        for length, at in enumerate(frequent, 1):
+        words, names = pa.array(numbers, pa.binary()), list(langs)
+        groups, phrases, times = [], [], []
+        for length, (at, bucket) in enumerate(frequent, 1):
             if len(at):
                 code = of[at]
                 for i in range(length):
                     code = (np.unique(code, return_inverse=True)[1] if i > 1 else code) * len(words) + ids[at + i]
                 _, first, n = np.unique(code, return_index=True, return_counts=True)
-                first = at[first]
-                parts = [words.take(pa.array(ids[first + i])) for i in range(length)]
-                phrase = pc.binary_join_element_wise(*parts, b" ") if length > 1 else parts[0]
-                yield _rows(lang=names.take(pa.array(of[first])), phrase=phrase, words=np.full(len(first), length), n=n)
+                parts = [words.take(pa.array(ids[at[first] + i])) for i in range(length)]
+                phrases.append(pc.binary_join_element_wise(*parts, b" ") if length > 1 else parts[0])
+                groups.append(bucket[first] * len(names) + of[at[first]])
+                times.append(n)
+        if groups:
+            group, n = np.concatenate(groups), np.concatenate(times)
+            order = np.argsort(group, kind="stable")
+            group, n = group[order], n[order]
+            lines = pc.binary_join_element_wise(pa.concat_arrays(phrases).take(pa.array(order)), b"", b"\n")
+            _, ends, text = lines.buffers()
+            ends = np.frombuffer(ends, np.int32, len(lines) + 1)
+            cuts = [*np.flatnonzero(np.diff(group, prepend=-1)).tolist(), len(group)]
+            yield self.rows(
+                bucket=group[cuts[:-1]] // len(names),
+                lang=[names[i] for i in (group[cuts[:-1]] % len(names)).tolist()],
+                phrases=[_packed(text[int(ends[a]) : int(ends[b])]) for a, b in pairwise(cuts)],
+                n=[_packed_numbers(n[a:b]) for a, b in pairwise(cuts)],
+            )
 
     def by_bucket(self, hashes: np.ndarray) -> pa.RecordBatch:
-        """Per bucket, given by the bits above the lower 32, those 32 bits of distinct hashes and their numbers up to 255."""
+        """Per bucket, the lower 32 bits of distinct hashes and their numbers up to 255."""
         found, n = np.unique(hashes & self.known, return_counts=True)
-        cuts = np.searchsorted(found, np.arange(self.buckets + 1, dtype=np.uint64) << np.uint64(32))
-        low, n = found.astype("<u4"), np.minimum(n, 255).astype(np.uint8)
-        parts = [low[a:b].tobytes() + n[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        return _rows(bucket=np.arange(self.buckets), counts=pa.array(parts, pa.binary()))
+        low, n, bucket = found.astype(np.uint32), np.minimum(n, 255), self.bucket(found)
+        cuts = [*np.flatnonzero(np.diff(bucket, prepend=-1)).tolist(), len(bucket)]
+        return self.rows(
+            bucket=bucket[cuts[:-1]],
+            hashes=[_packed_hashes(low[a:b]) for a, b in pairwise(cuts)],
+            n=[_packed_numbers(n[a:b]) for a, b in pairwise(cuts)],
+        )
 
 
 def _scan(shard: DataFrame, counter: _Counter) -> DataFrame:
@@ -190,7 +252,7 @@ def _scan(shard: DataFrame, counter: _Counter) -> DataFrame:
         held.add("", [_STOP] * counter.longest)
         yield from counter.count(held, len(held.words) - counter.longest)
 
-    return shard.mapInArrow(run, "bucket int, counts binary, lang string, phrase binary, words int, n long")
+    return shard.mapInArrow(run, _COUNTS)
 
 
 def _entries(hashes: np.ndarray, slots: int) -> list[np.ndarray]:
@@ -199,22 +261,43 @@ def _entries(hashes: np.ndarray, slots: int) -> list[np.ndarray]:
     return [((hashes * np.uint64(odd)) >> shift).astype(np.int64) for odd in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
 
 
-def _frequent(counts: DataFrame, least: int, slots: int) -> np.ndarray:
-    """The entries, in a table of ``slots``, of the hashes that came up ``least`` times in all rows of counts."""
+def _sums(counts: DataFrame, turn: int, least: int, slots: int) -> DataFrame:
+    """The sums of each bucket's counts of a turn, with the hashes of earlier turns that are still being counted.
 
-    def run(bucket: pa.Table) -> pa.Table:
-        low, n = [], []
-        for data in bucket["counts"]:
-            size = len(data.as_buffer()) // 5
-            low.append(np.frombuffer(data.as_buffer(), "<u4", size))
-            n.append(np.frombuffer(data.as_buffer(), np.uint8, size, 4 * size))
-        found, at = np.unique(np.concatenate(low), return_inverse=True)
-        often = found[np.bincount(at, np.concatenate(n), len(found)) >= least]
-        hashes = often + np.uint64(bucket["bucket"][0].as_py() << 32)
-        return pa.table({"entry": np.unique(np.concatenate(_entries(hashes, slots)))})
+    Hashes that came up ``least`` times in all these turns are given as their entries in a table of ``slots``.
+    """
 
-    found = counts.where("bucket is not null").select("bucket", "counts").groupBy("bucket").applyInArrow(run, "entry long")
-    return found.distinct().toArrow()["entry"].to_numpy()
+    def run(rows: pa.Table) -> pa.Table:
+        bucket = rows["bucket"][0].as_py()
+        low, times, now = [np.zeros(0, np.uint32)], [np.zeros(0, np.uint32)], [np.zeros(0, bool)]
+        phrases = defaultdict(list)
+        for of, hashes, lang, lines, n in zip(*(rows[c].to_pylist() for c in ("turn", "hashes", "lang", "phrases", "n")), strict=True):
+            if hashes is None:
+                phrases[lang].append((_unpacked(lines), _unpacked_numbers(n)))
+            else:
+                low.append(_unpacked_hashes(hashes))
+                times.append(_unpacked_numbers(n))
+                now.append(np.full(len(low[-1]), of == turn))
+        found, at = np.unique(np.concatenate(low), return_inverse=True)
+        n = np.concatenate(times)
+        often = np.bincount(at, n, len(found)) >= least
+        own = np.bincount(at, n * np.concatenate(now), len(found))
+        rare = ~often & (own > 0)
+        entries = np.unique(np.concatenate(_entries(found[often] + np.uint64(bucket << 32), slots)))
+        sums = [
+            _rows(_SUMS, bucket=[bucket], turn=[turn], hashes=[_packed_hashes(found[rare])], n=[_packed_numbers(own[rare])]),
+            _rows(_SUMS, entry=entries),
+        ]
+        for lang, parts in phrases.items():
+            lines = b"".join(text for text, _ in parts)
+            ends = np.concatenate([[0], np.flatnonzero(np.frombuffer(lines, np.uint8) == ord("\n")) + 1])
+            phrase = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(lines)])
+            both = pa.table({"phrase": phrase, "n": np.concatenate([n for _, n in parts])}).group_by("phrase").aggregate([("n", "sum")])
+            phrase = pc.binary_slice(both["phrase"].combine_chunks(), 0, -1)
+            sums.append(_rows(_SUMS, lang=[lang] * len(both), phrase=phrase, f=both["n_sum"].to_numpy()))
+        return pa.Table.from_batches(sums)
+
+    return counts.groupBy("bucket").applyInArrow(run, _SUMS)
 
 
 def phrase_counts(
@@ -242,24 +325,29 @@ def phrase_counts(
         text.alias("text"),
         F.octet_length(text).cast("long").alias("size"),
         (F.monotonically_increasing_id() % shards).cast("int").alias("shard"),
-    ).write.partitionBy("shard").parquet(path)
+    ).write.partitionBy("shard").parquet(path, compression="zstd")
     corpus = spark.read.schema("lang string, text binary, size long, shard int").parquet(path)
     buckets = 1 << max(0, (corpus.agg(F.sum("size")).first()[0] or 0) // _BUCKET).bit_length()
     reached = np.full(slots, _NEVER, np.uint8)
-    scans: list[DataFrame] = []
+    sums: list[DataFrame] = []
     turn = last = 0
     while turn < last + shards:
         turn += 1
         shard = corpus.where(F.col("shard") == (turn - 1) % shards).select("lang", "text")
-        scans.append(written(_scan(shard, _Counter(longest, turn, shards, buckets, reached)), "phrases"))
-        new = _frequent(reduce(DataFrame.union, scans[-shards:]), least, slots)
+        counts = _scan(shard, _Counter(longest, turn, shards, buckets, reached))
+        for earlier in sums[max(0, turn - shards) :]:
+            rare = earlier.where("hashes is not null").select("bucket", "turn", "hashes", "n")
+            counts = counts.unionByName(rare, allowMissingColumns=True)
+        sums.append(written(_sums(counts, turn, least, slots), "phrases"))
+        new = sums[-1].where("entry is not null").select("entry").distinct().toArrow()["entry"].to_numpy()
         new = new[reached[new] == _NEVER]
         reached[new] = turn
         last = turn if len(new) else last
-    counts = reduce(DataFrame.union, scans).where("bucket is null")
-    frequent = counts.where("words > 0").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
-    sizes = counts.where("words = 0").groupBy("lang").agg(F.sum("n").alias("n"))
-    return written(frequent, "frequent"), written(sizes, "sizes")
+    found = reduce(DataFrame.union, sums).where("phrase is not null")
+    words = F.size(F.split(F.col("phrase").cast("string"), " ")).alias("words")
+    frequent = found.where(F.octet_length("phrase") > 0).groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+    sizes = found.where(F.octet_length("phrase") == 0).groupBy("lang").agg(F.sum("f").alias("n"))
+    return written(frequent.select("lang", "phrase", words, "f"), "frequent"), written(sizes, "sizes")
 
 
 def collocations(

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
+from itertools import count
 
 from gridpulse.llm import collocations as module
+from gridpulse.llm import common
 from gridpulse.llm.collocations import collocations, phrase_counts
 
 SCHEMA = "doc_id long, text string, lang string, _k int"
@@ -63,5 +66,26 @@ def test_counts_hold_when_hashes_collide_and_tasks_pass_counts_on_early(spark, m
     assert len(whole) == 20
 
 
+def test_tables_in_between_stay_small(spark, tmp_path, monkeypatch):
+    """Made-up texts of 200,000 words, half of them common, counted in many steps: what is written is less than the texts."""
+    pick = random.Random(5)
+    words = ["".join(pick.choices("abcdefghij", k=7)) for _ in range(20_000)]
+    texts = [" ".join(pick.choice(words[: pick.choice((100, 20_000))]) for _ in range(1000)) for _ in range(200)]
+    docs = spark.createDataFrame([(i, text, "en", 1) for i, text in enumerate(texts)], SCHEMA).repartition(2)
+    monkeypatch.setattr(module, "_HELD", 10_000)
+    folders = (f"{tmp_path}/{i}" for i in count())
+    for place in (module, common):
+        monkeypatch.setattr(place, "fresh_dir", lambda spark, name: next(folders))
+    counts, sizes = phrase_counts(docs)
+    got = {(r.phrase.decode(), r.words): r.f for r in counts.collect()}
+    assert {r.lang: r.n for r in sizes.collect()}["en"] == 200_000
+    every = Counter()
+    for text in texts:
+        w = text.split()
+        every.update((" ".join(w[i : i + k]), k) for k in (1, 2, 3) for i in range(len(w) - k + 1))
+    assert got == {phrase: n for phrase, n in every.items() if n >= 10}
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(map(len, texts))
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
