@@ -18,6 +18,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from uuid import uuid4
 
 import numpy as np
@@ -35,15 +36,20 @@ BLOCK = 128
 FITTING = 0.9
 #: Ids that are packed at a time.
 CHUNK = BLOCK * 2048
-#: Words whose ids a worker remembers, in each of two generations.
-REMEMBERED = 150_000
+#: Bytes of words and their ids that a worker remembers, in each of two generations.
+REMEMBERED = 64 << 20
+#: What a remembered word takes beside its letters and ids.
+ENTRY = 160
 #: Characters of the longest word that is remembered; in text without spaces a "word" can be a whole passage.
 LONGEST = 40
 #: Small letters of one code point in every Unicode form that composes them.
 LETTERS = r"[a-z\u00df-\u00f6\u00f8-\u00ff]"
 _PLAIN = re.compile(f"{LETTERS}+")
-#: Where a word ends and a single full stop or comma follows.
-_STOP = re.compile(rf"(?<={LETTERS})(?=[.,](?: |$))")
+_SIGN = r"[!-/:-@\[-`{-~]"
+#: The punctuation that ends a word. The look at the letter before comes second, as searching for a sign first is faster.
+_STOP = re.compile(rf"{_SIGN}(?<={LETTERS}.){_SIGN}*+(?= |$)")
+#: Marks on letters that aren't small Latin ones: some compose with the small form only, so lower-casing must not come before composing.
+_MARK = re.compile("[\u0300-\u036f](?<=[^a-z\u00df-\u00ff\u0300-\u036f].)|\u0130[^\\x00-\u02ff]")
 
 
 def pack_blocks(ids: np.ndarray) -> list[bytes]:
@@ -151,15 +157,15 @@ def read_file(path: str) -> Iterator[tuple[int | None, np.ndarray]]:
 
 
 class WordEncoder(dict):
-    """Encodes texts word by word, for tokenizers that lower-case, keep letters together and never join them with white space or stops.
+    """Encodes texts word by word, for tokenizers that lower-case, keep letters together and never join them with white space or punctuation.
 
     Most words of a text came up before, and a dictionary, this object itself, is
     faster than the tokenizer. It keeps two generations of words, so its size is
-    bounded. To meet more words again, texts are lower-cased and stops cut off
+    bounded. To meet more words again, texts are lower-cased and punctuation cut off
     first, unless that could matter: a capital sigma's small form depends on what
-    follows, and special tokens are spelled in lower case only. New words of plain
-    letters go straight to the tokenizer's model, as there is nothing to normalise
-    or split.
+    follows, marks may compose with small letters only, and special tokens are
+    spelled in lower case only. New words of plain letters go straight to the
+    tokenizer's model, as there is nothing to normalise or split.
     """
 
     def __init__(self, path: str, end: int) -> None:
@@ -173,6 +179,7 @@ class WordEncoder(dict):
         self.spelling = {ord(c): "".join(piece for piece, _ in split(c)) for c in letters}
         self.end = struct.pack("<I", end)
         self.old: dict[str, bytes] = {}
+        self.held = 0
 
     def __missing__(self, word: str) -> bytes:
         """The ids of a word that this generation has not met, as little-endian uint32."""
@@ -185,21 +192,29 @@ class WordEncoder(dict):
             found = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= LONGEST:
             self[word] = found
+            self.held += ENTRY + 2 * len(word) + len(found)
         return found
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, with the end id."""
         for text in texts:
             text = text.replace("\n", " ")
-            if "\u03a3" not in text and "<|" not in text:
-                text = _STOP.sub(" ", text.lower())
+            if "<|" not in text and (text.isascii() or "\u03a3" not in text and not _MARK.search(text)):
+                text = _STOP.sub(r" \g<0>", text.lower())
             yield np.frombuffer(b"".join(map(self.__getitem__, text.split(" "))) + self.end, "<u4")
-            if len(self) > REMEMBERED:
+            if self.held > REMEMBERED:
                 self.old = dict(self)
                 self.clear()
+                self.held = 0
 
 
-_encoders: dict[tuple[str, int], WordEncoder] = {}
+@lru_cache(maxsize=1)
+def word_encoder(path: str, end: int) -> WordEncoder:
+    """This process's encoder, with the words it met in earlier tasks.
+
+    Tasks get copies of the module's variables but call its functions by name, so only a function can keep it.
+    """
+    return WordEncoder(path, end)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -214,10 +229,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = 1
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = (tokenizer, end)
-        if key not in _encoders:
-            _encoders[key] = WordEncoder(*key)
-        encoder = _encoders[key]
+        encoder = word_encoder(tokenizer, end)
         first = next(batches, None)
         if first is None:
             return
